@@ -208,19 +208,58 @@ def tm008_risky_merchant(
 
 
 def single_row_rule_alerts(txn: DataFrame, merchants: DataFrame, keep_time: bool = False) -> DataFrame:
-    """Alerts of the rules that look at one transaction at a time (all but TM003, TM005)."""
-    parts = [
-        tm001_structuring(txn, keep_time=keep_time),
-        tm002_geography(txn, keep_time=keep_time),
-        tm004_rapid_movement(txn, keep_time=keep_time),
-        tm006_large_wire(txn, keep_time=keep_time),
-        tm007_round_amount(txn, keep_time=keep_time),
-        tm008_risky_merchant(txn, merchants, keep_time=keep_time),
+    """Alerts of the rules that look at one transaction at a time (all but TM003, TM005).
+
+    One pass: each transaction carries an array of the rules it trips, which is then
+    exploded, so the input is scanned (and, for a stream, deduplicated) once. Risky
+    merchants are left-joined so that TM008 can read the rating.
+    """
+    rated = alertable(txn).join(
+        risky_merchants(merchants).withColumnRenamed("merchant_risk_rating", "_merchant_rating")
+        .withColumn("_risky_merchant", F.lit(True)),
+        "merchant_id",
+        "left",
+    )
+    kind, amount = F.col("transaction_type"), F.col("amount")
+    countries = HIGH_RISK_COUNTRIES
+
+    def hit(cond: Column, rule_id: str, priority: Column | str) -> Column:
+        prio = F.lit(priority) if isinstance(priority, str) else priority
+        return F.when(cond, F.struct(F.lit(rule_id).alias("rule_id"), prio.alias("priority")))
+
+    hits = F.array_compact(
+        F.array(
+            hit((kind == "CASH_DEPOSIT") & amount.between(8500, 10000), "TM001", "High"),
+            hit(F.col("origin_country").isin(countries) | F.col("destination_country").isin(countries), "TM002", "High"),
+            hit((kind == "ONLINE_TRANSFER") & (amount >= 10000), "TM004", "Medium"),
+            hit((kind == "WIRE_TRANSFER") & (amount >= 25000), "TM006", "High"),
+            hit((amount >= 1000) & (amount % 1 == 0), "TM007", "Medium"),
+            hit(
+                (kind == "CARD_PURCHASE") & (amount >= 500) & F.col("_risky_merchant").isNotNull(),
+                "TM008",
+                F.when(F.col("_merchant_rating") == "High", "High").otherwise("Medium"),
+            ),
+        )
+    )
+    exploded = rated.select(
+        "transaction_id", "customer_id", "account_id", TS, F.explode(hits).alias("_hit")
+    )
+    rule = F.col("_hit.rule_id")
+    score = F.lit(None).cast("decimal(8,2)")
+    for rid, (lo, hi) in SCORE_RANGES.items():
+        score = F.when(rule == rid, keyed_score(lo, hi, rid, F.col("transaction_id"))).otherwise(score)
+    cols = [
+        F.concat(rule, F.lit("_"), F.col("transaction_id")).alias("alert_id"),
+        "transaction_id", "customer_id", "account_id",
+        rule.alias("rule_id"),
+        F.to_date(TS).alias("alert_date"),
+        score.alias("alert_score"),
+        F.col("_hit.priority").alias("priority"),
+        F.lit("Open").alias("alert_status"),
     ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    if keep_time:
+        cols.append(F.col(TS).alias("_event_time"))
+    return exploded.select(*cols)
 
 
 def rule_hits(txn: DataFrame, merchants: DataFrame, keep_time: bool = False) -> DataFrame:
