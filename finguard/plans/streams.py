@@ -12,10 +12,13 @@ from finguard.streaming import rules as streaming
 
 
 def streaming_rule_alerts(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
-    out = target or scratch_path(spark, "stream_rule_alerts")
-    stream = streaming.rule_alert_stream(streaming.read_feed_stream(spark, folder), load(spark, folder, "merchants"))
-    streaming.run_to_table(stream, out, f"{out}_checkpoint")
-    return streaming.read_alerts(spark, out)
+    """Run the single-row rules over the feed as a stream into a verdict log, and
+    return the current alerts it resolves to."""
+    out = target or scratch_path(spark, "stream_rule_verdicts")
+    streaming.run_rule_verdicts(
+        streaming.read_feed_stream(spark, folder), load(spark, folder, "merchants"), out, f"{out}_checkpoint"
+    )
+    return streaming.current_rule_alerts(spark, out)
 
 
 def streaming_dormancy_alerts(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:

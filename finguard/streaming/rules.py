@@ -1,7 +1,12 @@
 """Continuous detection over the posting feed.
 
-* ``rule_alert_stream``: the single-row rules over a deduplicated stream; the only
-  state is the set of transaction ids already seen.
+* ``RuleVerdictWriter``: the single-row rules through ``foreachBatch``. Each batch
+  writes, for the latest version of every transaction id it saw, that version's rule
+  hits (possibly none) to a verdict log keyed by batch id. ``current_rule_alerts``
+  resolves the log: a transaction's alerts are those of its newest version, so a later
+  correction replaces what an earlier version raised. No state is kept in the stream.
+* ``rule_alert_stream``: the same rules as a plain append stream over first-seen
+  versions, for feeds whose corrections never change the rule inputs.
 * ``dormancy_alert_stream``: the dormant-account rule with one state row per account
   (its latest activity), kept by ``applyInPandasWithState``.
 * ``SharedDeviceBatchWriter``: shared-device alerts through ``foreachBatch``. A
@@ -20,13 +25,14 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from finguard.functions.hashing import keyed_score
 from finguard.operators.rules import SCORE_RANGES, single_row_rule_alerts
+from finguard.operators.transactions import latest_per_transaction
 from finguard.schemas import ALERT_COLUMNS, ALERTS, BANK_TRANSACTIONS
 from finguard.sources.tables import table_path
 
@@ -70,6 +76,60 @@ def rule_alert_stream(stream: DataFrame, merchants: DataFrame, horizon: str | No
     return single_row_rule_alerts(deduplicate(stream, horizon), merchants)
 
 
+class RuleVerdictWriter:
+    """``foreachBatch`` handler writing the single-row rules' verdicts per batch.
+
+    The verdict log is partitioned by ``batch_id`` and written with dynamic partition
+    overwrite, so a replayed batch replaces its own verdicts.
+    """
+
+    def __init__(self, verdicts: str, merchants: DataFrame):
+        self.verdicts = verdicts
+        self.merchants = merchants
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        batch.sparkSession.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+        latest = latest_per_transaction(batch)
+        hits = single_row_rule_alerts(latest, self.merchants)
+        verdicts = (
+            latest.select("transaction_id", "created_at")
+            .join(hits, "transaction_id", "left")
+            .withColumn("batch_id", F.lit(batch_id).cast("long"))
+        )
+        verdicts.write.mode("overwrite").partitionBy("batch_id").parquet(self.verdicts)
+
+
+def current_rule_alerts(spark: SparkSession, verdicts: str) -> DataFrame:
+    """The alerts of each transaction's newest version in the verdict log.
+
+    Versions with the same load time are copies, so ties keep the latest batch.
+    """
+    log = spark.read.parquet(verdicts)
+    newest = Window.partitionBy("transaction_id").orderBy(F.col("created_at").desc(), F.col("batch_id").desc())
+    winners = (
+        log.select("transaction_id", "created_at", "batch_id").distinct()
+        .withColumn("_rank", F.row_number().over(newest))
+        .where(F.col("_rank") == 1)
+        .drop("_rank")
+    )
+    return (
+        log.join(winners, ["transaction_id", "created_at", "batch_id"], "left_semi")
+        .where(F.col("alert_id").isNotNull())
+        .select(*ALERT_COLUMNS)
+    )
+
+
+def run_rule_verdicts(stream: DataFrame, merchants: DataFrame, verdicts: str, checkpoint: str) -> None:
+    """Drive the rule verdict handler until the stream has caught up."""
+    query = (
+        stream.writeStream.foreachBatch(RuleVerdictWriter(verdicts, merchants))
+        .option("checkpointLocation", checkpoint)
+        .trigger(availableNow=True)
+        .start()
+    )
+    query.awaitTermination()
+
+
 # --- dormancy -----------------------------------------------------------------------
 
 _DORMANCY_OUT = T.StructType(
