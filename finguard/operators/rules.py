@@ -361,19 +361,22 @@ def new_rule_alerts(txn: DataFrame, merchants: DataFrame, existing: DataFrame) -
     TM001, TM004 and TM006 get AL ids continuing the existing numbering (in order of
     time, transaction and rule); the others get ``<rule>_<transaction>``, unless that id is
     already taken, in which case they are numbered as AL ids too. New ids therefore never
-    repeat an existing one.
+    repeat an existing one. All hits are numbered in one pass with the AL rows ordered
+    first, so the AL numbers are dense and the hits are computed once.
     """
     hits = rule_hits(txn, merchants, keep_time=True)
     fresh = hits.join(existing.select("rule_id", "transaction_id"), ["rule_id", "transaction_id"], "left_anti")
     taken = existing.select(F.col("alert_id").alias("_taken_id"), F.lit(True).alias("_taken"))
     fresh = fresh.join(taken, fresh["alert_id"] == taken["_taken_id"], "left").drop("_taken_id")
     numbered_rule = F.col("rule_id").isin("TM001", "TM004", "TM006") | F.col("_taken").isNotNull()
-    keep = fresh.where(~numbered_rule).select(*ALERT_COLUMNS)
-    to_number = fresh.where(numbered_rule).drop("alert_id", "_taken")
+    fresh = fresh.withColumn("_plain", (~numbered_rule).cast("int"))
     numbered = allocate_ids(
-        to_number, existing, "alert_id", "AL", 10, ["_event_time", "transaction_id", "rule_id"]
+        fresh.withColumnRenamed("alert_id", "_rule_alert_id"), existing, "alert_id", "AL", 10,
+        ["_plain", "_event_time", "transaction_id", "rule_id"],
+    )
+    return numbered.withColumn(
+        "alert_id", F.when(F.col("_plain") == 1, F.col("_rule_alert_id")).otherwise(F.col("alert_id"))
     ).select(*ALERT_COLUMNS)
-    return keep.unionByName(numbered)
 
 
 def all_alerts(txn: DataFrame, merchants: DataFrame, existing: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from finguard.plans.common import (
     sql_score,
     write_and_read,
 )
-from finguard.session import materialize, scratch_path
+from finguard.session import scratch_path
 
 
 def tm001_structuring(spark: SparkSession, folder: str) -> DataFrame:
@@ -71,7 +71,7 @@ def all_alerts(spark: SparkSession, folder: str, target: str | None = None) -> D
     existing.write.mode("overwrite").parquet(path)
     stored = spark.read.schema(existing.schema).parquet(path)
     new = rules.new_rule_alerts(current_transactions(spark, folder), load(spark, folder, "merchants"), stored)
-    new = materialize(new)  # computed from the stored table, so fix it before appending
+    # The numbering checkpoints the new rows, so appending does not disturb their plan.
     new.write.mode("append").parquet(path)
     return spark.read.schema(existing.schema).parquet(path)
 
