@@ -131,3 +131,40 @@ def card_limit_bands(accounts: DataFrame, customers: DataFrame) -> DataFrame:
         _lookup(band, lows, CARD_LIMITS_DEFAULT[0]).cast("decimal(18,2)").alias("limit_min"),
         _lookup(band, highs, CARD_LIMITS_DEFAULT[1]).cast("decimal(18,2)").alias("limit_max"),
     )
+
+
+def kyc_activity_deviation(txn: DataFrame, customers: DataFrame) -> DataFrame:
+    """Each customer's monthly transaction volume against the KYC expected range.
+
+    ``txn`` holds one row per transaction id. Per customer and calendar month with
+    activity: ``transaction_count``, ``monthly_volume`` (sum of amounts) and the expected
+    range from the income band; ``deviation`` is Above Expected, Below Expected or
+    Within Expected. Customers without a customer record fall back to the default band.
+    """
+    month = F.trunc(F.to_date("transaction_timestamp"), "MM")
+    monthly = (
+        txn.where(F.col("customer_id").isNotNull() & F.col("transaction_timestamp").isNotNull())
+        .groupBy("customer_id", month.alias("activity_month"))
+        .agg(
+            F.count(F.lit(1)).alias("transaction_count"),
+            F.coalesce(F.sum("amount"), F.lit(Decimal(0))).cast("decimal(28,2)").alias("monthly_volume"),
+        )
+    )
+    expected = kyc_expected_activity(customers).select("customer_id", "expected_volume_low", "expected_volume_high")
+    default_monthly = (ANNUAL_INCOME_DEFAULT / Decimal(12)).quantize(Decimal("0.01"), rounding="ROUND_HALF_UP")
+    low_default = (default_monthly * VOLUME_LOW_FACTOR).quantize(Decimal("0.01"), rounding="ROUND_HALF_UP")
+    high_default = (default_monthly * VOLUME_HIGH_FACTOR).quantize(Decimal("0.01"), rounding="ROUND_HALF_UP")
+    joined = monthly.join(expected, "customer_id", "left").select(
+        "customer_id", "activity_month", "transaction_count", "monthly_volume",
+        F.coalesce(F.col("expected_volume_low"), F.lit(low_default).cast("decimal(18,2)")).alias("expected_volume_low"),
+        F.coalesce(F.col("expected_volume_high"), F.lit(high_default).cast("decimal(18,2)")).alias(
+            "expected_volume_high"
+        ),
+    )
+    volume = F.col("monthly_volume")
+    return joined.withColumn(
+        "deviation",
+        F.when(volume > F.col("expected_volume_high"), "Above Expected")
+        .when(volume < F.col("expected_volume_low"), "Below Expected")
+        .otherwise("Within Expected"),
+    )

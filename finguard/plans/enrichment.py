@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from finguard.operators import enrich
-from finguard.plans.common import load
+from finguard.plans.common import DEDUPED_FEED_SQL, current_transactions, load
 
 
 def loan_schedule(spark: SparkSession, folder: str) -> DataFrame:
@@ -24,6 +24,10 @@ def card_limit_bands(spark: SparkSession, folder: str) -> DataFrame:
     return enrich.card_limit_bands(load(spark, folder, "accounts"), load(spark, folder, "customers"))
 
 
+def kyc_activity_deviation(spark: SparkSession, folder: str) -> DataFrame:
+    return enrich.kyc_activity_deviation(current_transactions(spark, folder), load(spark, folder, "customers"))
+
+
 # ---------------------------------------------------------------------------
 # DuckDB statements stating what the jobs return.
 
@@ -80,3 +84,23 @@ SELECT a.account_id, a.customer_id, c.income_band,
 FROM accounts a JOIN customers c ON a.customer_id = c.customer_id
 WHERE a.account_type = 'Credit Card'
 """
+
+KYC_ACTIVITY_DEVIATION_SQL = f"""
+WITH t AS ({DEDUPED_FEED_SQL}),
+m AS (
+  SELECT customer_id, CAST(date_trunc('month', transaction_timestamp) AS DATE) AS activity_month,
+         count(*) AS transaction_count, CAST(coalesce(sum(amount), 0) AS DECIMAL(28,2)) AS monthly_volume
+  FROM t WHERE customer_id IS NOT NULL AND transaction_timestamp IS NOT NULL
+  GROUP BY 1, 2
+),
+k AS ({KYC_EXPECTED_ACTIVITY_SQL}),
+j AS (
+  SELECT m.*, coalesce(k.expected_volume_low, CAST(3000 AS DECIMAL(18,2))) AS expected_volume_low,
+         coalesce(k.expected_volume_high, CAST(11000 AS DECIMAL(18,2))) AS expected_volume_high
+  FROM m LEFT JOIN k ON m.customer_id = k.customer_id
+)
+SELECT *, CASE WHEN monthly_volume > expected_volume_high THEN 'Above Expected'
+               WHEN monthly_volume < expected_volume_low THEN 'Below Expected'
+               ELSE 'Within Expected' END AS deviation
+FROM j
+"""

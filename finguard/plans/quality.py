@@ -26,16 +26,29 @@ def ingest_transactions(spark: SparkSession, folder: str, target: str | None = N
     return write_and_read(clean, "transactions", path)
 
 
+def ingest_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    """The feed rows ingestion sets aside, each with the first reason it is unusable."""
+    feed = load(spark, folder, "bank_transactions")
+    _, quarantine = transactions.ingest_transactions(feed, load(spark, folder, "accounts"))
+    return quarantine
+
+
 def transaction_corrections_merge(
     spark: SparkSession, folder: str, cutoff: str = "2025-07-01 00:00:00", target: str | None = None
 ) -> DataFrame:
-    """Merge the feed rows loaded at or after ``cutoff`` into the table built before it."""
+    """Merge the feed rows loaded at or after ``cutoff`` into the table built before it.
+
+    The merged snapshot keeps every column; the result shows the columns a correction
+    changes: status, amount and load time per transaction id.
+    """
     feed = load(spark, folder, "bank_transactions")
     instant = F.lit(datetime.datetime.fromisoformat(cutoff)).cast("timestamp_ntz")
     existing = feed.where(F.col("created_at") < instant)
     changes = feed.where(F.col("created_at") >= instant)
     merged = transactions.corrections_merge(existing, changes)
-    return write_and_read(merged, "transactions_merged", target)
+    return write_and_read(merged, "transactions_merged", target).select(
+        "transaction_id", "transaction_status", "amount", "created_at"
+    )
 
 
 def backfill_label_columns(spark: SparkSession, folder: str) -> DataFrame:
@@ -94,9 +107,10 @@ WITH o AS (SELECT * FROM bank_transactions WHERE created_at < TIMESTAMP '2025-07
            QUALIFY row_number() OVER (PARTITION BY transaction_id ORDER BY created_at DESC) = 1),
      n AS (SELECT * FROM bank_transactions WHERE created_at >= TIMESTAMP '2025-07-01 00:00:00'
            QUALIFY row_number() OVER (PARTITION BY transaction_id ORDER BY created_at DESC) = 1)
-SELECT * FROM n
+SELECT transaction_id, transaction_status, amount, created_at FROM n
 UNION ALL
-SELECT * FROM o WHERE transaction_id NOT IN (SELECT transaction_id FROM n)
+SELECT transaction_id, transaction_status, amount, created_at FROM o
+WHERE transaction_id NOT IN (SELECT transaction_id FROM n)
 """
 
 INGEST_TRANSACTIONS_SQL = """
@@ -114,6 +128,21 @@ SELECT transaction_id, account_id, customer_id, card_id, merchant_id, beneficiar
 FROM l WHERE NOT bad
 """
 
+INGEST_QUARANTINE_SQL = """
+SELECT b.*,
+       CASE WHEN b.transaction_id IS NULL THEN 'missing transaction_id'
+            WHEN b.account_id IS NULL THEN 'missing account_id'
+            WHEN b.customer_id IS NULL THEN 'missing customer_id'
+            WHEN b.transaction_timestamp IS NULL THEN 'missing transaction_timestamp'
+            WHEN b.transaction_type IS NULL THEN 'missing transaction_type'
+            WHEN b.amount IS NULL THEN 'missing amount'
+            ELSE 'unknown account_id' END AS reject_reason
+FROM bank_transactions b
+WHERE b.transaction_id IS NULL OR b.account_id IS NULL OR b.customer_id IS NULL
+   OR b.transaction_timestamp IS NULL OR b.transaction_type IS NULL OR b.amount IS NULL
+   OR b.account_id NOT IN (SELECT account_id FROM accounts WHERE account_id IS NOT NULL)
+"""
+
 DQ_ROW_COUNT_SQL = "SELECT count(*) AS transaction_count FROM bank_transactions"
 
 DQ_TYPE_COUNTS_SQL = "SELECT transaction_type, count(*) AS txn_count FROM bank_transactions GROUP BY 1"

@@ -47,7 +47,8 @@ def capacity_targets(spark: SparkSession, folder: str) -> DataFrame:
 def assign_investigations(spark: SparkSession, folder: str, seed: int = 42, target: str | None = None) -> DataFrame:
     """Assign every investigation and write the updated snapshot, then check it.
 
-    Raises when capacity is insufficient or any investigation is left unassigned.
+    Raises when capacity is insufficient or any investigation is left unassigned. The
+    snapshot keeps every column; the result shows who now holds each investigation.
     """
     inv = load(spark, folder, "investigations")
     targets = workflow.capacity_targets(load(spark, folder, "employees"), inv)
@@ -57,7 +58,9 @@ def assign_investigations(spark: SparkSession, folder: str, seed: int = 42, targ
     ).first()
     if check["unassigned"]:
         raise RuntimeError(f"{check['unassigned']} investigations were left unassigned")
-    return assigned
+    if check["rows"] != inv.count():
+        raise RuntimeError("the assigned snapshot does not hold every investigation exactly once")
+    return assigned.select("investigation_id", "alert_id", "investigator_id", "disposition")
 
 
 def case_candidates(spark: SparkSession, folder: str) -> DataFrame:
