@@ -102,18 +102,17 @@ def previous_event_time(
     """
     unit = {"day": None, "hour": "HOUR", "month": "MONTH"}[bucket]
     b = F.to_date(time_col) if unit is None else F.date_trunc(unit, time_col)
-    rows = df.withColumn("_bucket", b)
     in_bucket = Window.partitionBy(group_col, "_bucket").orderBy(time_col, tie_col)
-    rows = rows.withColumn("_prev_in_bucket", F.lag(time_col).over(in_bucket))
-    if keep is not None:
-        rows = rows.where(keep)
-    maxima = df.withColumn("_bucket", b).groupBy(group_col, "_bucket").agg(
-        F.max(time_col).alias("_bucket_max")
-    )
+    rows = df.withColumn("_bucket", b).withColumn("_prev_in_bucket", F.lag(time_col).over(in_bucket))
+    # Taken from the windowed rows, which are already partitioned by (group, bucket),
+    # so the maxima need no second pass over the input.
+    maxima = rows.groupBy(group_col, "_bucket").agg(F.max(time_col).alias("_bucket_max"))
     by_bucket = Window.partitionBy(group_col).orderBy("_bucket")
     prev_bucket = maxima.select(
         group_col, "_bucket", F.lag("_bucket_max").over(by_bucket).alias("_prev_bucket_max")
     )
+    if keep is not None:
+        rows = rows.where(keep)
     return (
         rows.join(prev_bucket, [group_col, "_bucket"], "inner")
         .withColumn("_previous_time", F.coalesce(F.col("_prev_in_bucket"), F.col("_prev_bucket_max")))

@@ -12,7 +12,14 @@ from finguard.plans.common import (
     sql_score,
     write_and_read,
 )
-from finguard.session import scratch_path
+from finguard.session import materialize, scratch_path
+
+
+# Feed columns the eight rules read.
+RULE_INPUT_COLUMNS = [
+    "transaction_id", "account_id", "customer_id", "merchant_id", "device_id", "transaction_timestamp",
+    "transaction_type", "amount", "origin_country", "destination_country",
+]
 
 
 def tm001_structuring(spark: SparkSession, folder: str) -> DataFrame:
@@ -24,7 +31,15 @@ def tm002_geography(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def tm003_dormant(spark: SparkSession, folder: str) -> DataFrame:
-    return rules.tm003_dormant(current_transactions(spark, folder))
+    """Dormant-account alerts over the current transactions.
+
+    The rule reads its input twice (per-row windows and per-day maxima), so the deduped
+    history is checkpointed once instead of deduplicating the feed for each read.
+    """
+    history = current_transactions(spark, folder).select(
+        "transaction_id", "account_id", "customer_id", "transaction_timestamp", "amount"
+    )
+    return rules.tm003_dormant(materialize(history))
 
 
 def tm004_rapid_movement(spark: SparkSession, folder: str) -> DataFrame:
@@ -70,7 +85,9 @@ def all_alerts(spark: SparkSession, folder: str, target: str | None = None) -> D
     existing = load(spark, folder, "alerts")
     existing.write.mode("overwrite").parquet(path)
     stored = spark.read.schema(existing.schema).parquet(path)
-    new = rules.new_rule_alerts(current_transactions(spark, folder), load(spark, folder, "merchants"), stored)
+    # Three rule families read the deduped feed; dedupe it once and share it.
+    txn = materialize(current_transactions(spark, folder).select(*RULE_INPUT_COLUMNS))
+    new = rules.new_rule_alerts(txn, load(spark, folder, "merchants"), stored)
     # The numbering checkpoints the new rows, so appending does not disturb their plan.
     new.write.mode("append").parquet(path)
     return spark.read.schema(existing.schema).parquet(path)
