@@ -17,13 +17,16 @@ def ingest_transactions(spark: SparkSession, folder: str, target: str | None = N
 
     The clean table is rebuilt from the whole feed each run, so a rerun on the same feed
     gives the same table and a run after new feed rows gives the table of the whole
-    feed. Quarantined rows land beside it under ``<target>_quarantine``.
+    feed. It is stored partitioned by posting month, so monthly reads prune files.
+    Quarantined rows land beside it under ``<target>_quarantine``.
     """
     feed = load(spark, folder, "bank_transactions")
     clean, quarantine = transactions.ingest_transactions(feed, load(spark, folder, "accounts"))
     path = target or scratch_path(spark, "transactions")
     quarantine.write.mode("overwrite").parquet(f"{path}_quarantine")
-    return write_and_read(clean, "transactions", path)
+    month = F.trunc(F.to_date("transaction_timestamp"), "MM")
+    clean.withColumn("posting_month", month).write.mode("overwrite").partitionBy("posting_month").parquet(path)
+    return spark.read.parquet(path).select(*feed.columns)
 
 
 def ingest_quarantine(spark: SparkSession, folder: str) -> DataFrame:

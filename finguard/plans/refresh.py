@@ -1,6 +1,7 @@
 """The nightly monitoring run, end to end.
 
-1. Ingest the feed into the clean transaction table (bad rows quarantined).
+1. Ingest the feed into the clean transaction table (bad rows quarantined), stored
+   partitioned by posting month.
 2. Run the eight rules over it and append new alerts to the alert history.
 3. Rebuild customer features and risk scores.
 4. Rebuild the rule marts (performance, tuning, volume, conversion, what-ifs, overlap,
@@ -8,43 +9,64 @@
 
 Every stage is written as a table under one run folder and read back before the next
 stage uses it, so each later plan starts from stored data (short lineage, and a lost
-executor only recomputes the stage it was in). The result lists each table written
-with its row count.
+executor only recomputes the stage it was in). Marts that do not depend on each other
+are submitted as concurrent Spark jobs, so small marts share the cluster instead of
+queueing. The result lists each table written with its row count.
 """
 
 from __future__ import annotations
 
+import threading
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from finguard.operators import customers, investigators, kpis, reconcile, rules, transactions, tuning
 from finguard.plans.common import load
-from finguard.session import materialize, scratch_path
-
-
-def _store(df: DataFrame, base: str, name: str, written: list[tuple[str, str]]) -> DataFrame:
-    path = f"{base}/{name}"
-    df.write.mode("overwrite").parquet(path)
-    written.append((name, path))
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+from finguard.schemas import BANK_TRANSACTIONS
+from finguard.session import scratch_path
+
+
+class _Run:
+    def __init__(self, spark: SparkSession, base: str):
+        self.spark = spark
+        self.base = base
+        self.written: list[tuple[str, str]] = []
+        self._lock = threading.Lock()
+
+    def store(self, name: str, df: DataFrame, partition_by: str | None = None) -> DataFrame:
+        path = f"{self.base}/{name}"
+        writer = df.write.mode("overwrite")
+        if partition_by:
+            writer = writer.partitionBy(partition_by)
+        writer.parquet(path)
+        with self._lock:
+            self.written.append((name, path))
+        stored = self.spark.read.parquet(path)
+        return stored.select(*df.columns) if partition_by else stored
+
+    def store_all(self, jobs: dict[str, object], workers: int = 4) -> dict[str, DataFrame]:
+        """Write independent marts concurrently; each value is a zero-argument builder."""
+        with ThreadPoolExecutor(max_workers=workers) as pool:
+            futures = {name: pool.submit(lambda n=name, b=build: self.store(n, b())) for name, build in jobs.items()}
+            return {name: f.result() for name, f in futures.items()}
 
 
 def monitoring_refresh(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
-    base = target or scratch_path(spark, "monitoring_refresh")
-    written: list[tuple[str, str]] = []
+    run = _Run(spark, target or scratch_path(spark, "monitoring_refresh"))
 
     feed = load(spark, folder, "bank_transactions")
     clean, quarantine = transactions.ingest_transactions(feed, load(spark, folder, "accounts"))
-    txn = _store(clean, base, "transactions", written)
-    _store(quarantine, base, "transactions_quarantine", written)
-
-    alerts = _store(load(spark, folder, "alerts"), base, "alerts", written)
-    new = materialize(rules.new_rule_alerts(txn, load(spark, folder, "merchants"), alerts))
-    new.write.mode("append").parquet(f"{base}/alerts")
-    alerts = spark.read.schema(alerts.schema).parquet(f"{base}/alerts")
+    month = F.trunc(F.to_date("transaction_timestamp"), "MM")
+    txn = run.store("transactions", clean.withColumn("posting_month", month), partition_by="posting_month")
+    txn = txn.select(*[f.name for f in BANK_TRANSACTIONS.fields])
+    run.store("transactions_quarantine", quarantine)
 
-    features = _store(customers.customer_features(txn), base, "customer_features", written)
-    scores = _store(customers.customer_risk_scores(features), base, "customer_risk_scores", written)
+    alerts = run.store("alerts", load(spark, folder, "alerts"))
+    new = rules.new_rule_alerts(txn, load(spark, folder, "merchants"), alerts)
+    new.write.mode("append").parquet(f"{run.base}/alerts")
+    alerts = spark.read.schema(alerts.schema).parquet(f"{run.base}/alerts")
 
     inv = load(spark, folder, "investigations")
     links = load(spark, folder, "case_alerts")
@@ -52,31 +74,38 @@ def monitoring_refresh(spark: SparkSession, folder: str, target: str | None = No
     cases = load(spark, folder, "cases")
     employees = load(spark, folder, "employees")
 
-    perf = _store(tuning.rule_performance(alerts, inv, links, sars), base, "rule_performance", written)
-    fp = _store(tuning.false_positive_analysis(alerts, inv, links, sars), base, "false_positive_analysis", written)
-    _store(tuning.rule_overlap(alerts, links, sars), base, "rule_overlap", written)
-    _store(tuning.executive_summary(perf, fp, tuning.overlapping_alerts(alerts)), base, "executive_summary", written)
-    _store(tuning.rule_tuning(perf), base, "rule_tuning", written)
-    _store(tuning.alert_volume(alerts), base, "alert_volume", written)
-    _store(tuning.case_conversion(perf), base, "case_conversion", written)
-    _store(tuning.sar_conversion(perf), base, "sar_conversion", written)
-    _store(tuning.score_threshold_impact(alerts, links, sars), base, "score_threshold_impact", written)
-    _store(tuning.amount_threshold_impact(alerts, txn, links, sars), base, "amount_threshold_impact", written)
-    _store(customers.customer_risk_distribution(scores, alerts, links, sars), base, "customer_risk_distribution", written)
-
-    _store(investigators.investigator_workload(inv, cases, sars), base, "investigator_workload", written)
-    _store(investigators.investigator_workload_summary(employees, inv), base, "investigator_workload_summary", written)
-    _store(investigators.investigation_sla(inv), base, "investigation_sla", written)
-    _store(investigators.investigator_dispositions(inv, employees), base, "investigator_dispositions", written)
-    _store(investigators.investigator_conversion(inv, cases, sars, employees), base, "investigator_conversion", written)
-    _store(reconcile.capacity_utilization(inv, employees), base, "capacity_utilization", written)
-    _store(kpis.kpi_funnel(alerts, inv, cases, sars), base, "kpi_funnel", written)
+    first = run.store_all({
+        "customer_risk_scores": lambda: customers.customer_risk_scores(
+            run.store("customer_features", customers.customer_features(txn))),
+        "rule_performance": lambda: tuning.rule_performance(alerts, inv, links, sars),
+        "false_positive_analysis": lambda: tuning.false_positive_analysis(alerts, inv, links, sars),
+        "rule_overlap": lambda: tuning.rule_overlap(alerts, links, sars),
+        "alert_volume": lambda: tuning.alert_volume(alerts),
+        "score_threshold_impact": lambda: tuning.score_threshold_impact(alerts, links, sars),
+        "amount_threshold_impact": lambda: tuning.amount_threshold_impact(alerts, txn, links, sars),
+        "investigator_workload": lambda: investigators.investigator_workload(inv, cases, sars),
+        "investigator_workload_summary": lambda: investigators.investigator_workload_summary(employees, inv),
+        "investigation_sla": lambda: investigators.investigation_sla(inv),
+        "investigator_dispositions": lambda: investigators.investigator_dispositions(inv, employees),
+        "investigator_conversion": lambda: investigators.investigator_conversion(inv, cases, sars, employees),
+        "capacity_utilization": lambda: reconcile.capacity_utilization(inv, employees),
+        "kpi_funnel": lambda: kpis.kpi_funnel(alerts, inv, cases, sars),
+    })
+    perf, fp = first["rule_performance"], first["false_positive_analysis"]
+    run.store_all({
+        "executive_summary": lambda: tuning.executive_summary(perf, fp, tuning.overlapping_alerts(alerts)),
+        "rule_tuning": lambda: tuning.rule_tuning(perf),
+        "case_conversion": lambda: tuning.case_conversion(perf),
+        "sar_conversion": lambda: tuning.sar_conversion(perf),
+        "customer_risk_distribution": lambda: customers.customer_risk_distribution(
+            first["customer_risk_scores"], alerts, links, sars),
+    })
 
     counts = [
         spark.read.parquet(path).agg(F.count(F.lit(1)).alias("row_count")).select(
             F.lit(name).alias("table_name"), F.lit(path).alias("location"), "row_count"
         )
-        for name, path in written
+        for name, path in sorted(run.written)
     ]
     summary = counts[0]
     for c in counts[1:]:
