@@ -19,6 +19,7 @@ from finguard.functions.hashing import keyed_score
 from finguard.functions.sequence import allocate_ids
 from finguard.operators.transactions import alertable
 from finguard.schemas import ALERT_COLUMNS
+from finguard.session import materialize
 
 # Countries treated as high risk for origin or destination (and merchant location).
 HIGH_RISK_COUNTRIES = ["RU", "NG", "KY", "PA", "TR", "AE"]
@@ -354,28 +355,53 @@ def scenario_alerts(labeled: DataFrame, existing: DataFrame) -> DataFrame:
     return numbered.select(*ALERT_COLUMNS)
 
 
+def claimed_pairs(existing: DataFrame) -> DataFrame:
+    """What the alert history already holds, per (rule_id, transaction_id).
+
+    ``_present``: an alert exists for the pair. ``_taken``: the id ``<rule>_<transaction>``
+    is in use (rule ids hold no underscore, so an id splits at its first one). Both facts
+    are keyed on the pair, so new hits meet the history in a single shuffle.
+    """
+    pair = existing.where(F.col("transaction_id").isNotNull()).select(
+        "rule_id", "transaction_id", F.lit(True).alias("_present"), F.lit(None).cast("boolean").alias("_taken")
+    )
+    cut = F.instr(F.col("alert_id"), "_")
+    by_id = existing.where(cut > 1).select(
+        F.expr("substring(alert_id, 1, instr(alert_id, '_') - 1)").alias("rule_id"),
+        F.expr("substring(alert_id, instr(alert_id, '_') + 1)").alias("transaction_id"),
+        F.lit(None).cast("boolean").alias("_present"),
+        F.lit(True).alias("_taken"),
+    )
+    return pair.unionByName(by_id).groupBy("rule_id", "transaction_id").agg(
+        F.max("_present").alias("_present"), F.max("_taken").alias("_taken")
+    )
+
+
 def new_rule_alerts(txn: DataFrame, merchants: DataFrame, existing: DataFrame) -> DataFrame:
     """Hits of the eight rules whose (rule, transaction) pair has no alert yet.
 
     TM001, TM004 and TM006 get AL ids continuing the existing numbering (in order of
     time, transaction and rule); the others get ``<rule>_<transaction>``, unless that id is
     already taken, in which case they are numbered as AL ids too. New ids therefore never
-    repeat an existing one. All hits are numbered in one pass with the AL rows ordered
-    first, so the AL numbers are dense and the hits are computed once.
+    repeat an existing one. Only the rows that need an AL id go through the numbering;
+    the hits are stored once so that both branches read the same rows.
     """
     hits = rule_hits(txn, merchants, keep_time=True)
-    fresh = hits.join(existing.select("rule_id", "transaction_id"), ["rule_id", "transaction_id"], "left_anti")
-    taken = existing.select(F.col("alert_id").alias("_taken_id"), F.lit(True).alias("_taken"))
-    fresh = fresh.join(taken, fresh["alert_id"] == taken["_taken_id"], "left").drop("_taken_id")
-    numbered_rule = F.col("rule_id").isin("TM001", "TM004", "TM006") | F.col("_taken").isNotNull()
-    fresh = fresh.withColumn("_plain", (~numbered_rule).cast("int"))
+    fresh = (
+        hits.join(claimed_pairs(existing), ["rule_id", "transaction_id"], "left")
+        .where(F.col("_present").isNull())
+        .withColumn(
+            "_numbered", F.col("rule_id").isin("TM001", "TM004", "TM006") | F.col("_taken").isNotNull()
+        )
+        .drop("_present", "_taken")
+    )
+    fresh = materialize(fresh)
+    plain = fresh.where(~F.col("_numbered")).select(*ALERT_COLUMNS)
     numbered = allocate_ids(
-        fresh.withColumnRenamed("alert_id", "_rule_alert_id"), existing, "alert_id", "AL", 10,
-        ["_plain", "_event_time", "transaction_id", "rule_id"],
+        fresh.where(F.col("_numbered")).drop("alert_id"), existing, "alert_id", "AL", 10,
+        ["_event_time", "transaction_id", "rule_id"],
     )
-    return numbered.withColumn(
-        "alert_id", F.when(F.col("_plain") == 1, F.col("_rule_alert_id")).otherwise(F.col("alert_id"))
-    ).select(*ALERT_COLUMNS)
+    return numbered.select(*ALERT_COLUMNS).unionByName(plain)
 
 
 def all_alerts(txn: DataFrame, merchants: DataFrame, existing: DataFrame) -> DataFrame:

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from finguard.operators import audit, reconcile
 from finguard.plans.common import load
 from finguard.plans.workflow import build_actions
-from finguard.session import materialize, scratch_path
+from finguard.session import scratch_path
 
 
 def audit_alert_events(spark: SparkSession, folder: str) -> DataFrame:
@@ -55,9 +56,10 @@ def audit_log(spark: SparkSession, folder: str, target: str | None = None) -> Da
     if target is not None:
         try:
             existing = spark.read.parquet(target)
-        except Exception:
+        except AnalysisException:
             existing = None
-    new = materialize(audit.audit_log(_events(spark, folder), existing))
+    # The numbering stores the new rows, so appending does not re-run their plan.
+    new = audit.audit_log(_events(spark, folder), existing)
     new.write.mode("append").parquet(path)
     return spark.read.schema(new.schema).parquet(path)
 

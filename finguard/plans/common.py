@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from finguard.operators.transactions import latest_per_transaction
@@ -26,6 +27,20 @@ def write_and_read(df: DataFrame, name: str, target: str | None = None, mode: st
     return spark.read.schema(df.schema).parquet(path)
 
 
+def maintained_table(spark: SparkSession, path: str, seed: DataFrame) -> DataFrame:
+    """The table kept at ``path`` across runs, seeded with ``seed`` when nothing is there.
+
+    Tables that a job appends to (alerts, investigations, cases, the audit log) live at
+    their target location: the first run copies the given history there, later runs read
+    it in place and append only new rows, so the history is never rewritten.
+    """
+    try:
+        return spark.read.schema(seed.schema).parquet(path)
+    except AnalysisException:
+        seed.write.mode("overwrite").parquet(path)
+        return spark.read.schema(seed.schema).parquet(path)
+
+
 # SQL building blocks for the DuckDB statements that state what the jobs return.
 # The views carry the table names; ``pct`` and means work in integer units so that
 # they round half-up exactly, like the Spark side.

@@ -9,6 +9,7 @@ from finguard.plans.common import (
     DEDUPED_FEED_SQL,
     current_transactions,
     load,
+    maintained_table,
     sql_score,
     write_and_read,
 )
@@ -76,21 +77,20 @@ def scenario_alerts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def all_alerts(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
-    """Run all eight rules and merge the new alerts into a copy of the alert history.
+    """Run all eight rules and append the new alerts to the alert table at ``target``.
 
-    The history is copied to ``target`` first and only the new alerts are appended, so
-    the stored table is never rewritten while it is read; a rerun appends nothing.
+    On the first run ``target`` is seeded with the folder's alert history; later runs read
+    the table in place and append only new alerts, so the history is never rewritten and
+    a rerun appends nothing.
     """
     path = target or scratch_path(spark, "alerts")
-    existing = load(spark, folder, "alerts")
-    existing.write.mode("overwrite").parquet(path)
-    stored = spark.read.schema(existing.schema).parquet(path)
+    stored = maintained_table(spark, path, load(spark, folder, "alerts"))
     # Three rule families read the deduped feed; dedupe it once and share it.
     txn = materialize(current_transactions(spark, folder).select(*RULE_INPUT_COLUMNS))
     new = rules.new_rule_alerts(txn, load(spark, folder, "merchants"), stored)
     # The numbering checkpoints the new rows, so appending does not disturb their plan.
     new.write.mode("append").parquet(path)
-    return spark.read.schema(existing.schema).parquet(path)
+    return spark.read.schema(stored.schema).parquet(path)
 
 
 # ---------------------------------------------------------------------------

@@ -1,7 +1,8 @@
 """Case workflow jobs: from alerts to investigations, cases, links, reports and timelines.
 
-Steps that maintain a table copy it to ``target`` (or a fresh shared folder) and
-append only the new rows, so the table being read is never rewritten.
+Steps that maintain a table keep it at ``target`` (or a fresh shared folder), seeded
+from the given history on the first run, and append only the new rows, so the table
+being read is never rewritten.
 """
 
 from __future__ import annotations
@@ -10,15 +11,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from finguard.operators import reconcile, workflow
-from finguard.plans.common import load, write_and_read
+from finguard.plans.common import load, maintained_table, write_and_read
 from finguard.session import materialize, scratch_path
 
 
 def _copy(df: DataFrame, name: str, target: str | None) -> tuple[str, DataFrame]:
-    spark = df.sparkSession
-    path = target or scratch_path(spark, name)
-    df.write.mode("overwrite").parquet(path)
-    return path, spark.read.schema(df.schema).parquet(path)
+    """The maintained table ``name`` at ``target``, seeded from ``df`` on the first run."""
+    path = target or scratch_path(df.sparkSession, name)
+    return path, maintained_table(df.sparkSession, path, df)
 
 
 def _append(stored_path: str, new: DataFrame) -> DataFrame:

@@ -202,3 +202,39 @@ def test_all_alerts_rerun_adds_nothing(spark, sf_small):
     assert second.count() == 0
     hits = rules.rule_hits(t, merchants).select("rule_id", "transaction_id")
     assert hits.join(first, ["rule_id", "transaction_id"], "left_anti").count() == 0
+
+
+def test_new_rule_alerts_skip_known_pairs_and_renumber_taken_ids(spark):
+    t = table(spark, "bank_transactions", [
+        # Round amount: TM007 on each.
+        txn("T1", amount=D("2000.00"), transaction_timestamp=T0),
+        txn("T2", amount=D("3000.00"), transaction_timestamp=T0 + datetime.timedelta(hours=1)),
+        txn("T3", amount=D("4000.00"), transaction_timestamp=T0 + datetime.timedelta(hours=2)),
+        # Large wire: TM006 (numbered) and TM007.
+        txn("T4", transaction_type="WIRE_TRANSFER", amount=D("30000.00"),
+            transaction_timestamp=T0 + datetime.timedelta(hours=3)),
+    ])
+    merchants = table(spark, "merchants", [])
+    existing = table(spark, "alerts", [
+        # T1's TM007 pair is known; T2's plain id is held by an unrelated alert.
+        {"alert_id": "AL0000000041", "transaction_id": "T1", "rule_id": "TM007"},
+        {"alert_id": "TM007_T2", "transaction_id": "T9", "rule_id": "TM002"},
+    ])
+    new = rules.new_rule_alerts(t, merchants, existing)
+    assert rows_of(new, "alert_id", "transaction_id", "rule_id") == [
+        ("AL0000000042", "T2", "TM007"),
+        ("AL0000000043", "T4", "TM006"),
+        ("TM007_T3", "T3", "TM007"),
+        ("TM007_T4", "T4", "TM007"),
+    ]
+    assert rules.new_rule_alerts(t, merchants, existing.unionByName(new)).count() == 0
+
+
+def test_all_alerts_job_appends_in_place_on_rerun(spark, sf_small, scratch):
+    from finguard.plans import detection
+
+    target = f"{scratch}/alerts"
+    first = detection.all_alerts(spark, sf_small, target=target).count()
+    second = detection.all_alerts(spark, sf_small, target=target)
+    assert second.count() == first
+    assert second.select("alert_id").distinct().count() == first
