@@ -25,7 +25,10 @@ def ingest_transactions(spark: SparkSession, folder: str, target: str | None = N
     path = target or scratch_path(spark, "transactions")
     quarantine.write.mode("overwrite").parquet(f"{path}_quarantine")
     month = F.trunc(F.to_date("transaction_timestamp"), "MM")
-    clean.withColumn("posting_month", month).write.mode("overwrite").partitionBy("posting_month").parquet(path)
+    # Rebalance on the month so each month is written by a few right-sized tasks (a hot
+    # month is split by adaptive execution) instead of every task writing every month.
+    by_month = clean.withColumn("posting_month", month).hint("rebalance", "posting_month")
+    by_month.write.mode("overwrite").partitionBy("posting_month").parquet(path)
     return spark.read.parquet(path).select(*feed.columns)
 
 

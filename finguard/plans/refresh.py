@@ -39,7 +39,8 @@ class _Run:
         path = f"{self.base}/{name}"
         writer = df.write.mode("overwrite")
         if partition_by:
-            writer = writer.partitionBy(partition_by)
+            # Right-sized files per partition value rather than one file per task and value.
+            writer = df.hint("rebalance", partition_by).write.mode("overwrite").partitionBy(partition_by)
         writer.parquet(path)
         with self._lock:
             self.written.append((name, path))

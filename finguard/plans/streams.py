@@ -22,9 +22,12 @@ def streaming_rule_alerts(spark: SparkSession, folder: str, target: str | None =
 
 
 def streaming_dormancy_alerts(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Run the dormant-account rule over the feed as a stream, keeping each account's
+    latest activity per batch, and return the alerts it raised."""
     out = target or scratch_path(spark, "stream_dormancy_alerts")
-    stream = streaming.dormancy_alert_stream(streaming.read_feed_stream(spark, folder))
-    streaming.run_to_table(stream, out, f"{out}_checkpoint")
+    streaming.run_dormancy(
+        streaming.read_feed_stream(spark, folder), f"{out}_activity", out, f"{out}_checkpoint"
+    )
     return streaming.read_alerts(spark, out)
 
 

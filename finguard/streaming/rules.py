@@ -7,31 +7,27 @@
   correction replaces what an earlier version raised. No state is kept in the stream.
 * ``rule_alert_stream``: the same rules as a plain append stream over first-seen
   versions, for feeds whose corrections never change the rule inputs.
-* ``dormancy_alert_stream``: the dormant-account rule with one state row per account
-  (its latest activity), kept by ``applyInPandasWithState``.
+* ``DormancyBatchWriter``: the dormant-account rule through ``foreachBatch``, with each
+  account's latest activity per batch kept in a batch-keyed activity table (the state).
+  Gaps inside a batch use the batch rule's per-(account, day) windows, so a hot account
+  never lands in one task.
 * ``SharedDeviceBatchWriter``: shared-device alerts through ``foreachBatch``. A
   device's older transactions must be alerted when it reaches its third customer, so
   each batch appends the device rows it sees to a history table and looks back into
   it only for the devices touched in that batch. Every write is keyed by batch id,
   so a replayed batch overwrites its own output and the result stays exactly-once.
 
-All three take the stream as read with the feed's schema; ``run_to_table`` drives a
-stream to completion with a checkpoint, so a restart resumes without duplicate or
-lost alerts.
+All take the stream as read with the feed's schema and run with a checkpoint, so a
+restart resumes without duplicate or lost alerts.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from finguard.functions.hashing import keyed_score
-from finguard.operators.rules import SCORE_RANGES, single_row_rule_alerts
+from finguard.operators.rules import SCORE_RANGES, previous_event_time, single_row_rule_alerts
 from finguard.operators.transactions import latest_per_transaction
 from finguard.schemas import ALERT_COLUMNS, ALERTS, BANK_TRANSACTIONS
 from finguard.sources.tables import table_path
@@ -132,82 +128,90 @@ def run_rule_verdicts(stream: DataFrame, merchants: DataFrame, verdicts: str, ch
 
 # --- dormancy -----------------------------------------------------------------------
 
-_DORMANCY_OUT = T.StructType(
-    [
-        T.StructField("transaction_id", T.StringType()),
-        T.StructField("customer_id", T.StringType()),
-        T.StructField("account_id", T.StringType()),
-        T.StructField(TS, T.TimestampNTZType()),
-    ]
-)
-_DORMANCY_STATE = T.StructType(
-    [T.StructField("last_time", T.TimestampNTZType()), T.StructField("last_id", T.StringType())]
-)
-
-
-def _dormancy_step(days: int, min_amount: float):
-    gap = pd.Timedelta(days=days)
-
-    def step(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        rows = pd.concat(list(batches), ignore_index=True).sort_values([TS, "transaction_id"], kind="stable")
-        times = rows[TS].astype("datetime64[us]")
-        ids = rows["transaction_id"]
-        prev = times.shift(1)
-        prev_id = ids.shift(1)
-        if state.exists:
-            last_time, last_id = state.get
-            last_time = pd.Timestamp(last_time)
-            prev.iloc[0] = last_time
-            prev_id.iloc[0] = last_id
-            # A late posting does not move the latest activity back in time.
-            later = (times > last_time) | ((times == last_time) & (ids > last_id))
-        else:
-            later = pd.Series(True, index=rows.index)
-        fire = prev.notna() & (times >= prev + gap) & (rows["amount"].astype(float) >= min_amount)
-        fire &= rows["customer_id"].notna() & later
-        newest = rows.iloc[-1]
-        if state.exists:
-            last_time, last_id = state.get
-            if (pd.Timestamp(newest[TS]), newest["transaction_id"]) > (pd.Timestamp(last_time), last_id):
-                state.update((pd.Timestamp(newest[TS]).to_pydatetime(), newest["transaction_id"]))
-        else:
-            state.update((pd.Timestamp(newest[TS]).to_pydatetime(), newest["transaction_id"]))
-        out = rows.loc[fire, ["transaction_id", "customer_id", "account_id", TS]]
-        yield out
-
-    return step
-
-
-def dormancy_alert_stream(
-    stream: DataFrame, days: int = 180, min_amount: float = 10000, horizon: str | None = None
-) -> DataFrame:
-    """TM003 as postings arrive, keeping each account's latest activity as state.
-
-    Within a micro-batch an account's postings are taken in time order; a posting is
-    compared with the latest activity known before it. A posting older than activity
-    already seen never fires, and an alert once raised is not withdrawn when a late
-    posting later fills the gap.
+
+class DormancyBatchWriter:
+    """``foreachBatch`` handler raising TM003 alerts as postings arrive.
+
+    The state is ``activity``: per batch, each account's latest posting (time and id) in
+    that batch. Within a batch the gap to the previous posting is measured with the
+    batch rule's per-(account, day) windows, so a hot account is spread over many tasks.
+    A posting is compared with the later of its previous posting in the batch and the
+    latest activity of earlier batches; a posting older than activity already seen never
+    fires, and an alert once raised is not withdrawn when a late posting fills the gap.
+    Earlier activity is looked up only for accounts with a large posting in the batch.
+    ``activity`` and ``alerts`` are partitioned by ``batch_id`` and written with dynamic
+    partition overwrite, so a replayed batch replaces its own output.
     """
-    rows = deduplicate(stream, horizon).where(F.col("account_id").isNotNull() & F.col(TS).isNotNull()).select(
-        "transaction_id", "customer_id", "account_id", TS, "amount"
-    )
-    hits = rows.groupBy("account_id").applyInPandasWithState(
-        _dormancy_step(days, min_amount),
-        outputStructType=_DORMANCY_OUT,
-        stateStructType=_DORMANCY_STATE,
-        outputMode="append",
-        timeoutConf=GroupStateTimeout.NoTimeout,
-    )
-    lo, hi = SCORE_RANGES["TM003"]
-    return hits.select(
-        F.concat(F.lit("TM003_"), F.col("transaction_id")).alias("alert_id"),
-        "transaction_id", "customer_id", "account_id",
-        F.lit("TM003").alias("rule_id"),
-        F.to_date(TS).alias("alert_date"),
-        keyed_score(lo, hi, "TM003", F.col("transaction_id")).alias("alert_score"),
-        F.lit("High").alias("priority"),
-        F.lit("Open").alias("alert_status"),
+
+    def __init__(self, activity: str, alerts: str, days: int = 180, min_amount: float = 10000):
+        self.activity = activity
+        self.alerts = alerts
+        self.days = days
+        self.min_amount = min_amount
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+        rows = batch.where(F.col("account_id").isNotNull() & F.col(TS).isNotNull()).select(
+            "transaction_id", "customer_id", "account_id", TS, "amount"
+        )
+        rows.persist()
+        tag = F.lit(batch_id).cast("long").alias("batch_id")
+        last = F.max(F.struct(F.col(TS).alias("t"), F.col("transaction_id").alias("id")))
+        latest = rows.groupBy("account_id").agg(last.alias("_last")).select(
+            "account_id", F.col("_last.t").alias("last_time"), F.col("_last.id").alias("last_id"), tag
+        )
+        latest.write.mode("overwrite").partitionBy("batch_id").parquet(self.activity)
+
+        candidates = previous_event_time(
+            rows, "account_id", TS, "transaction_id", keep=F.col("amount") >= self.min_amount
+        )
+        earlier = (
+            spark.read.parquet(self.activity)
+            .where(F.col("batch_id") < batch_id)
+            .join(candidates.select("account_id").distinct(), "account_id", "left_semi")
+            .groupBy("account_id")
+            .agg(F.max(F.struct(F.col("last_time").alias("t"), F.col("last_id").alias("id"))).alias("_seen"))
+        )
+        seen_time, seen_id = F.col("_seen.t"), F.col("_seen.id")
+        previous = F.greatest(F.col("_previous_time"), seen_time)
+        newer = seen_time.isNull() | (F.col(TS) > seen_time) | (
+            (F.col(TS) == seen_time) & (F.col("transaction_id") > seen_id)
+        )
+        hits = candidates.join(earlier, "account_id", "left").where(
+            previous.isNotNull()
+            & (F.col(TS) >= previous + F.make_dt_interval(F.lit(self.days)))
+            & F.col("customer_id").isNotNull()
+            & newer
+        )
+        lo, hi = SCORE_RANGES["TM003"]
+        alerts = hits.select(
+            F.concat(F.lit("TM003_"), F.col("transaction_id")).alias("alert_id"),
+            "transaction_id", "customer_id", "account_id",
+            F.lit("TM003").alias("rule_id"),
+            F.to_date(TS).alias("alert_date"),
+            keyed_score(lo, hi, "TM003", F.col("transaction_id")).alias("alert_score"),
+            F.lit("High").alias("priority"),
+            F.lit("Open").alias("alert_status"),
+            tag,
+        )
+        alerts.write.mode("overwrite").partitionBy("batch_id").parquet(self.alerts)
+        rows.unpersist()
+
+
+def run_dormancy(
+    stream: DataFrame, activity: str, alerts: str, checkpoint: str,
+    days: int = 180, min_amount: float = 10000, horizon: str | None = None,
+) -> None:
+    """Drive the dormancy handler over a deduplicated stream until it is caught up."""
+    handler = DormancyBatchWriter(activity, alerts, days, min_amount)
+    query = (
+        deduplicate(stream, horizon).writeStream.foreachBatch(handler)
+        .option("checkpointLocation", checkpoint)
+        .trigger(availableNow=True)
+        .start()
     )
+    query.awaitTermination()
 
 
 # --- shared devices -----------------------------------------------------------------

@@ -56,12 +56,49 @@ def test_rule_stream_restart_adds_nothing(spark, sf_small, scratch):
 
 
 def test_dormancy_stream_matches_batch_in_one_pass(spark, sf_small, scratch):
-    out, ckpt = os.path.join(scratch, "dormant"), os.path.join(scratch, "ckpt")
-    streaming.run_to_table(streaming.dormancy_alert_stream(streaming.read_feed_stream(spark, sf_small)), out, ckpt)
+    out, activity, ckpt = (os.path.join(scratch, n) for n in ("dormant", "activity", "ckpt"))
+    streaming.run_dormancy(streaming.read_feed_stream(spark, sf_small), activity, out, ckpt)
     got = _ids(streaming.read_alerts(spark, out))
     assert got == _ids(rules.tm003_dormant(current_transactions(spark, sf_small)))
 
 
+def test_dormancy_stream_measures_gaps_across_batches_and_ignores_late_postings(spark, scratch):
+    day0 = datetime.datetime(2024, 1, 1, 9, 0, 0)
+
+    def at(days):
+        return day0 + datetime.timedelta(days=days)
+
+    big = Decimal("20000.00")
+    feed = os.path.join(scratch, "feed")
+    out, activity, ckpt = (os.path.join(scratch, n) for n in ("dormant", "activity", "ckpt"))
+    first = [
+        txn("A1", account_id="A", transaction_timestamp=at(0)),
+        txn("A2", account_id="A", transaction_timestamp=at(200), amount=big),
+        txn("B1", account_id="B", transaction_timestamp=at(100)),
+    ]
+    schema = table(spark, "bank_transactions", first).schema
+
+    def run():
+        stream = spark.readStream.schema(schema).option("recursiveFileLookup", "true").parquet(feed)
+        streaming.run_dormancy(stream, activity, out, ckpt)
+
+    table(spark, "bank_transactions", first).write.parquet(os.path.join(feed, "part1"))
+    run()
+    assert _ids(streaming.read_alerts(spark, out)) == [("TM003", "A2")]
+    table(spark, "bank_transactions", [
+        # A late posting older than A's known activity: it never fires, and it does not
+        # shorten the gap of A3, which is only 100 days after A2.
+        txn("A0", account_id="A", transaction_timestamp=at(10), amount=big),
+        txn("A3", account_id="A", transaction_timestamp=at(300), amount=big),
+        # B's previous posting is in the first batch, 400 days earlier.
+        txn("B2", account_id="B", transaction_timestamp=at(500), amount=big),
+    ]).write.parquet(os.path.join(feed, "part2"))
+    run()
+    assert _ids(streaming.read_alerts(spark, out)) == [("TM003", "A2"), ("TM003", "B2")]
+    run()
+    assert _ids(streaming.read_alerts(spark, out)) == [("TM003", "A2"), ("TM003", "B2")]
+
+
 def test_shared_device_stream_backfills_older_transactions(spark, scratch):
     feed = os.path.join(scratch, "feed")
     rows = [txn("T1", device_id="D1", customer_id="CA"), txn("T2", device_id="D1", customer_id="CB")]
