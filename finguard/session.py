@@ -56,16 +56,18 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Write ``df`` to the shared checkpoint folder and return a DataFrame over it.
+    """Write ``df`` as Parquet under the shared checkpoint folder and read it back.
 
     Used where a plan must be evaluated exactly once (range-partitioned numbering) or
-    where a deep plan is reused by several later stages.
+    where a deep plan is reused by several later stages. A written table rather than
+    ``checkpoint()``: Parquet is compressed and columnar, so each later stage reads only
+    the columns it uses instead of deserializing whole rows, and the lineage is cut the
+    same way (a lost executor re-reads the files, it does not recompute the plan).
     """
-    if checkpoint_dir(df.sparkSession) is None:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a shared folder before running"
-        )
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = scratch_path(spark, "stage")
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:
