@@ -172,9 +172,17 @@ def assign_investigations(inv: DataFrame, targets: DataFrame, seed: int = 42) ->
         (F.sum("target_investigations").over(upto) - F.col("target_investigations")).alias("_lo"),
         F.sum("target_investigations").over(upto).alias("_hi"),
     )
-    dealt = positioned.join(
-        F.broadcast(bounds),  # one row per investigator
-        (F.col("_pos") >= F.col("_lo")) & (F.col("_pos") < F.col("_hi")),
+    # The range join runs as an equi-join on fixed-width bins of positions: each
+    # investigator's range is listed once per bin it touches (about two rows each when
+    # the width is N / investigators), so neither side needs to fit in a broadcast.
+    n, members = positioned.count(), bounds.count()
+    width = max(1, -(-n // max(members, 1)))
+    spans = bounds.where(F.col("_hi") > F.col("_lo")).withColumn(
+        "_bin", F.explode(F.sequence(F.floor(F.col("_lo") / width), F.floor((F.col("_hi") - 1) / width)))
+    )
+    dealt = positioned.withColumn("_bin", F.floor(F.col("_pos") / width)).join(
+        spans.withColumnRenamed("_bin", "_span_bin"),
+        (F.col("_bin") == F.col("_span_bin")) & (F.col("_pos") >= F.col("_lo")) & (F.col("_pos") < F.col("_hi")),
         "left",
     )
     return dealt.select(

@@ -57,6 +57,18 @@ def test_assignment_meets_every_target_exactly_and_is_repeatable(spark):
     assert rows_of(a1, "investigation_id", "investigator_id") == rows_of(a2, "investigation_id", "investigator_id")
 
 
+def test_assignment_handles_empty_and_uneven_ranges(spark):
+    # A zero-capacity investigator gets an empty range; the large one spans many bins.
+    inv = _inv(spark, 53)
+    targets = workflow.capacity_targets(_staff(spark, [1, 0, 50, 3, 0]), inv)
+    want = dict(rows_of(targets, "employee_id", "target_investigations"))
+    assert want["E02"] == 0 and want["E05"] == 0 and sum(want.values()) == 53
+    dealt = workflow.assign_investigations(inv, targets, seed=3)
+    counts = dict(rows_of(dealt.groupBy("investigator_id").count(), "investigator_id", "count"))
+    assert counts == {k: v for k, v in want.items() if v > 0}
+    assert dealt.select("investigation_id").distinct().count() == 53
+
+
 def test_case_risk_rating_bands(spark):
     c = spark.createDataFrame(
         [("I1", D("80.00"), "High", "Escalated"), ("I2", D("70.00"), "Medium", "Escalated"),
