@@ -7,9 +7,10 @@
 4. Rebuild the rule marts (performance, tuning, volume, conversion, what-ifs, overlap,
    false positives, executive summary), the investigator marts and the funnel.
 
-Every stage is written as a table under one run folder and read back before the next
-stage uses it, so each later plan starts from stored data (short lineage, and a lost
-executor only recomputes the stage it was in). Marts that do not depend on each other
+Every stage is written as a table under the target folder and read back before the
+next stage uses it, so each later plan starts from stored data (short lineage, and a
+lost executor only recomputes the stage it was in). The alert history there is
+appended to rather than rebuilt; the marts are replaced. Marts that do not depend on each other
 are submitted as concurrent Spark jobs, so small marts share the cluster instead of
 queueing. The result lists each table written with its row count.
 """
@@ -23,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from finguard.operators import customers, investigators, kpis, reconcile, rules, transactions, tuning
-from finguard.plans.common import load
+from finguard.plans.common import load, maintained_table
 from finguard.schemas import BANK_TRANSACTIONS
 from finguard.session import scratch_path
 
@@ -64,10 +65,15 @@ def monitoring_refresh(spark: SparkSession, folder: str, target: str | None = No
     txn = txn.select(*[f.name for f in BANK_TRANSACTIONS.fields])
     run.store("transactions_quarantine", quarantine)
 
-    alerts = run.store("alerts", load(spark, folder, "alerts"))
+    # The alert history is kept in place under the target: seeded on the first run,
+    # appended to on later ones, never rewritten.
+    alerts_path = f"{run.base}/alerts"
+    alerts = maintained_table(spark, alerts_path, load(spark, folder, "alerts"))
     new = rules.new_rule_alerts(txn, load(spark, folder, "merchants"), alerts)
-    new.write.mode("append").parquet(f"{run.base}/alerts")
-    alerts = spark.read.schema(alerts.schema).parquet(f"{run.base}/alerts")
+    new.write.mode("append").parquet(alerts_path)
+    alerts = spark.read.schema(alerts.schema).parquet(alerts_path)
+    with run._lock:
+        run.written.append(("alerts", alerts_path))
 
     inv = load(spark, folder, "investigations")
     links = load(spark, folder, "case_alerts")

@@ -25,3 +25,10 @@ def test_refresh_tables_match_their_counts_and_standalone_jobs(spark, sf_small,
     # The funnel counts the refreshed alert table.
     funnel = spark.read.parquet(f"{target}/kpi_funnel").first()
     assert funnel["alerts"] == summary["alerts"]["row_count"]
+
+
+def test_second_refresh_into_the_same_target_adds_no_alerts(spark, sf_small, scratch):
+    target = f"{scratch}/refresh"
+    first = {r["table_name"]: r["row_count"] for r in refresh.monitoring_refresh(spark, sf_small, target).collect()}
+    second = {r["table_name"]: r["row_count"] for r in refresh.monitoring_refresh(spark, sf_small, target).collect()}
+    assert second == first
