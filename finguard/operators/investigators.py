@@ -20,6 +20,9 @@ FINANCIAL_CRIME_DEPARTMENTS = ["Financial Crime Operations", "Financial Crime An
 SLA_WITHIN_DAYS = 5
 SLA_APPROACHING_DAYS = 10
 SLA_BREACH_DAYS = 15
+# Case age bands in days (upper bounds, inclusive): a suspicious activity report is due
+# within 30 days of opening a case and 60 at most; older cases are overdue.
+CASE_AGE_BANDS = [30, 60, 90]
 
 
 def investigator_workload(inv: DataFrame, cases: DataFrame, sars: DataFrame) -> DataFrame:
@@ -154,3 +157,49 @@ def investigator_conversion(inv: DataFrame, cases: DataFrame, sars: DataFrame, e
         pct("sars_filed", "cases_created").alias("case_to_sar_rate"),
         category.alias("conversion_category"),
     )
+
+
+def case_age_days(cases: DataFrame, as_of: datetime.date) -> Column:
+    """Whole days from open to close, or to ``as_of`` while a case is still open.
+
+    NULL (undated) when the open date is missing, when a closed case has no close date,
+    or when the age would be negative.
+    """
+    status = F.coalesce(F.col("case_status"), F.lit("Open"))
+    end = F.coalesce(F.col("case_close_date"), F.when(status != "Closed", F.lit(as_of)))
+    age = F.datediff(end, F.col("case_open_date"))
+    return F.when(age >= 0, age)
+
+
+def case_aging(cases: DataFrame, as_of: datetime.date | str = "2026-08-01", bands: list[int] | None = None) -> DataFrame:
+    """Case age against filing deadlines, per risk rating.
+
+    Counts cases per age band (``age_0_30``, ``age_31_60``, ``age_61_90``, ``age_over_90``
+    with the default bands), open cases and open cases past the first band, the exact
+    mean and the maximum age, and the share of dated cases within the first band.
+    A case is open when it has no close date and is not marked Closed.
+    """
+    if isinstance(as_of, str):
+        as_of = datetime.date.fromisoformat(as_of)
+    bands = sorted(bands or CASE_AGE_BANDS)
+    age = F.col("_age")
+    is_open = F.col("case_close_date").isNull() & (F.coalesce(F.col("case_status"), F.lit("Open")) != "Closed")
+    aged = cases.select("risk_rating", is_open.alias("_open"), case_age_days(cases, as_of).alias("_age"))
+    counts, lo = [], 0
+    for hi in bands:
+        counts.append(F.count_if((age >= lo) & (age <= hi)).alias(f"age_{lo}_{hi}"))
+        lo = hi + 1
+    counts.append(F.count_if(age > bands[-1]).alias(f"age_over_{bands[-1]}"))
+    first = f"age_0_{bands[0]}"
+    per = aged.groupBy("risk_rating").agg(
+        F.count(F.lit(1)).alias("total_cases"),
+        F.count_if(F.col("_open")).alias("open_cases"),
+        F.count_if(age.isNull()).alias("undated_cases"),
+        exact_mean(age, 2, 0).cast("double").alias("average_age_days"),
+        F.max(age).alias("maximum_age_days"),
+        *counts,
+        F.count_if(F.col("_open") & (age > bands[0])).alias(f"open_past_{bands[0]}_days"),
+    )
+    return per.withColumn(
+        f"within_{bands[0]}_days_rate", pct(first, F.col("total_cases") - F.col("undated_cases"))
+    )

@@ -57,6 +57,11 @@ def case_distribution(spark: SparkSession, folder: str) -> DataFrame:
     return reconcile.case_distribution(load(spark, folder, "cases"))
 
 
+def case_aging(spark: SparkSession, folder: str, as_of: str = "2026-08-01") -> DataFrame:
+    """How long cases stay open, per risk rating, against report filing deadlines."""
+    return investigators.case_aging(load(spark, folder, "cases"), as_of)
+
+
 def sar_coverage(spark: SparkSession, folder: str) -> DataFrame:
     return reconcile.sar_coverage(load(spark, folder, "sar_reports"))
 
@@ -191,3 +196,29 @@ SAR_BY_RISK_SQL = """
 SELECT c.risk_rating, count(*) AS sar_count FROM sar_reports s JOIN cases c ON s.case_id = c.case_id GROUP BY 1
 """
 
+
+CASE_AGING_SQL = f"""
+WITH a AS (
+  SELECT risk_rating,
+         case_close_date IS NULL AND coalesce(case_status, 'Open') <> 'Closed' AS is_open,
+         date_diff('day', case_open_date,
+                   coalesce(case_close_date,
+                            CASE WHEN coalesce(case_status, 'Open') <> 'Closed' THEN DATE '2026-08-01' END)) AS raw_age
+  FROM cases
+),
+b AS (SELECT risk_rating, is_open, CASE WHEN raw_age >= 0 THEN raw_age END AS age FROM a),
+p AS (
+  SELECT risk_rating, count(*) AS total, count(*) FILTER (WHERE is_open) AS open_n,
+         count(*) FILTER (WHERE age IS NULL) AS undated, sum(age) AS su, count(age) AS n, max(age) AS mx,
+         count(*) FILTER (WHERE age <= 30) AS b1, count(*) FILTER (WHERE age > 30 AND age <= 60) AS b2,
+         count(*) FILTER (WHERE age > 60 AND age <= 90) AS b3, count(*) FILTER (WHERE age > 90) AS b4,
+         count(*) FILTER (WHERE is_open AND age > 30) AS late
+  FROM b GROUP BY risk_rating
+)
+SELECT risk_rating, total AS total_cases, open_n AS open_cases, undated AS undated_cases,
+       CASE WHEN n = 0 THEN NULL ELSE CAST((2 * CAST(su AS HUGEINT) * 100 + n) // (2 * n) AS DOUBLE) / 100 END
+         AS average_age_days,
+       mx AS maximum_age_days, b1 AS age_0_30, b2 AS age_31_60, b3 AS age_61_90, b4 AS age_over_90,
+       late AS open_past_30_days, {sql_pct('b1', 'total - undated')} AS within_30_days_rate
+FROM p
+"""

@@ -88,3 +88,30 @@ def test_draft_sars_filing_dates_narratives_and_ids(spark):
     assert "CASE00000001" in one and "C1" in one and "reporting threshold" in one and "critical" in one
     assert "unusual account activity" in got["CASE00000002"]["narrative"]
     assert "unknown" in got["CASE00000003"]["narrative"] and "null" not in got["CASE00000003"]["narrative"]
+
+
+def test_case_aging_bands_open_cases_and_undated_rows(spark):
+    from finguard.operators import investigators
+
+    cases = table(spark, "cases", [
+        {"case_id": "K1", "risk_rating": "High", "case_status": "Closed",
+         "case_open_date": DAY(2026, 1, 1), "case_close_date": DAY(2026, 1, 31)},          # 30 days
+        {"case_id": "K2", "risk_rating": "High", "case_status": "Closed",
+         "case_open_date": DAY(2026, 1, 1), "case_close_date": DAY(2026, 2, 1)},           # 31 days
+        {"case_id": "K3", "risk_rating": "High", "case_status": "Open",
+         "case_open_date": DAY(2026, 5, 1)},                                               # 92 days to 2026-08-01
+        {"case_id": "K4", "risk_rating": "High", "case_status": "Closed",
+         "case_open_date": DAY(2026, 1, 1)},                                               # closed, no date: undated
+        {"case_id": "K5", "risk_rating": "High", "case_status": "Open",
+         "case_open_date": DAY(2026, 9, 1)},                                               # opens after the report date
+        {"case_id": "K6", "risk_rating": None, "case_status": None,
+         "case_open_date": DAY(2026, 7, 2)},                                               # 30 days, open
+    ])
+    got = {r["risk_rating"]: r for r in investigators.case_aging(cases, "2026-08-01").collect()}
+    high = got["High"]
+    assert (high["total_cases"], high["open_cases"], high["undated_cases"]) == (5, 2, 2)
+    assert (high["age_0_30"], high["age_31_60"], high["age_61_90"], high["age_over_90"]) == (1, 1, 0, 1)
+    assert high["maximum_age_days"] == 92 and high["average_age_days"] == 51.0
+    assert high["open_past_30_days"] == 1 and high["within_30_days_rate"] == 33.33
+    other = got[None]
+    assert (other["open_cases"], other["age_0_30"], other["open_past_30_days"]) == (1, 1, 0)
