@@ -13,9 +13,11 @@
   never lands in one task.
 * ``SharedDeviceBatchWriter``: shared-device alerts through ``foreachBatch``. A
   device's older transactions must be alerted when it reaches its third customer, so
-  each batch appends the device rows it sees to a history table and looks back into
-  it only for the devices touched in that batch. Every write is keyed by batch id,
-  so a replayed batch overwrites its own output and the result stays exactly-once.
+  each batch appends the device rows it sees to a history table and its new
+  (device, customer) pairs to a pairs table; customers are counted from the pairs, and
+  the history is read back only for devices that reach the threshold in that batch.
+  Every write is keyed by batch id, so a replayed batch overwrites its own output and
+  the result stays exactly-once.
 
 All take the stream as read with the feed's schema and run with a checkpoint, so a
 restart resumes without duplicate or lost alerts.
@@ -23,6 +25,7 @@ restart resumes without duplicate or lost alerts.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -220,34 +223,52 @@ def run_dormancy(
 class SharedDeviceBatchWriter:
     """``foreachBatch`` handler raising TM005 alerts as devices reach ``min_customers``.
 
-    ``history`` and ``alerts`` are table folders partitioned by ``batch_id``; both are
-    written with dynamic partition overwrite, so replaying a batch is harmless.
+    Three tables, each partitioned by ``batch_id`` and written with dynamic partition
+    overwrite, so replaying a batch is harmless: ``history`` (the device postings),
+    ``pairs`` (each distinct (device, customer) pair, under the batch that first saw it)
+    and ``alerts``. Distinct customers are counted from the pairs of the devices a batch
+    touches, which are far fewer than postings; the postings history is read only when
+    some device reaches the threshold in this batch, to alert its older transactions.
     """
 
-    def __init__(self, history: str, alerts: str, min_customers: int = 3):
+    def __init__(self, history: str, alerts: str, min_customers: int = 3, pairs: str | None = None):
         self.history = history
         self.alerts = alerts
         self.min_customers = min_customers
+        self.pairs = pairs or f"{history.rstrip('/')}_pairs"
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+        tag = F.lit(batch_id).cast("long").alias("batch_id")
         rows = batch.where(F.col("device_id").isNotNull()).select(
-            "transaction_id", "customer_id", "account_id", "device_id", TS
-        ).withColumn("batch_id", F.lit(batch_id).cast("long"))
+            "transaction_id", "customer_id", "account_id", "device_id", TS, tag
+        )
         rows.write.mode("overwrite").partitionBy("batch_id").parquet(self.history)
-        history = spark.read.parquet(self.history).where(F.col("batch_id") <= batch_id)
+        rows = spark.read.parquet(self.history).where(F.col("batch_id") == batch_id)
+
+        fresh = rows.where(F.col("customer_id").isNotNull()).select("device_id", "customer_id").distinct()
+        try:
+            earlier = spark.read.parquet(self.pairs).where(F.col("batch_id") < batch_id)
+            earlier = earlier.select("device_id", "customer_id")
+        except AnalysisException:
+            earlier = fresh.limit(0)  # no pairs stored yet
         touched = rows.select("device_id").distinct()
-        seen = history.join(touched, "device_id", "left_semi")
-        counts = seen.where(F.col("customer_id").isNotNull()).groupBy("device_id").agg(
-            F.countDistinct("customer_id").alias("_now"),
-            F.countDistinct(F.when(F.col("batch_id") < batch_id, F.col("customer_id"))).alias("_before"),
+        known = earlier.join(touched, "device_id", "left_semi").withColumn("_before", F.lit(True))
+        added = fresh.join(known.select("device_id", "customer_id"), ["device_id", "customer_id"], "left_anti")
+        counts = (
+            known.unionByName(added.withColumn("_before", F.lit(False)))
+            .groupBy("device_id")
+            .agg(F.count(F.lit(1)).alias("_now"), F.count_if(F.col("_before")).alias("_before"))
         )
+        counts = counts.persist()
         newly = counts.where((F.col("_now") >= self.min_customers) & (F.col("_before") < self.min_customers))
         already = counts.where(F.col("_before") >= self.min_customers)
-        backfill = seen.join(newly.select("device_id"), "device_id", "left_semi")
-        current = rows.join(already.select("device_id"), "device_id", "left_semi")
-        hits = backfill.unionByName(current).where(
+        hits = rows.join(already.select("device_id"), "device_id", "left_semi")
+        if not newly.isEmpty():
+            older = spark.read.parquet(self.history).where(F.col("batch_id") <= batch_id)
+            hits = hits.unionByName(older.join(newly.select("device_id"), "device_id", "left_semi"))
+        hits = hits.where(
             F.col("customer_id").isNotNull() & F.col("account_id").isNotNull() & F.col(TS).isNotNull()
         )
         lo, hi = SCORE_RANGES["TM005"]
@@ -259,9 +280,13 @@ class SharedDeviceBatchWriter:
             keyed_score(lo, hi, "TM005", F.col("transaction_id")).alias("alert_score"),
             F.lit("Medium").alias("priority"),
             F.lit("Open").alias("alert_status"),
-            F.lit(batch_id).cast("long").alias("batch_id"),
+            tag,
         )
         alerts.write.mode("overwrite").partitionBy("batch_id").parquet(self.alerts)
+        added.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("overwrite").partitionBy(
+            "batch_id"
+        ).parquet(self.pairs)
+        counts.unpersist()
 
 
 def run_to_table(stream: DataFrame, target: str, checkpoint: str, trigger_available_now: bool = True) -> None:
