@@ -21,7 +21,10 @@ def build_session(
 
     Adaptive execution stays on so that skewed joins are split and small shuffle
     partitions are coalesced at run time. Timestamps carry no zone, so the session
-    zone is pinned to UTC to keep date extraction independent of the host.
+    zone is pinned to UTC to keep date extraction independent of the host. Streaming
+    state (the transaction ids a stream has seen) lives in RocksDB on local disk with
+    changelog checkpoints, not in executor memory, so it can grow past memory and each
+    micro-batch commits only what changed.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
@@ -34,6 +37,9 @@ def build_session(
         "spark.sql.session.timeZone": "UTC",
         "spark.ui.enabled": "false",
         "spark.sql.execution.arrow.pyspark.enabled": "true",
+        "spark.sql.streaming.stateStore.providerClass":
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     }
     if shuffle_partitions:
         conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
