@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from finguard.operators import reconcile, workflow
 from finguard.plans.common import load, maintained_table, write_and_read
-from finguard.session import materialize, scratch_path
+from finguard.session import scratch_path
 
 
 def _copy(df: DataFrame, name: str, target: str | None) -> tuple[str, DataFrame]:
@@ -22,10 +22,13 @@ def _copy(df: DataFrame, name: str, target: str | None) -> tuple[str, DataFrame]
 
 
 def _append(stored_path: str, new: DataFrame) -> DataFrame:
-    """Fix the new rows, append them to the stored table, and return them."""
-    fixed = materialize(new)
-    fixed.write.mode("append").parquet(stored_path)
-    return fixed
+    """Append the new rows to the stored table and return them.
+
+    The id numbering has already stored the new rows, so their plan reads those files,
+    not the table being appended to.
+    """
+    new.write.mode("append").parquet(stored_path)
+    return new
 
 
 def open_investigations(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:

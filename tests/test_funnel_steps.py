@@ -115,3 +115,17 @@ def test_case_aging_bands_open_cases_and_undated_rows(spark):
     assert high["open_past_30_days"] == 1 and high["within_30_days_rate"] == 33.33
     other = got[None]
     assert (other["open_cases"], other["age_0_30"], other["open_past_30_days"]) == (1, 1, 0)
+
+
+def test_workflow_jobs_append_once_to_their_tables(spark, sf_small, scratch):
+    from finguard.plans import workflow as jobs
+
+    for job, key in (("open_investigations", "investigation_id"), ("open_cases", "case_id")):
+        target = f"{scratch}/{job}"
+        added = getattr(jobs, job)(spark, sf_small, target=target).count()
+        total = spark.read.parquet(target).count()
+        assert added > 0
+        assert getattr(jobs, job)(spark, sf_small, target=target).count() == 0
+        stored = spark.read.parquet(target)
+        assert stored.count() == total
+        assert stored.select(key).distinct().count() == stored.where(f"{key} IS NOT NULL").count()
