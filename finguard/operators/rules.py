@@ -399,7 +399,7 @@ def new_rule_alerts(txn: DataFrame, merchants: DataFrame, existing: DataFrame) -
     plain = fresh.where(~F.col("_numbered")).select(*ALERT_COLUMNS)
     numbered = allocate_ids(
         fresh.where(F.col("_numbered")).drop("alert_id"), existing, "alert_id", "AL", 10,
-        ["_event_time", "transaction_id", "rule_id"],
+        ["_event_time", "transaction_id", "rule_id"], stored=True,
     )
     return numbered.select(*ALERT_COLUMNS).unionByName(plain)
 
