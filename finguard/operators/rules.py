@@ -210,22 +210,17 @@ def tm008_risky_merchant(
 def single_row_rule_alerts(txn: DataFrame, merchants: DataFrame, keep_time: bool = False) -> DataFrame:
     """Alerts of the rules that look at one transaction at a time (all but TM003, TM005).
 
-    One pass: each transaction carries an array of the rules it trips, which is then
-    exploded, so the input is scanned (and, for a stream, deduplicated) once. Risky
-    merchants are left-joined so that TM008 can read the rating.
+    TM001, TM002, TM004, TM006 and TM007 need no other table: each transaction carries
+    an array of the rules it trips, which is then exploded, so the input is scanned once
+    for all five. TM008 joins only card purchases of 500 or more to the risky merchants,
+    so the rest of the feed (much of it without a merchant) is never shuffled by merchant.
     """
-    rated = alertable(txn).join(
-        risky_merchants(merchants).withColumnRenamed("merchant_risk_rating", "_merchant_rating")
-        .withColumn("_risky_merchant", F.lit(True)),
-        "merchant_id",
-        "left",
-    )
+    base = alertable(txn)
     kind, amount = F.col("transaction_type"), F.col("amount")
     countries = HIGH_RISK_COUNTRIES
 
-    def hit(cond: Column, rule_id: str, priority: Column | str) -> Column:
-        prio = F.lit(priority) if isinstance(priority, str) else priority
-        return F.when(cond, F.struct(F.lit(rule_id).alias("rule_id"), prio.alias("priority")))
+    def hit(cond: Column, rule_id: str, priority: str) -> Column:
+        return F.when(cond, F.struct(F.lit(rule_id).alias("rule_id"), F.lit(priority).alias("priority")))
 
     hits = F.array_compact(
         F.array(
@@ -234,16 +229,19 @@ def single_row_rule_alerts(txn: DataFrame, merchants: DataFrame, keep_time: bool
             hit((kind == "ONLINE_TRANSFER") & (amount >= 10000), "TM004", "Medium"),
             hit((kind == "WIRE_TRANSFER") & (amount >= 25000), "TM006", "High"),
             hit((amount >= 1000) & (amount % 1 == 0), "TM007", "Medium"),
-            hit(
-                (kind == "CARD_PURCHASE") & (amount >= 500) & F.col("_risky_merchant").isNotNull(),
-                "TM008",
-                F.when(F.col("_merchant_rating") == "High", "High").otherwise("Medium"),
-            ),
         )
     )
-    exploded = rated.select(
-        "transaction_id", "customer_id", "account_id", TS, F.explode(hits).alias("_hit")
+    keys = ["transaction_id", "customer_id", "account_id", TS]
+    plain = base.select(*keys, F.explode(hits).alias("_hit"))
+    purchases = base.where((kind == "CARD_PURCHASE") & (amount >= 500) & F.col("merchant_id").isNotNull())
+    at_risky = purchases.join(risky_merchants(merchants), "merchant_id", "inner").select(
+        *keys,
+        F.struct(
+            F.lit("TM008").alias("rule_id"),
+            F.when(F.col("merchant_risk_rating") == "High", "High").otherwise("Medium").alias("priority"),
+        ).alias("_hit"),
     )
+    exploded = plain.unionByName(at_risky)
     rule = F.col("_hit.rule_id")
     score = F.lit(None).cast("decimal(8,2)")
     for rid, (lo, hi) in SCORE_RANGES.items():
