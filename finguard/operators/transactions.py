@@ -53,14 +53,22 @@ def validate_feed(feed: DataFrame, accounts: DataFrame) -> DataFrame:
     """The feed with ``reject_reason``: NULL for a usable row, else the first problem.
 
     A row is unusable when a required column is NULL or its account has no record.
+
+    The feed's distinct account ids (aggregated map-side) are checked against the
+    accounts first, and the feed is joined only to the unknown ones. That set is small
+    when the data is healthy, so adaptive execution broadcasts it after measuring it and
+    the feed itself is not shuffled by account; a large set falls back to a shuffle join.
     """
-    known = accounts.select("account_id").distinct().withColumn("_known_account", F.lit(True))
-    checked = feed.join(known, "account_id", "left")
+    used = feed.where(F.col("account_id").isNotNull()).select("account_id").distinct()
+    unknown = used.join(accounts.select("account_id"), "account_id", "left_anti").withColumn(
+        "_unknown_account", F.lit(True)
+    )
+    checked = feed.join(unknown, "account_id", "left")
     reason = F.lit(None).cast("string")
     for col in reversed(REQUIRED_COLUMNS):
         reason = F.when(F.col(col).isNull(), F.lit(f"missing {col}")).otherwise(reason)
     reason = F.when(reason.isNotNull(), reason).when(
-        F.col("_known_account").isNull(), F.lit("unknown account_id")
+        F.col("_unknown_account").isNotNull(), F.lit("unknown account_id")
     )
     return checked.withColumn("reject_reason", reason).select(*feed.columns, "reject_reason")
 
