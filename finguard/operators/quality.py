@@ -83,21 +83,37 @@ def dq_missing_required(df: DataFrame, required: list[str]) -> DataFrame:
 
 
 def dq_orphans(child: DataFrame, parent: DataFrame, key: str, parent_key: str | None = None) -> DataFrame:
-    """Child rows whose non-NULL ``key`` has no parent row; NULL keys pass."""
+    """Child rows whose non-NULL ``key`` has no parent row; NULL keys pass.
+
+    The child's distinct keys are checked first and the rows are then matched to the
+    orphan keys only: a hot key collapses to one row before any shuffle, and the orphan
+    set, small in healthy data, is broadcast once adaptive execution has measured it.
+    """
     pk = parent_key or key
-    parents = parent.select(F.col(pk).alias(key)).distinct()
-    return child.where(F.col(key).isNotNull()).join(parents, key, "left_anti")
+    used = child.where(F.col(key).isNotNull()).select(key).distinct()
+    orphans = used.join(parent.select(F.col(pk).alias(key)), key, "left_anti")
+    return child.join(orphans, key, "left_semi")
 
 
 def orphan_summary(link: str, child: DataFrame, key: str, parent: DataFrame, parent_key: str) -> DataFrame:
-    """One row for a foreign key: ``checked_rows`` (non-NULL) and ``orphan_rows``."""
+    """One row for a foreign key: ``checked_rows`` (non-NULL) and ``orphan_rows``.
+
+    Child rows are counted per key (map-side) before meeting the parents, so the join
+    sees each key once however many rows share it.
+    """
     parents = parent.select(F.col(parent_key).alias("_parent_key"), F.lit(True).alias("_found")).distinct()
-    checked = child.select(F.col(key).alias("_child_key")).where(F.col("_child_key").isNotNull())
-    joined = checked.join(parents, checked["_child_key"] == parents["_parent_key"], "left")
+    per_key = (
+        child.where(F.col(key).isNotNull())
+        .groupBy(F.col(key).alias("_child_key"))
+        .agg(F.count(F.lit(1)).alias("_rows"))
+    )
+    joined = per_key.join(parents, per_key["_child_key"] == parents["_parent_key"], "left")
     return joined.agg(
         F.lit(link).alias("link"),
-        F.count(F.lit(1)).alias("checked_rows"),
-        F.count_if(F.col("_found").isNull()).alias("orphan_rows"),
+        F.coalesce(F.sum("_rows"), F.lit(0)).cast("long").alias("checked_rows"),
+        F.coalesce(F.sum(F.when(F.col("_found").isNull(), F.col("_rows"))), F.lit(0)).cast("long").alias(
+            "orphan_rows"
+        ),
     )
 
 
