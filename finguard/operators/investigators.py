@@ -23,6 +23,9 @@ SLA_BREACH_DAYS = 15
 # Case age bands in days (upper bounds, inclusive): a suspicious activity report is due
 # within 30 days of opening a case and 60 at most; older cases are overdue.
 CASE_AGE_BANDS = [30, 60, 90]
+# Alert backlog age bands in days (upper bounds, inclusive): reviewed within a week,
+# within a month, within a quarter, or older.
+ALERT_AGE_BANDS = [7, 30, 90]
 
 
 def investigator_workload(inv: DataFrame, cases: DataFrame, sars: DataFrame) -> DataFrame:
@@ -159,6 +162,16 @@ def investigator_conversion(inv: DataFrame, cases: DataFrame, sars: DataFrame, e
     )
 
 
+def age_band_counts(age: Column, bands: list[int]) -> list[Column]:
+    """Counts per age band: ``age_0_b1``, ``age_<b1+1>_b2``, ..., ``age_over_<last>``."""
+    counts, lo = [], 0
+    for hi in bands:
+        counts.append(F.count_if((age >= lo) & (age <= hi)).alias(f"age_{lo}_{hi}"))
+        lo = hi + 1
+    counts.append(F.count_if(age > bands[-1]).alias(f"age_over_{bands[-1]}"))
+    return counts
+
+
 def case_age_days(cases: DataFrame, as_of: datetime.date) -> Column:
     """Whole days from open to close, or to ``as_of`` while a case is still open.
 
@@ -185,11 +198,7 @@ def case_aging(cases: DataFrame, as_of: datetime.date | str = "2026-08-01", band
     age = F.col("_age")
     is_open = F.col("case_close_date").isNull() & (F.coalesce(F.col("case_status"), F.lit("Open")) != "Closed")
     aged = cases.select("risk_rating", is_open.alias("_open"), case_age_days(cases, as_of).alias("_age"))
-    counts, lo = [], 0
-    for hi in bands:
-        counts.append(F.count_if((age >= lo) & (age <= hi)).alias(f"age_{lo}_{hi}"))
-        lo = hi + 1
-    counts.append(F.count_if(age > bands[-1]).alias(f"age_over_{bands[-1]}"))
+    counts = age_band_counts(age, bands)
     first = f"age_0_{bands[0]}"
     per = aged.groupBy("risk_rating").agg(
         F.count(F.lit(1)).alias("total_cases"),
@@ -203,3 +212,33 @@ def case_aging(cases: DataFrame, as_of: datetime.date | str = "2026-08-01", band
     return per.withColumn(
         f"within_{bands[0]}_days_rate", pct(first, F.col("total_cases") - F.col("undated_cases"))
     )
+
+
+def alert_backlog(
+    alerts: DataFrame, inv: DataFrame, as_of: datetime.date | str = "2026-08-01", bands: list[int] | None = None
+) -> DataFrame:
+    """Alerts still waiting for an investigation, per rule, by age.
+
+    An alert is waiting when no investigation names it. Age is whole days from the
+    alert date to ``as_of``; alerts without a date or dated after ``as_of`` are counted
+    as undated. Reports the backlog, its High-priority part, the oldest alert date, the
+    exact mean and maximum age, and counts per age band (``age_0_7``, ``age_8_30``,
+    ``age_31_90``, ``age_over_90`` with the default bands).
+    """
+    if isinstance(as_of, str):
+        as_of = datetime.date.fromisoformat(as_of)
+    bands = sorted(bands or ALERT_AGE_BANDS)
+    reviewed = inv.where(F.col("alert_id").isNotNull()).select("alert_id")
+    waiting = alerts.join(reviewed, "alert_id", "left_anti")
+    raw = F.datediff(F.lit(as_of), F.col("alert_date"))
+    aged = waiting.select("rule_id", "priority", "alert_date", F.when(raw >= 0, raw).alias("_age"))
+    age = F.col("_age")
+    return aged.groupBy("rule_id").agg(
+        F.count(F.lit(1)).alias("backlog_alerts"),
+        F.count_if(F.lower(F.col("priority")) == "high").alias("high_priority_alerts"),
+        F.count_if(age.isNull()).alias("undated_alerts"),
+        F.min(F.when(age.isNotNull(), F.col("alert_date"))).alias("oldest_alert_date"),
+        exact_mean(age, 2, 0).cast("double").alias("average_age_days"),
+        F.max(age).alias("maximum_age_days"),
+        *age_band_counts(age, bands),
+    )

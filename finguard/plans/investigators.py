@@ -62,6 +62,11 @@ def case_aging(spark: SparkSession, folder: str, as_of: str = "2026-08-01") -> D
     return investigators.case_aging(load(spark, folder, "cases"), as_of)
 
 
+def alert_backlog(spark: SparkSession, folder: str, as_of: str = "2026-08-01") -> DataFrame:
+    """Alerts not yet under investigation, per rule and age band."""
+    return investigators.alert_backlog(load(spark, folder, "alerts"), load(spark, folder, "investigations"), as_of)
+
+
 def sar_coverage(spark: SparkSession, folder: str) -> DataFrame:
     return reconcile.sar_coverage(load(spark, folder, "sar_reports"))
 
@@ -222,3 +227,26 @@ SELECT risk_rating, total AS total_cases, open_n AS open_cases, undated AS undat
        late AS open_past_30_days, {sql_pct('b1', 'total - undated')} AS within_30_days_rate
 FROM p
 """
+
+ALERT_BACKLOG_SQL = """
+WITH w AS (
+  SELECT a.rule_id, a.priority, a.alert_date,
+         CASE WHEN date_diff('day', a.alert_date, DATE '2026-08-01') >= 0
+              THEN date_diff('day', a.alert_date, DATE '2026-08-01') END AS age
+  FROM alerts a
+  WHERE NOT EXISTS (SELECT 1 FROM investigations i WHERE i.alert_id = a.alert_id)
+)
+SELECT rule_id, count(*) AS backlog_alerts,
+       count(*) FILTER (WHERE lower(priority) = 'high') AS high_priority_alerts,
+       count(*) FILTER (WHERE age IS NULL) AS undated_alerts,
+       min(alert_date) FILTER (WHERE age IS NOT NULL) AS oldest_alert_date,
+       CASE WHEN count(age) = 0 THEN NULL ELSE
+         CAST((2 * CAST(sum(age) AS HUGEINT) * 100 + count(age)) // (2 * count(age)) AS DOUBLE) / 100 END
+         AS average_age_days,
+       max(age) AS maximum_age_days,
+       count(*) FILTER (WHERE age <= 7) AS age_0_7,
+       count(*) FILTER (WHERE age > 7 AND age <= 30) AS age_8_30,
+       count(*) FILTER (WHERE age > 30 AND age <= 90) AS age_31_90,
+       count(*) FILTER (WHERE age > 90) AS age_over_90
+FROM w GROUP BY rule_id
+"""

@@ -129,3 +129,27 @@ def test_workflow_jobs_append_once_to_their_tables(spark, sf_small, scratch):
         stored = spark.read.parquet(target)
         assert stored.count() == total
         assert stored.select(key).distinct().count() == stored.where(f"{key} IS NOT NULL").count()
+
+
+def test_alert_backlog_counts_waiting_alerts_by_age(spark):
+    from finguard.operators import investigators
+
+    alerts = table(spark, "alerts", [
+        {"alert_id": "A1", "rule_id": "TM001", "priority": "High", "alert_date": DAY(2026, 7, 25)},   # 7 days
+        {"alert_id": "A2", "rule_id": "TM001", "priority": "HIGH", "alert_date": DAY(2026, 7, 24)},   # 8 days
+        {"alert_id": "A3", "rule_id": "TM001", "priority": "Medium", "alert_date": DAY(2026, 1, 1)},  # reviewed
+        {"alert_id": "A4", "rule_id": "TM001", "priority": "Medium", "alert_date": None},             # undated
+        {"alert_id": "A5", "rule_id": "TM001", "priority": "Medium", "alert_date": DAY(2026, 9, 1)},  # future
+        {"alert_id": "A6", "rule_id": "TM002", "priority": "High", "alert_date": DAY(2026, 4, 1)},    # 122 days
+        {"alert_id": "A6", "rule_id": "TM002", "priority": "High", "alert_date": DAY(2026, 4, 1)},    # repeated row
+    ])
+    inv = table(spark, "investigations", [
+        {"investigation_id": "I1", "alert_id": "A3"}, {"investigation_id": "I2", "alert_id": None},
+    ])
+    got = {r["rule_id"]: r for r in investigators.alert_backlog(alerts, inv, "2026-08-01").collect()}
+    tm1 = got["TM001"]
+    assert (tm1["backlog_alerts"], tm1["high_priority_alerts"], tm1["undated_alerts"]) == (4, 2, 2)
+    assert (tm1["age_0_7"], tm1["age_8_30"], tm1["age_31_90"], tm1["age_over_90"]) == (1, 1, 0, 0)
+    assert tm1["oldest_alert_date"] == DAY(2026, 7, 24) and tm1["average_age_days"] == 7.5
+    tm2 = got["TM002"]
+    assert (tm2["backlog_alerts"], tm2["age_over_90"], tm2["maximum_age_days"]) == (2, 2, 122)
