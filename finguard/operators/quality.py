@@ -91,7 +91,10 @@ def dq_orphans(child: DataFrame, parent: DataFrame, key: str, parent_key: str |
     """
     pk = parent_key or key
     used = child.where(F.col(key).isNotNull()).select(key).distinct()
-    orphans = used.join(parent.select(F.col(pk).alias(key)), key, "left_anti")
+    parents = parent.select(F.col(pk).alias(key)).distinct().withColumn("_parent", F.lit(True))
+    # A left join and a NULL test keep the distinct below the join (an anti join would be
+    # pushed beneath it).
+    orphans = used.join(parents, key, "left").where(F.col("_parent").isNull()).select(key)
     return child.join(orphans, key, "left_semi")
 
 

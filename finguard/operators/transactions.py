@@ -60,8 +60,11 @@ def validate_feed(feed: DataFrame, accounts: DataFrame) -> DataFrame:
     the feed itself is not shuffled by account; a large set falls back to a shuffle join.
     """
     used = feed.where(F.col("account_id").isNotNull()).select("account_id").distinct()
-    unknown = used.join(accounts.select("account_id"), "account_id", "left_anti").withColumn(
-        "_unknown_account", F.lit(True)
+    known = accounts.select("account_id").distinct().withColumn("_known", F.lit(True))
+    # A left join and a NULL test rather than an anti join: the optimizer would push an
+    # anti join below the distinct, so every row, not every id, would meet the accounts.
+    unknown = used.join(known, "account_id", "left").where(F.col("_known").isNull()).select(
+        "account_id", F.lit(True).alias("_unknown_account")
     )
     checked = feed.join(unknown, "account_id", "left")
     reason = F.lit(None).cast("string")

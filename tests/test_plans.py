@@ -50,3 +50,32 @@ def test_no_single_partition_exchange_over_transactions(spark, sf_small):
     for job in (detection.tm003_dormant, detection.tm005_shared_device, reports.customer_features):
         df = job(spark, sf_small)
         assert "SinglePartition" not in _plan(df)
+
+
+def _logical(df) -> str:
+    return df._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_only_card_purchases_meet_the_merchants(spark, sf_small):
+    from finguard.operators import rules
+    from finguard.plans.common import current_transactions, load
+
+    df = rules.single_row_rule_alerts(current_transactions(spark, sf_small), load(spark, sf_small, "merchants"))
+    lines = _logical(df).split("\n")
+    joins = [i for i, line in enumerate(lines) if "Join" in line]
+    assert len(joins) == 1 and "merchant_id" in lines[joins[0]]
+    below = "\n".join(lines[joins[0]:])
+    feed_scan = below.index("Relation [transaction_id")
+    assert "CARD_PURCHASE" in below[:feed_scan]
+
+
+def test_feed_accounts_are_checked_as_distinct_ids(spark, sf_small):
+    from finguard.operators import transactions
+    from finguard.plans.common import load
+
+    df = transactions.validate_feed(load(spark, sf_small, "bank_transactions"), load(spark, sf_small, "accounts"))
+    lines = _logical(df).split("\n")
+    # The feed's ids are made distinct before they meet the accounts.
+    inner = [i for i, line in enumerate(lines) if "Join" in line][1]
+    below = "\n".join(lines[inner:])
+    assert below.index("Aggregate [account_id") < below.index("Relation [transaction_id")
