@@ -79,3 +79,17 @@ def test_feed_accounts_are_checked_as_distinct_ids(spark, sf_small):
     inner = [i for i, line in enumerate(lines) if "Join" in line][1]
     below = "\n".join(lines[inner:])
     assert below.index("Aggregate [account_id") < below.index("Relation [transaction_id")
+
+
+def test_orphan_counts_collapse_keys_before_the_join(spark, sf_small):
+    from finguard.operators import quality
+    from finguard.plans.common import load
+
+    df = quality.orphan_summary(
+        "alerts.customer_id -> customers.customer_id", load(spark, sf_small, "alerts"), "customer_id",
+        load(spark, sf_small, "customers"), "customer_id",
+    )
+    lines = _logical(df).split("\n")
+    join = next(i for i, line in enumerate(lines) if "Join" in line)
+    below = "\n".join(lines[join:])
+    assert below.index("Aggregate [customer_id") < below.index("Relation [alert_id")
