@@ -21,20 +21,29 @@ def streaming_rule_alerts(spark: SparkSession, folder: str, target: str | None =
     return streaming.current_rule_alerts(spark, out)
 
 
-def streaming_dormancy_alerts(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+def streaming_dormancy_alerts(
+    spark: SparkSession, folder: str, target: str | None = None, horizon: str | None = None
+) -> DataFrame:
     """Run the dormant-account rule over the feed as a stream, keeping each account's
-    latest activity per batch, and return the alerts it raised."""
+    latest activity per batch, and return the alerts it raised. ``horizon`` bounds how
+    long seen transaction ids are remembered (see ``deduplicate``)."""
     out = target or scratch_path(spark, "stream_dormancy_alerts")
     streaming.run_dormancy(
-        streaming.read_feed_stream(spark, folder), f"{out}_activity", out, f"{out}_checkpoint"
+        streaming.read_feed_stream(spark, folder), f"{out}_activity", out, f"{out}_checkpoint",
+        horizon=horizon,
     )
     return streaming.read_alerts(spark, out)
 
 
-def streaming_shared_device_alerts(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+def streaming_shared_device_alerts(
+    spark: SparkSession, folder: str, target: str | None = None, horizon: str | None = None
+) -> DataFrame:
+    """Run the shared-device rule over the feed as a stream and return the alerts it
+    raised. ``horizon`` bounds how long seen transaction ids are remembered."""
     out = target or scratch_path(spark, "stream_shared_device_alerts")
     streaming.run_shared_devices(
-        streaming.read_feed_stream(spark, folder), f"{out}_history", out, f"{out}_checkpoint"
+        streaming.read_feed_stream(spark, folder), f"{out}_history", out, f"{out}_checkpoint",
+        horizon=horizon,
     )
     return streaming.read_alerts(spark, out)
 

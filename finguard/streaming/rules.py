@@ -300,11 +300,14 @@ def run_to_table(stream: DataFrame, target: str, checkpoint: str, trigger_availa
     writer.start(target).awaitTermination()
 
 
-def run_shared_devices(stream: DataFrame, history: str, alerts: str, checkpoint: str, min_customers: int = 3) -> None:
+def run_shared_devices(
+    stream: DataFrame, history: str, alerts: str, checkpoint: str, min_customers: int = 3,
+    horizon: str | None = None,
+) -> None:
     """Drive the shared-device handler over a deduplicated stream until it is caught up."""
     handler = SharedDeviceBatchWriter(history, alerts, min_customers)
     query = (
-        deduplicate(stream).writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint)
+        deduplicate(stream, horizon).writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint)
         .trigger(availableNow=True).start()
     )
     query.awaitTermination()
