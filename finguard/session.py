@@ -49,16 +49,16 @@ def build_session(
     return builder.getOrCreate()
 
 
-def checkpoint_dir(spark: SparkSession) -> str | None:
-    """The shared checkpoint folder configured for this session, if any."""
+def checkpoint_dir(spark: SparkSession) -> str:
+    """The shared folder for intermediate data: ``spark.checkpoint.dir``, or if the session
+    has none, a folder under ``spark.sql.warehouse.dir``, which executors share as well."""
     current = spark.sparkContext.getCheckpointDir()
     if current:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None)
-    if configured:
-        spark.sparkContext.setCheckpointDir(configured)
-        return spark.sparkContext.getCheckpointDir()
-    return None
+    fallback = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/finguard-checkpoints"
+    spark.sparkContext.setCheckpointDir(configured or fallback)
+    return spark.sparkContext.getCheckpointDir()
 
 
 def materialize(df: DataFrame) -> DataFrame:
@@ -78,9 +78,4 @@ def materialize(df: DataFrame) -> DataFrame:
 
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh folder under the shared checkpoint folder for a job's output table."""
-    base = checkpoint_dir(spark)
-    if base is None:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; pass an explicit output location instead"
-        )
-    return f"{base.rstrip('/')}/finguard-output/{name}-{uuid.uuid4().hex}"
+    return f"{checkpoint_dir(spark).rstrip('/')}/finguard-output/{name}-{uuid.uuid4().hex}"
