@@ -25,6 +25,8 @@ SAMPLE_PER_LABEL = 3000
 BEGINNINGS = (4, 5, 6)
 MAX_FEATURES = 2000
 GRADES = 4
+#: Characters whose features are in memory at once while the model is fitted.
+GROUP_CHARS = 1_000_000
 _CLEAN = bytes(i if chr(i).isalnum() or i > 127 or i == 10 else 32 for i in range(256))
 
 
@@ -63,41 +65,51 @@ class Severity:
         return 1 / (1 + np.exp(np.clip(self.thresholds[None, :] - x[:, None], -50, 50)))
 
 
+def _frequencies(texts: list[str], toxic: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Every feature's hash, and how many toxic and how many other texts hold it."""
+    found = []
+    for part in groups(texts, GROUP_CHARS):
+        owner, _, hashes = _features(texts[part])
+        own, code = np.unique(hashes, return_inverse=True)
+        pairs = np.unique(code * np.int64(len(texts)) + part.start + owner)
+        is_toxic = toxic[pairs % len(texts)]
+        n = np.bincount(pairs // len(texts), minlength=len(own))
+        n_toxic = np.bincount(pairs[is_toxic] // len(texts), minlength=len(own))
+        found.append((own, n_toxic.astype(np.int32), (n - n_toxic).astype(np.int32)))
+    hashes, n_toxic, n_other = (np.concatenate(x) for x in zip(*found, strict=True))
+    order = np.argsort(hashes)
+    begins = np.flatnonzero(np.concatenate([[True], np.diff(hashes[order]) > 0]))
+    return hashes[order][begins], np.add.reduceat(n_toxic[order], begins), np.add.reduceat(n_other[order], begins)
+
+
 def fit(texts: list[str], toxic: np.ndarray, penalty: float = 2e-3, steps: int = 400) -> Severity:
     """Choose features, grade the toxic texts and fit weights and thresholds (proximal gradient)."""
     never = Severity(np.empty(0, np.uint64), np.empty(0), np.full(GRADES - 1, 20.0))
     toxic = np.asarray(toxic, dtype=bool)
     if not toxic.any():
         return never
-    found = [_features(texts[part]) for part in groups(texts)]
-    shift = [part.start for part in groups(texts)]
-    owner = np.concatenate([f[0] + s for f, s in zip(found, shift, strict=True)])
-    words = np.cumsum([0, *(f[1].max(initial=-1) + 1 for f in found)])
-    word = np.concatenate([f[1] + s for f, s in zip(found, words[:-1], strict=True)])
-    vocabulary, code = np.unique(np.concatenate([f[2] for f in found]), return_inverse=True)
-    pairs, n = np.unique(owner * len(vocabulary) + code, return_counts=True)
-    text_of, term_of = pairs // len(vocabulary), pairs % len(vocabulary)
-    bad = np.bincount(term_of[toxic[text_of]], minlength=len(vocabulary))
-    good = np.bincount(term_of[~toxic[text_of]], minlength=len(vocabulary))
+    vocabulary, bad, good = _frequencies(texts, toxic)
     share_bad, share_good = (bad + 0.5) / (toxic.sum() + 1), (good + 0.5) / ((~toxic).sum() + 1)
     evidence = np.log(share_bad / share_good) / np.sqrt(1 / (bad + 0.5) + 1 / (good + 0.5))
     marked = np.flatnonzero((bad >= 3) & (share_bad > 4 * share_good) & (evidence > 2))
-    marked = np.sort(marked[np.argsort(-evidence[marked], kind="stable")[:MAX_FEATURES]])
-    if not marked.size:
+    chosen = np.sort(vocabulary[marked[np.argsort(-evidence[marked], kind="stable")[:MAX_FEATURES]]])
+    if not chosen.size:
         return never
-    column = np.full(len(vocabulary), -1)
-    column[marked] = np.arange(len(marked))
-    used = column[term_of] >= 0
-    x = np.zeros((len(texts), len(marked)))
-    x[text_of[used], column[term_of[used]]] = np.log1p(n[used])
-    hits = np.unique(np.stack([owner, word])[:, column[code] >= 0], axis=1)[0]
-    amount = np.bincount(hits, minlength=len(texts))
+    x, amount = np.zeros((len(texts), len(chosen))), np.zeros(len(texts))
+    for part in groups(texts, GROUP_CHARS):
+        owner, word, hashes = _features(texts[part])
+        at = np.minimum(np.searchsorted(chosen, hashes), len(chosen) - 1)
+        hit = chosen[at] == hashes
+        np.add.at(x, (part.start + owner[hit], at[hit]), 1)
+        _, first = np.unique(word[hit], return_index=True)
+        np.add.at(amount, part.start + owner[hit][first], 1)
+    x = np.log1p(x)
     thirds = np.quantile(amount[toxic], [i / (GRADES - 1) for i in range(1, GRADES - 1)])
     grade = np.where(toxic, 1 + (amount[:, None] > thirds).sum(axis=1), 0)
     above = grade[:, None] > np.arange(GRADES - 1)
     # Toxic and other texts weigh the same in all.
     weight = np.where(toxic, 0.5 / toxic.sum(), 0.5 / max((~toxic).sum(), 1))[:, None]
-    w, thresholds = np.zeros(len(marked)), np.linspace(1, 3, GRADES - 1)
+    w, thresholds = np.zeros(len(chosen)), np.linspace(1, 3, GRADES - 1)
     rate = 4 / (np.linalg.norm(x * np.sqrt(weight), 2) ** 2 * (GRADES - 1) + 1)
     for _ in range(steps):
         error = weight * (1 / (1 + np.exp(thresholds - (x @ w)[:, None])) - above)
@@ -105,7 +117,7 @@ def fit(texts: list[str], toxic: np.ndarray, penalty: float = 2e-3, steps: int =
         w = np.sign(w) * np.maximum(np.abs(w) - rate * penalty, 0)
         thresholds = np.maximum.accumulate(thresholds + 4 * error.sum(axis=0))
     kept = np.abs(w) > 1e-6
-    return Severity(vocabulary[marked][kept], w[kept], thresholds)
+    return Severity(chosen[kept], w[kept], thresholds)
 
 
 def train(documents: DataFrame, labels: DataFrame, per_label: int = SAMPLE_PER_LABEL) -> Severity:
