@@ -47,7 +47,7 @@ def slices(n: int, size: int) -> Iterator[slice]:
 
 
 def running_total(rows: DataFrame, group: str, value: str, order: list[str], out: str, n_rows: int,
-                  rows_per_slot: int = 50_000) -> DataFrame:
+                  rows_per_slot: int = 10_000) -> DataFrame:
     """Add ``out``: the sum of ``value`` over the earlier rows of the same ``group``.
 
     Rows are ordered by a hash of the columns ``order``, then by those columns. The hash

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from finguard.llm.common import running_total
+from finguard.session import materialize
 
 #: Source weights by rank in source order, repeating.
 WEIGHTS = (3, 1, 2)
@@ -64,10 +65,11 @@ def mix(documents: DataFrame, n_rows: int, keep: list[str] | None = None) -> Dat
     A null source is a source of its own; a null text has no words; repeated rows count
     each by itself. Documents without words are not taken. Reruns agree.
     """
-    sized = documents.select(
+    # Stored, so that the texts' words are counted once for the targets and the queues.
+    sized = materialize(documents.select(
         F.struct(*(keep or ["doc_id"])).alias("row"), F.col("doc_id").alias("id"), "source",
         F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size"),
-    ).withColumn("_queue", F.coalesce(F.concat(F.lit("="), "source"), F.lit("")))
+    )).withColumn("_queue", F.coalesce(F.concat(F.lit("="), "source"), F.lit("")))
     targets = source_targets(sized.select("source", "size")).select(
         F.coalesce(F.concat(F.lit("="), "source"), F.lit("")).alias("_queue"), "source_size", "target"
     )
