@@ -149,7 +149,7 @@ def _compare(tile: pd.DataFrame) -> pd.DataFrame:
     values, sets = signatures(tile["text"].tolist())
     side, own = tile["side"].to_numpy(), np.arange(len(tile))
     ids, copies = tile["doc_id"].to_numpy(), tile["copies"].to_numpy()
-    low, high = side.min(), side.max()
+    low, high = tile["low"].iloc[0], tile["high"].iloc[0]
     i, j = similar_pairs(values, sets, own[side == low], own[side == high], int(tile["band"].iloc[0]))
     if low == high:
         i, j = i[i < j], j[i < j]
