@@ -109,7 +109,7 @@ class Page(HTMLParser):
     def handle_data(self, data: str) -> None:
         if not self._silent:
             self._text.append(data)
-            n = data.count(" ") + 1
+            n = 0 if data.isspace() else data.count(" ") + 1
             self.words[self._open[-1]] += n
             if self._links:
                 self.linked[self._open[-1]] += n
@@ -144,6 +144,7 @@ class Model:
         tie = [[math.exp(x) for x in row] for row in self.ties]
         own = [math.exp(max(-30.0, min(30.0, sum([w.get(f, 0.0) for f in fs])))) for fs in given]
         no, yes = [1.0] * n, own
+        no[0] = 0.0  # the body holds all there is, whatever surrounds the article
         up_no, up_yes = [1.0] * n, [1.0] * n
         for i in range(n - 1, 0, -1):  # leaves to root
             a, b = no[i], yes[i]
@@ -197,7 +198,15 @@ def main_text(html: str | None, model: Model) -> str:
         return ""
     page = Page(html)
     given = [features(o, _scale(w), 10 * l // w if w else 0) for o, w, l in zip(page.openings, page.words, page.linked, strict=True)]
-    p, _ = model.marginals(page.parents, given)
+    # A plain container says nothing about itself and must not be judged by what surrounds
+    # the article in it, so its children are tied to the element above.
+    parents = list(page.parents)
+    for i in range(1, len(parents)):
+        above = parents[i]
+        if above and given[above][1] in ("div", "section") and "words0" in given[above] and not any(
+                f in model.weights for f in given[above] if f[0] == "."):
+            parents[i] = parents[above]
+    p, _ = model.marginals(parents, given)
     return "\n".join(text for element, text in page.blocks if p[element] >= 0.5)
 
 

@@ -48,11 +48,11 @@ def labelled_pages(n: int = 240, seed: int = 7) -> list[list[tuple[int, str, int
                 page.append((here, rng.choice(["li", "p", "div", "ul", "h1", "h2", "h3", "p"]), rng.choice([1, 4, 15, 40]), links, False))
 
         parent = 0
-        if rng.random() < 0.4:
-            page.append((0, rng.choice(["div", "div class=wrapper", "div id=page", "div class=container"]), 0, 0.1, True))
+        if rng.random() < 0.5:
+            page.append((0, rng.choice(["div class=site", "section", "div", "div class=wrapper", "div id=page", "div class=container"]), 0, 0.1, True))
             parent = 1
-        for _ in range(rng.randrange(4)):
-            add_around(rng.choice([0, parent]))
+        for _ in range(rng.choice([0, 1, 2, 4, 8])):
+            add_around(rng.choice([0, parent, parent]))
         page.append((parent, rng.choice(main), rng.choice([0, 0, 60]), 0.0, True))
         body = len(page) - 1
         if rng.random() < 0.3:
@@ -62,7 +62,7 @@ def labelled_pages(n: int = 240, seed: int = 7) -> list[list[tuple[int, str, int
             page.append((body, rng.choice(inside), rng.choice([1, 3, 12, 40, 120]), rng.choice([0.0, 0.0, 0.0, 0.2]), True))
             if rng.random() < 0.15:
                 add_around(body)
-        for _ in range(rng.randrange(4)):
-            add_around(rng.choice([0, parent]))
+        for _ in range(rng.choice([0, 1, 2, 4, 8])):
+            add_around(rng.choice([0, parent, parent]))
         pages.append(page)
     return pages
