@@ -47,21 +47,24 @@ def slices(n: int, size: int) -> Iterator[slice]:
 
 
 def running_total(rows: DataFrame, group: str, value: str, order: list[str], out: str, n_rows: int,
-                  rows_per_slot: int = 10_000) -> DataFrame:
+                  rows_per_slot: int = 10_000, counted: DataFrame | None = None) -> DataFrame:
     """Add ``out``: the sum of ``value`` over the earlier rows of the same ``group``.
 
     Rows are ordered by a hash of the columns ``order``, then by those columns. The hash
     also deals each group into slots of about ``rows_per_slot`` rows (``n_rows``: rows in
     all), whose totals are added up first, so a group that holds most of the table is
-    spread over many tasks. ``group`` must not be null.
+    spread over many tasks. ``group`` must not be null. ``counted`` may give the same rows
+    without their wide columns, to take the totals from.
     """
     slots = max(1, -(-n_rows // rows_per_slot))
-    dealt = rows.withColumn("_hash", F.xxhash64(*order)).withColumn(
-        "_slot", F.floor((F.col("_hash") / float(1 << 63) + 1) / 2 * slots).cast("int")
-    )
+
+    def dealt(frame: DataFrame) -> DataFrame:
+        return frame.withColumn("_hash", F.xxhash64(*order)).withColumn(
+            "_slot", F.floor((F.col("_hash") / float(1 << 63) + 1) / 2 * slots).cast("int"))
+
     earlier = Window.partitionBy(group).orderBy("_slot").rowsBetween(Window.unboundedPreceding, -1)
     before = (
-        dealt.groupBy(group, "_slot").agg(F.sum(value).alias("_total"))
+        dealt(rows if counted is None else counted).groupBy(group, "_slot").agg(F.sum(value).alias("_total"))
         .withColumn("_before", F.coalesce(F.sum("_total").over(earlier), F.lit(0)))
         .drop("_total")
     )
@@ -70,7 +73,7 @@ def running_total(rows: DataFrame, group: str, value: str, order: list[str], out
         .rowsBetween(Window.unboundedPreceding, -1)
     )
     return (
-        dealt.join(before, [group, "_slot"])
+        dealt(rows).join(before, [group, "_slot"])
         .withColumn(out, F.col("_before") + F.coalesce(F.sum(value).over(within), F.lit(0)))
         .drop("_hash", "_slot", "_before")
     )

@@ -65,15 +65,21 @@ def mix(documents: DataFrame, n_rows: int, keep: list[str] | None = None) -> Dat
     A null source is a source of its own; a null text has no words; repeated rows count
     each by itself. Documents without words are not taken. Reruns agree.
     """
-    # Stored, so that the texts' words are counted once for the targets and the queues.
-    sized = materialize(documents.select(
-        F.struct(*(keep or ["doc_id"])).alias("row"), F.col("doc_id").alias("id"), "source",
-        F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size"),
-    )).withColumn("_queue", F.coalesce(F.concat(F.lit("="), "source"), F.lit("")))
+    def queued_rows(columns: list[str]) -> DataFrame:
+        return documents.select(
+            F.struct(*columns).alias("row"), F.col("doc_id").alias("id"), "source",
+            F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size"),
+        ).withColumn("_queue", F.coalesce(F.concat(F.lit("="), "source"), F.lit("")))
+
+    # The sizes are stored for the targets and the queues' totals. Texts that are kept as
+    # well are not: they only pass through the two shuffles that put them in order.
+    sized = materialize(queued_rows(["doc_id"]))
     targets = source_targets(sized.select("source", "size")).select(
         F.coalesce(F.concat(F.lit("="), "source"), F.lit("")).alias("_queue"), "source_size", "target"
     )
-    queued = running_total(sized.drop("source"), "_queue", "size", ["id", "size"], "_start", n_rows).join(targets, "_queue")
+    queued = running_total(
+        (queued_rows(keep) if keep else sized).drop("source"), "_queue", "size", ["id", "size"], "_start", n_rows, counted=sized
+    ).join(targets, "_queue")
 
     def served(begin: F.Column) -> F.Column:
         """Words of a document starting at ``begin`` that are read before the clock reads 1."""
