@@ -280,27 +280,13 @@ def scenario_label(txn: DataFrame) -> Column:
     )
 
 
-def label_scenarios(txn: DataFrame, caps: dict[str, int] | None = None) -> DataFrame:
+def label_scenarios(txn: DataFrame) -> DataFrame:
     """Set ``suspicious_flag`` and ``scenario_type`` on rows matching a scenario.
 
     Every row is returned. Matching rows get the flag and the scenario name; other rows
-    keep their labels, with a NULL flag becoming false. With ``caps`` (scenario -> n),
-    only the n matching rows with the lowest ``transaction_id`` of each capped scenario
-    are labelled; the cap is off by default because it hides matches.
+    keep their labels, with a NULL flag becoming false.
     """
     matched = txn.withColumn("_scenario", scenario_label(txn))
-    if caps:
-        rank = Window.partitionBy("_scenario").orderBy("transaction_id")
-        ranked = matched.withColumn(
-            "_scenario_rank", F.when(F.col("_scenario").isNotNull(), F.row_number().over(rank))
-        )
-        cap = F.lit(None).cast("long")
-        for name, n in caps.items():
-            cap = F.when(F.col("_scenario") == name, F.lit(n)).otherwise(cap)
-        matched = ranked.withColumn(
-            "_scenario",
-            F.when(cap.isNull() | (F.col("_scenario_rank") <= cap), F.col("_scenario")),
-        ).drop("_scenario_rank")
     return (
         matched.withColumn(
             "suspicious_flag",

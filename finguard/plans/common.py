@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from finguard.operators.transactions import latest_per_transaction
@@ -33,12 +32,19 @@ def maintained_table(spark: SparkSession, path: str, seed: DataFrame) -> DataFra
     Tables that a job appends to (alerts, investigations, cases, the audit log) live at
     their target location: the first run copies the given history there, later runs read
     it in place and append only new rows, so the history is never rewritten.
+
+    A table counts as present once its first copy has finished (it holds ``_SUCCESS``). What
+    an interrupted first copy leaves (no data files yet) is copied again; data files without
+    the mark are someone's data, so the job stops and leaves them alone.
     """
-    try:
-        return spark.read.schema(seed.schema).parquet(path)
-    except AnalysisException:
-        seed.write.mode("overwrite").parquet(path)
-        return spark.read.schema(seed.schema).parquet(path)
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    files = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    names = [f.getPath().getName() for f in files.listStatus(folder)] if files.exists(folder) else []
+    if "_SUCCESS" not in names:
+        if any(name[0] not in "_." for name in names):
+            raise RuntimeError(f"{path} holds data files of an unfinished write; check them before running again")
+        seed.write.mode("append").parquet(path)
+    return spark.read.schema(seed.schema).parquet(path)
 
 
 # SQL building blocks for the DuckDB statements that state what the jobs return.

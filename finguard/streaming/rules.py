@@ -25,7 +25,6 @@ restart resumes without duplicate or lost alerts.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -52,27 +51,18 @@ def read_feed_stream(spark: SparkSession, location: str, max_files_per_trigger:
     return reader.parquet(path)
 
 
-def deduplicate(stream: DataFrame, horizon: str | None = None) -> DataFrame:
-    """One row per transaction id.
+def deduplicate(stream: DataFrame) -> DataFrame:
+    """One row per transaction id, however late its versions arrive.
 
     Versions of an id differ only in status and load time, so the first version seen
-    raises the same alerts as the latest. Without ``horizon`` every id is remembered;
-    with one (such as "400 days") ids are forgotten once the load-time watermark passes
-    them, which bounds the state when corrections are known to arrive within it.
+    raises the same alerts as the latest.
     """
-    if horizon is None:
-        return stream.dropDuplicates(["transaction_id"])
-    return (
-        stream.withColumn("_loaded", F.col("created_at").cast("timestamp"))
-        .withWatermark("_loaded", horizon)
-        .dropDuplicatesWithinWatermark(["transaction_id"])
-        .drop("_loaded")
-    )
+    return stream.dropDuplicates(["transaction_id"])
 
 
-def rule_alert_stream(stream: DataFrame, merchants: DataFrame, horizon: str | None = None) -> DataFrame:
+def rule_alert_stream(stream: DataFrame, merchants: DataFrame) -> DataFrame:
     """Alerts of TM001, TM002, TM004, TM006, TM007 and TM008 as postings arrive."""
-    return single_row_rule_alerts(deduplicate(stream, horizon), merchants)
+    return single_row_rule_alerts(deduplicate(stream), merchants)
 
 
 class RuleVerdictWriter:
@@ -170,7 +160,7 @@ class DormancyBatchWriter:
             rows, "account_id", TS, "transaction_id", keep=F.col("amount") >= self.min_amount
         )
         earlier = (
-            spark.read.parquet(self.activity)
+            spark.read.schema(latest.schema).parquet(self.activity)
             .where(F.col("batch_id") < batch_id)
             .join(candidates.select("account_id").distinct(), "account_id", "left_semi")
             .groupBy("account_id")
@@ -204,12 +194,12 @@ class DormancyBatchWriter:
 
 def run_dormancy(
     stream: DataFrame, activity: str, alerts: str, checkpoint: str,
-    days: int = 180, min_amount: float = 10000, horizon: str | None = None,
+    days: int = 180, min_amount: float = 10000,
 ) -> None:
     """Drive the dormancy handler over a deduplicated stream until it is caught up."""
     handler = DormancyBatchWriter(activity, alerts, days, min_amount)
     query = (
-        deduplicate(stream, horizon).writeStream.foreachBatch(handler)
+        deduplicate(stream).writeStream.foreachBatch(handler)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
@@ -245,14 +235,15 @@ class SharedDeviceBatchWriter:
             "transaction_id", "customer_id", "account_id", "device_id", TS, tag
         )
         rows.write.mode("overwrite").partitionBy("batch_id").parquet(self.history)
-        rows = spark.read.parquet(self.history).where(F.col("batch_id") == batch_id)
+        stored = spark.read.schema(rows.schema).parquet(self.history)
+        rows = stored.where(F.col("batch_id") == batch_id)
 
         fresh = rows.where(F.col("customer_id").isNotNull()).select("device_id", "customer_id").distinct()
-        try:
-            earlier = spark.read.parquet(self.pairs).where(F.col("batch_id") < batch_id)
-            earlier = earlier.select("device_id", "customer_id")
-        except AnalysisException:
-            earlier = fresh.limit(0)  # no pairs stored yet
+        tagged = fresh.withColumn("batch_id", F.lit(batch_id).cast("long"))
+        # Appending nothing makes the folder before its first pairs; other read errors surface.
+        tagged.limit(0).write.mode("append").partitionBy("batch_id").parquet(self.pairs)
+        earlier = spark.read.schema(tagged.schema).parquet(self.pairs).where(F.col("batch_id") < batch_id)
+        earlier = earlier.select("device_id", "customer_id")
         touched = rows.select("device_id").distinct()
         known = earlier.join(touched, "device_id", "left_semi").withColumn("_before", F.lit(True))
         added = fresh.join(known.select("device_id", "customer_id"), ["device_id", "customer_id"], "left_anti")
@@ -266,7 +257,7 @@ class SharedDeviceBatchWriter:
         already = counts.where(F.col("_before") >= self.min_customers)
         hits = rows.join(already.select("device_id"), "device_id", "left_semi")
         if not newly.isEmpty():
-            older = spark.read.parquet(self.history).where(F.col("batch_id") <= batch_id)
+            older = stored.where(F.col("batch_id") <= batch_id)
             hits = hits.unionByName(older.join(newly.select("device_id"), "device_id", "left_semi"))
         hits = hits.where(
             F.col("customer_id").isNotNull() & F.col("account_id").isNotNull() & F.col(TS).isNotNull()
@@ -302,12 +293,11 @@ def run_to_table(stream: DataFrame, target: str, checkpoint: str, trigger_availa
 
 def run_shared_devices(
     stream: DataFrame, history: str, alerts: str, checkpoint: str, min_customers: int = 3,
-    horizon: str | None = None,
 ) -> None:
     """Drive the shared-device handler over a deduplicated stream until it is caught up."""
     handler = SharedDeviceBatchWriter(history, alerts, min_customers)
     query = (
-        deduplicate(stream, horizon).writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint)
+        deduplicate(stream).writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint)
         .trigger(availableNow=True).start()
     )
     query.awaitTermination()

@@ -152,7 +152,7 @@ def test_dedupe_keeps_latest_version(spark):
     assert rows_of(out, "transaction_id", "transaction_status") == [("T1", "Reversed"), ("T2", None)]
 
 
-def test_scenario_labels_and_caps(spark):
+def test_every_scenario_match_is_labelled(spark):
     t = table(spark, "bank_transactions", [
         txn("T1", transaction_type="CASH_DEPOSIT", amount=D("9000.00")),
         txn("T2", transaction_type="CASH_DEPOSIT", amount=D("9100.00")),
@@ -165,8 +165,6 @@ def test_scenario_labels_and_caps(spark):
         ("T1", True, "Structuring"), ("T2", True, "Structuring"), ("T3", True, "Large Wire Transfer"),
         ("T4", False, None), ("T5", True, "Manual Referral"),
     ]
-    capped = rules.label_scenarios(t, caps={"Structuring": 1})
-    assert rows_of(capped, "transaction_id", "scenario_type")[:2] == [("T1", "Structuring"), ("T2", None)]
 
 
 def test_scenario_alerts_continue_numbering_and_rerun_adds_nothing(spark):
