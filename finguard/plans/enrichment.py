@@ -20,6 +20,10 @@ def merchant_risk_tier(spark: SparkSession, folder: str) -> DataFrame:
     return enrich.merchant_risk_tier(load(spark, folder, "merchants"))
 
 
+def ip_risk_tier(spark: SparkSession, folder: str) -> DataFrame:
+    return enrich.ip_risk_tier(load(spark, folder, "ip_addresses"))
+
+
 def card_limit_bands(spark: SparkSession, folder: str) -> DataFrame:
     return enrich.card_limit_bands(load(spark, folder, "accounts"), load(spark, folder, "customers"))
 
