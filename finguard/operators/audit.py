@@ -113,20 +113,19 @@ def audit_sar_events(sars: DataFrame, cases: DataFrame, inv: DataFrame) -> DataF
     )
 
 
-def audit_action_events(actions: DataFrame | None, alerts: DataFrame, cases: DataFrame) -> DataFrame | None:
+def audit_action_events(actions: DataFrame, alerts: DataFrame, cases: DataFrame) -> DataFrame:
     """INVESTIGATOR_ACTION_COMPLETED per action at its time, new value the outcome.
 
-    The related case is the smallest case id opened from the action's investigation.
-    Returns None when there is no action table.
+    The related case is the smallest case id opened from the action's investigation. An
+    action gives one event, also where its alert id is repeated.
     """
-    if actions is None:
-        return None
+    customer = alerts.groupBy("alert_id").agg(F.min("customer_id").alias("customer_id"))
     first_case = (
         cases.where(F.col("investigation_id").isNotNull())
         .groupBy("investigation_id")
         .agg(F.min("case_id").alias("_case"))
     )
-    rows = actions.join(alerts.select("alert_id", "customer_id"), "alert_id", "left").join(
+    rows = actions.join(customer, "alert_id", "left").join(
         first_case, "investigation_id", "left"
     )
     return _event(
@@ -161,21 +160,28 @@ def event_description(event_type: Column) -> Column:
     )
 
 
-def audit_log(events: list[DataFrame | None], existing: DataFrame | None = None) -> DataFrame:
-    """Merge event sets into new log rows: one per key, absent from ``existing``.
+def merge_events(records: list[DataFrame], actions: DataFrame) -> DataFrame:
+    """All events, one per key. Actions have serial ids of their own, so only the events of
+    other records are checked for repeats."""
+    merged = records[0]
+    for more in records[1:]:
+        merged = merged.unionByName(more)
+    return merged.dropDuplicates(AUDIT_KEY).unionByName(actions)
 
-    ``audit_id`` continues the largest existing id in the order of the key.
+
+def audit_log(events: DataFrame, existing: DataFrame | None = None) -> DataFrame:
+    """New log rows: the events (one per key) that are absent from ``existing``.
+
+    ``audit_id`` continues the largest existing id in the order of the key. Missing record
+    ids compare as equal, so a rerun doesn't add them again.
     """
-    parts = [e for e in events if e is not None]
-    merged = parts[0]
-    for p in parts[1:]:
-        merged = merged.unionByName(p)
-    merged = merged.dropDuplicates(AUDIT_KEY)
     start = 1
     if existing is not None:
-        merged = merged.join(existing.select(*AUDIT_KEY), AUDIT_KEY, "left_anti")
+        known = existing.select(*[F.col(c).alias(f"_{c}") for c in AUDIT_KEY])
+        same = [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in AUDIT_KEY]
+        events = events.join(known, same, "left_anti")
         start = int(existing.agg(F.coalesce(F.max("audit_id"), F.lit(0)).alias("m")).first()["m"]) + 1
-    numbered = number_rows(merged, AUDIT_KEY, out_col="audit_id", start=start)
+    numbered = number_rows(events, AUDIT_KEY, out_col="audit_id", start=start)
     return numbered.select(
         "audit_id", *AUDIT_EVENT_COLUMNS, event_description(F.col("event_type")).alias("event_description")
     )

@@ -1,14 +1,13 @@
 """Case workflow: investigations, assignment, cases, case links, reports and timelines.
 
-Human decisions (review outcomes, case status and dates, filing lags) come in as
-optional tables; without them the operators use documented, repeatable placeholders.
+People decide review outcomes, case status and report filing. Their decisions come in as
+optional tables, one row per key; what nobody has decided stays open.
 Serial ids continue the largest existing number and are allocated without a
 single-partition window (see ``finguard.functions.sequence``).
 """
 
 from __future__ import annotations
 
-import datetime
 from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, Window
@@ -16,7 +15,8 @@ from pyspark.sql import functions as F
 
 from finguard.functions.hashing import keyed_hash, keyed_uniform
 from finguard.functions.sequence import allocate_ids, number_rows
-from finguard.schemas import CASES, INVESTIGATIONS
+from finguard.operators.catalog import RULE_NAMES
+from finguard.schemas import CASE_NOTES, CASES, INVESTIGATOR_ACTIONS
 
 INVESTIGATOR_ROLES = ["Investigator I", "Senior Investigator", "Lead Investigator"]
 CASE_DISPOSITIONS = ["Escalated", "Monitoring Required"]
@@ -56,18 +56,8 @@ PROPENSITY_OTHER = Decimal("0.08")
 PROPENSITY_FLOOR = Decimal("0.01")
 PROPENSITY_CEILING = Decimal("0.95")
 
-# What each rule's activity is called in a report narrative (our own wording).
-ACTIVITY_PHRASES = {
-    "TM001": "cash deposits kept just below the reporting threshold",
-    "TM002": "funds sent to or received from high-risk jurisdictions",
-    "TM003": "a large transaction on an account dormant for six months or more",
-    "TM004": "large online transfers moving funds rapidly",
-    "TM005": "activity on a device shared by several unrelated customers",
-    "TM006": "large wire transfers",
-    "TM007": "repeated round-dollar transactions",
-    "TM008": "card spending at high-risk merchants",
-}
-DEFAULT_ACTIVITY = "unusual account activity"
+# Days from opening a case to the deadline for filing its report.
+REPORT_FILING_DAYS = 30
 
 
 def _lookup(key: Column, mapping: dict, default) -> Column:
@@ -77,6 +67,18 @@ def _lookup(key: Column, mapping: dict, default) -> Column:
     return out
 
 
+def _without(rows: DataFrame, recorded: DataFrame, key: str) -> DataFrame:
+    """The rows whose key is not yet recorded; a missing key counts as a value."""
+    known = recorded.select(F.col(key).alias("_known")).distinct()
+    return rows.join(known, F.col(key).eqNullSafe(F.col("_known")), "left_anti")
+
+
+def _next_id(recorded: DataFrame | None, column: str) -> int:
+    if recorded is None:
+        return 1
+    return int(recorded.agg(F.coalesce(F.max(column), F.lit(0)).alias("top")).first()["top"]) + 1
+
+
 # --- investigations ---------------------------------------------------------------
 
 
@@ -232,22 +234,22 @@ def open_cases(rated: DataFrame, existing: DataFrame, decisions: DataFrame | Non
     """New case rows for rated candidates, CASE + 8 digits in investigation id order.
 
     ``decisions`` (investigation_id, case_status, case_open_date, case_close_date)
-    supplies status and dates; without it a case opens Open on the investigation's
-    start date. An Open case never carries a close date.
+    supplies status and dates; a case nobody has decided on is Open from the
+    investigation's start date. An Open case never carries a close date.
     """
+    status, opened, closed = F.lit("Open"), F.to_date("investigation_start"), F.lit(None).cast("date")
     rows = rated
     if decisions is not None:
-        rows = rows.join(
-            decisions.select("investigation_id", "case_status", "case_open_date", "case_close_date"),
-            "investigation_id", "left",
-        )
-    else:
-        rows = rows.select(
-            "*",
-            F.lit("Open").alias("case_status"),
-            F.to_date("investigation_start").alias("case_open_date"),
-            F.lit(None).cast("date").alias("case_close_date"),
+        made = decisions.select(
+            "investigation_id", F.col("case_status").alias("_status"), F.col("case_open_date").alias("_opened"),
+            F.col("case_close_date").alias("_closed"),
         )
+        rows = rated.join(made, "investigation_id", "left")
+        status, opened, closed = F.coalesce("_status", status), F.coalesce("_opened", opened), F.col("_closed")
+    rows = rows.select(
+        "investigation_id", "customer_id", "rule_id", "risk_rating", status.alias("case_status"),
+        opened.alias("case_open_date"), closed.alias("case_close_date"),
+    )
     numbered = allocate_ids(rows, existing, "case_id", "CASE", 8, ["investigation_id"])
     return numbered.select(
         "case_id", "customer_id", "case_open_date",
@@ -316,40 +318,35 @@ def sar_sample(scored: DataFrame, seed: str = "sar") -> DataFrame:
     return scored.where(keyed_uniform(F.lit(seed), F.col("case_id")) < F.col("sar_propensity"))
 
 
-def filing_placeholders(selected: DataFrame) -> DataFrame:
-    """Repeatable stand-ins for filing decisions: review days, filing lag and status."""
-    key = F.col("case_id")
-    return selected.select(
-        "case_id",
-        (F.lit(10) + keyed_hash("review", key) % 26).cast("int").alias("review_days"),
-        (keyed_hash("file", key) % 11).cast("int").alias("filing_lag_days"),
-        F.when(keyed_hash("filed", key) % 100 < 92, "Filed").otherwise("Under Review").alias("sar_status"),
-    )
-
-
 def draft_sars(selected: DataFrame, existing: DataFrame, filings: DataFrame | None = None) -> DataFrame:
     """Report drafts with SAR + 8 digit ids in case id order.
 
-    Filing date = (close date, or open date + review days) + filing lag. The narrative
-    names the case, customer, the rule's activity, case type and rating.
+    ``filings`` (case_id, filing_date, sar_status) supplies what has been decided. Other
+    drafts are Under Review and carry the filing deadline, ``REPORT_FILING_DAYS`` after the
+    case opened. The narrative names the case, the customer, the rule that fired, the case
+    type and the rating.
     """
-    plans = filings if filings is not None else filing_placeholders(selected)
-    rows = selected.join(
-        plans.select("case_id", "review_days", "filing_lag_days", "sar_status"), "case_id", "left"
-    )
-    decided = F.coalesce(F.col("case_close_date"), F.date_add("case_open_date", F.col("review_days")))
-    filing = F.date_add(decided, F.coalesce(F.col("filing_lag_days"), F.lit(0)))
+    status, filed = F.lit("Under Review"), F.date_add("case_open_date", REPORT_FILING_DAYS)
+    rows = selected
+    if filings is not None:
+        made = filings.select(
+            "case_id", F.col("sar_status").alias("_status"), F.col("filing_date").alias("_filed")
+        )
+        rows = selected.join(made, "case_id", "left")
+        status, filed = F.coalesce("_status", status), F.coalesce("_filed", filed)
     narrative = F.format_string(
-        "Case %s concerns customer %s. Monitoring identified %s. The %s was rated %s risk and is reported for review.",
+        "Case %s concerns customer %s. The monitoring rule that raised it is %s. The %s is rated %s risk.",
         F.col("case_id"),
         F.coalesce(F.col("customer_id"), F.lit("unknown")),
-        _lookup(F.col("rule_id"), ACTIVITY_PHRASES, DEFAULT_ACTIVITY),
+        _lookup(F.col("rule_id"), RULE_NAMES, "not recorded"),
         F.coalesce(F.lower(F.col("case_type")), F.lit("case")),
         F.coalesce(F.lower(F.col("risk_rating")), F.lit("unrated")),
     )
-    numbered = allocate_ids(rows, existing, "sar_id", "SAR", 8, ["case_id"])
-    return numbered.select(
-        "sar_id", "case_id", "customer_id", filing.alias("filing_date"), "sar_status", narrative.alias("narrative")
+    rows = rows.select(
+        "case_id", "customer_id", filed.alias("filing_date"), status.alias("sar_status"), narrative.alias("narrative")
+    )
+    return allocate_ids(rows, existing, "sar_id", "SAR", 8, ["case_id"]).select(
+        "sar_id", "case_id", "customer_id", "filing_date", "sar_status", "narrative"
     )
 
 
@@ -377,18 +374,17 @@ def playbook(rule: Column) -> Column:
     return F.concat(F.array(F.lit(PLAYBOOK_FIRST)), middle, F.array(F.lit(PLAYBOOK_LAST)))
 
 
-def action_timeline(
+def playbook_actions(
     inv: DataFrame, alerts: DataFrame, existing: DataFrame | None = None, horizon_days: int = 11
 ) -> DataFrame:
-    """Expand each investigation without actions into its rule's evenly spaced playbook.
+    """The actions of each investigation without any, not yet numbered; ``step`` orders them.
 
     Investigations need a start; open ones run to start + ``horizon_days``. The last
-    step's outcome is the disposition, earlier ones are Completed. ``action_id``
-    continues the largest existing id, in investigation then step order.
+    step's outcome is the disposition, earlier ones are Completed.
     """
     todo = inv.where(F.col("investigation_start").isNotNull())
     if existing is not None:
-        todo = todo.join(existing.select("investigation_id").distinct(), "investigation_id", "left_anti")
+        todo = _without(todo, existing, "investigation_id")
     rows = todo.select(
         "investigation_id", "alert_id", "investigator_id", "investigation_start", "investigation_end",
         "disposition",
@@ -396,27 +392,30 @@ def action_timeline(
     end = F.coalesce(
         F.col("investigation_end"), F.timestamp_add("DAY", F.lit(horizon_days), F.col("investigation_start"))
     )
-    steps = rows.select("*", F.posexplode(playbook(F.col("rule_id"))).alias("_step", "action_type")).withColumn(
+    steps = rows.select("*", F.posexplode(playbook(F.col("rule_id"))).alias("step", "action_type")).withColumn(
         "_n", F.size(playbook(F.col("rule_id")))
     )
-    i = F.col("_step") + 1
-    shaped = steps.select(
-        "investigation_id", "alert_id", "investigator_id", "action_type", "_step",
+    i = F.col("step") + 1
+    return steps.select(
+        "investigation_id", "alert_id", "investigator_id", "action_type", "step",
         _spaced(F.col("investigation_start"), end, i, F.col("_n")).alias("action_timestamp"),
         F.when(i == F.col("_n"), F.col("disposition")).otherwise(F.lit("Completed")).alias("action_outcome"),
         F.format_string("Step %d of %d of the review of alert %s.", i, F.col("_n"), F.col("alert_id")).alias(
             "action_notes"
         ),
     )
-    start = 1
-    if existing is not None:
-        top = existing.agg(F.coalesce(F.max("action_id"), F.lit(0)).alias("m")).first()["m"]
-        start = int(top) + 1
-    numbered = number_rows(shaped, ["investigation_id", "_step"], out_col="action_id", start=start)
-    return numbered.select(
-        "action_id", "investigation_id", "alert_id", "investigator_id", "action_type", "action_timestamp",
-        "action_outcome", "action_notes",
+
+
+def action_timeline(
+    inv: DataFrame, alerts: DataFrame, existing: DataFrame | None = None, horizon_days: int = 11
+) -> DataFrame:
+    """``playbook_actions`` with ``action_id`` continuing the largest existing id, in
+    investigation then step order."""
+    actions = playbook_actions(inv, alerts, existing, horizon_days)
+    numbered = number_rows(
+        actions, ["investigation_id", "step"], out_col="action_id", start=_next_id(existing, "action_id")
     )
+    return numbered.select(*INVESTIGATOR_ACTIONS.names)
 
 
 NOTE_TEXT = {
@@ -447,91 +446,40 @@ def note_sequence(rule: Column, rating: Column, status: Column) -> Column:
     )
 
 
-def case_note_timeline(
+def review_notes(
     cases: DataFrame, inv: DataFrame, alerts: DataFrame, existing: DataFrame | None = None, horizon_days: int = 17
 ) -> DataFrame:
-    """Each case's standard review notes, from opening to escalation or closure.
+    """The standard notes of each case without any, not yet numbered; ``step`` orders them.
 
     Notes run from 00:00 on the open date to 17:00 on the close date (open date +
     ``horizon_days`` while open), evenly spaced. Rule and author come from the case's
-    investigation and alert. ``note_id`` continues the largest existing id, in case
-    then note order.
+    investigation and alert.
     """
     todo = cases.where(F.col("case_open_date").isNotNull())
     if existing is not None:
-        todo = todo.join(existing.select("case_id").distinct(), "case_id", "left_anti")
+        todo = _without(todo, existing, "case_id")
     lineage = inv.select("investigation_id", "alert_id", F.col("investigator_id").alias("author_employee_id")).join(
         alerts.select("alert_id", "rule_id"), "alert_id", "left"
     )
     rows = todo.join(lineage, "investigation_id", "left")
     start = F.col("case_open_date").cast("timestamp_ntz")
-    end = F.coalesce(
-        F.timestamp_add("HOUR", F.lit(17), F.col("case_close_date").cast("timestamp_ntz")),
-        F.timestamp_add("DAY", F.lit(horizon_days), start),
-    )
+    last_day = F.coalesce(F.col("case_close_date"), F.date_add("case_open_date", horizon_days))
+    end = F.timestamp_add("HOUR", F.lit(17), last_day.cast("timestamp_ntz"))
     seq = note_sequence(F.col("rule_id"), F.col("risk_rating"), F.col("case_status"))
-    steps = rows.select("*", F.posexplode(seq).alias("_step", "note_type"), F.size(seq).alias("_n"))
-    i = F.col("_step") + 1
-    shaped = steps.select(
-        "case_id", "investigation_id", "author_employee_id", "note_type", "_step",
+    steps = rows.select("*", F.posexplode(seq).alias("step", "note_type"), F.size(seq).alias("_n"))
+    i = F.col("step") + 1
+    return steps.select(
+        "case_id", "investigation_id", "author_employee_id", "note_type", "step",
         _spaced(start, end, i, F.col("_n")).alias("note_timestamp"),
         _lookup(F.col("note_type"), NOTE_TEXT, "Case note.").alias("note_text"),
     )
-    first = 1
-    if existing is not None:
-        top = existing.agg(F.coalesce(F.max("note_id"), F.lit(0)).alias("m")).first()["m"]
-        first = int(top) + 1
-    numbered = number_rows(shaped, ["case_id", "_step"], out_col="note_id", start=first)
-    return numbered.select(
-        "note_id", "case_id", "investigation_id", "author_employee_id", "note_timestamp", "note_type", "note_text"
-    )
-
-
-def review_placeholders(alerts: DataFrame) -> DataFrame:
-    """Repeatable stand-ins for review outcomes, keyed by alert id.
-
-    Start 2026-01-01 plus 0-180 days; 1-30 days and 0-23 hours later it ends with a
-    disposition drawn 45/20/15/20 (False Positive, Escalated, Monitoring Required,
-    Closed - No Issue); one in twenty stays open.
-    """
-    key = F.col("alert_id")
-    start = F.timestamp_add(
-        "DAY", keyed_hash("start", key) % 181, F.lit(datetime.datetime(2026, 1, 1)).cast("timestamp_ntz")
-    )
-    end = F.timestamp_add(
-        "HOUR", keyed_hash("hour", key) % 24, F.timestamp_add("DAY", F.lit(1) + keyed_hash("dur", key) % 30, start)
-    )
-    draw = keyed_hash("disp", key) % 100
-    disposition = (
-        F.when(draw < 45, "False Positive").when(draw < 65, "Escalated")
-        .when(draw < 80, "Monitoring Required").otherwise("Closed - No Issue")
-    )
-    still_open = keyed_hash("open", key) % 20 == 0
-    return alerts.select(
-        "alert_id",
-        start.alias("investigation_start"),
-        F.when(~still_open, end).alias("investigation_end"),
-        F.when(~still_open, disposition).alias("disposition"),
-    )
-
-
-INVESTIGATION_COLUMNS = [f.name for f in INVESTIGATIONS.fields]
-
 
-def decision_placeholders(rated: DataFrame) -> DataFrame:
-    """Repeatable stand-ins for case decisions, keyed by investigation id.
 
-    The case opens 0-3 days after the investigation starts; it stays Open with
-    probability 35% when escalated (20% otherwise), else closes 1-21 days later.
-    """
-    key = F.col("investigation_id")
-    opened = F.date_add(F.to_date("investigation_start"), (keyed_hash("lag", key) % 4).cast("int"))
-    cutoff = F.when(F.col("disposition") == "Escalated", 35).otherwise(20)
-    is_open = keyed_hash("status", key) % 100 < cutoff
-    closed = F.date_add(opened, (F.lit(1) + keyed_hash("close", key) % 21).cast("int"))
-    return rated.select(
-        "investigation_id",
-        F.when(is_open, "Open").otherwise("Closed").alias("case_status"),
-        opened.alias("case_open_date"),
-        F.when(~is_open, closed).alias("case_close_date"),
-    )
+def case_note_timeline(
+    cases: DataFrame, inv: DataFrame, alerts: DataFrame, existing: DataFrame | None = None, horizon_days: int = 17
+) -> DataFrame:
+    """``review_notes`` with ``note_id`` continuing the largest existing id, in case then
+    note order."""
+    notes = review_notes(cases, inv, alerts, existing, horizon_days)
+    numbered = number_rows(notes, ["case_id", "step"], out_col="note_id", start=_next_id(existing, "note_id"))
+    return numbered.select(*CASE_NOTES.names)

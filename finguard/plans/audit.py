@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from finguard.operators import audit, reconcile
-from finguard.plans.common import load
-from finguard.plans.workflow import build_actions
-from finguard.session import scratch_path
+from finguard.plans.common import extended_table, load
+from finguard.plans.workflow import action_timeline, unnumbered_actions
+from finguard.schemas import AUDIT_LOGS
 
 
 def audit_alert_events(spark: SparkSession, folder: str) -> DataFrame:
@@ -29,47 +29,50 @@ def audit_sar_events(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def _action_events(spark: SparkSession, folder: str, actions: DataFrame) -> DataFrame:
+    return audit.audit_action_events(actions, load(spark, folder, "alerts"), load(spark, folder, "cases"))
+
+
 def audit_action_events(spark: SparkSession, folder: str) -> DataFrame:
-    return audit.audit_action_events(
-        build_actions(spark, folder), load(spark, folder, "alerts"), load(spark, folder, "cases")
-    )
+    return _action_events(spark, folder, action_timeline(spark, folder))
 
 
-def _events(spark: SparkSession, folder: str) -> list[DataFrame]:
-    return [
+def _events(spark: SparkSession, folder: str, actions: DataFrame) -> DataFrame:
+    records = [
         audit_alert_events(spark, folder),
         audit_investigation_events(spark, folder),
         audit_case_events(spark, folder),
         audit_sar_events(spark, folder),
-        audit_action_events(spark, folder),
     ]
+    return audit.merge_events(records, _action_events(spark, folder, actions))
+
 
+def audit_log(
+    spark: SparkSession, folder: str, target: str | None = None, actions_target: str | None = None
+) -> DataFrame:
+    """Add the events missing from the audit log at ``target`` and return the whole log.
 
-def build_audit_log(spark: SparkSession, folder: str) -> DataFrame:
-    return audit.audit_log(_events(spark, folder))
+    Action events are known by their action's id, so they come from a maintained action
+    table: the one at ``actions_target``, by default ``<target>_actions``.
+    """
+    if target and not actions_target:
+        actions_target = f"{target.rstrip('/')}_actions"
+    events = _events(spark, folder, action_timeline(spark, folder, actions_target))
+    return extended_table(spark, "audit_logs", AUDIT_LOGS, target, lambda log: audit.audit_log(events, log))
 
 
-def audit_log(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
-    """Write the audit log; when ``target`` already holds a log, append only new events."""
-    path = target or scratch_path(spark, "audit_logs")
-    existing = None
-    if target is not None:
-        try:
-            existing = spark.read.parquet(target)
-        except AnalysisException:
-            existing = None
-    # The numbering stores the new rows, so appending does not re-run their plan.
-    new = audit.audit_log(_events(spark, folder), existing)
-    new.write.mode("append").parquet(path)
-    return spark.read.schema(new.schema).parquet(path)
+def _unnumbered_events(spark: SparkSession, folder: str) -> DataFrame:
+    """The log's events without serial ids, which counting them doesn't need."""
+    actions = unnumbered_actions(spark, folder).withColumn("action_id", F.lit(None).cast("long"))
+    return _events(spark, folder, actions)
 
 
 def audit_coverage(spark: SparkSession, folder: str) -> DataFrame:
-    return reconcile.audit_coverage(build_audit_log(spark, folder))
+    return reconcile.audit_coverage(_unnumbered_events(spark, folder))
 
 
 def audit_event_types(spark: SparkSession, folder: str) -> DataFrame:
-    return reconcile.audit_event_types(build_audit_log(spark, folder))
+    return reconcile.audit_event_types(_unnumbered_events(spark, folder))
 
 
 # ---------------------------------------------------------------------------

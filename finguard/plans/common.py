@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from finguard.operators.transactions import latest_per_transaction
 from finguard.session import scratch_path
@@ -47,6 +50,19 @@ def maintained_table(spark: SparkSession, path: str, seed: DataFrame) -> DataFra
     return spark.read.schema(seed.schema).parquet(path)
 
 
+def extended_table(
+    spark: SparkSession, name: str, schema: StructType, target: str | None, build: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """Append what ``build`` makes of the recorded rows to the table at ``target``; returns all rows.
+
+    ``build`` must store its result (numbering does), as the table it reads is appended to.
+    """
+    path = target or scratch_path(spark, name)
+    recorded = maintained_table(spark, path, spark.createDataFrame([], schema))
+    build(recorded).write.mode("append").parquet(path)
+    return spark.read.schema(schema).parquet(path)
+
+
 # SQL building blocks for the DuckDB statements that state what the jobs return.
 # The views carry the table names; ``pct`` and means work in integer units so that
 # they round half-up exactly, like the Spark side.

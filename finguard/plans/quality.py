@@ -42,19 +42,13 @@ def ingest_quarantine(spark: SparkSession, folder: str) -> DataFrame:
 def transaction_corrections_merge(
     spark: SparkSession, folder: str, cutoff: str = "2025-07-01 00:00:00", target: str | None = None
 ) -> DataFrame:
-    """Merge the feed rows loaded at or after ``cutoff`` into the table built before it.
-
-    The merged snapshot keeps every column; the result shows the columns a correction
-    changes: status, amount and load time per transaction id.
-    """
+    """Merge the feed rows loaded at or after ``cutoff`` into the table built before it."""
     feed = load(spark, folder, "bank_transactions")
     instant = F.lit(datetime.datetime.fromisoformat(cutoff)).cast("timestamp_ntz")
     existing = feed.where(F.col("created_at") < instant)
     changes = feed.where(F.col("created_at") >= instant)
     merged = transactions.corrections_merge(existing, changes)
-    return write_and_read(merged, "transactions_merged", target).select(
-        "transaction_id", "transaction_status", "amount", "created_at"
-    )
+    return write_and_read(merged, "transactions_merged", target)
 
 
 def backfill_label_columns(spark: SparkSession, folder: str) -> DataFrame:
@@ -113,9 +107,9 @@ WITH o AS (SELECT * FROM bank_transactions WHERE created_at < TIMESTAMP '2025-07
            QUALIFY row_number() OVER (PARTITION BY transaction_id ORDER BY created_at DESC) = 1),
      n AS (SELECT * FROM bank_transactions WHERE created_at >= TIMESTAMP '2025-07-01 00:00:00'
            QUALIFY row_number() OVER (PARTITION BY transaction_id ORDER BY created_at DESC) = 1)
-SELECT transaction_id, transaction_status, amount, created_at FROM n
+SELECT * FROM n
 UNION ALL
-SELECT transaction_id, transaction_status, amount, created_at FROM o
+SELECT * FROM o
 WHERE transaction_id NOT IN (SELECT transaction_id FROM n)
 """
 

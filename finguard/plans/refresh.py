@@ -2,8 +2,9 @@
 
 1. Ingest the feed into the clean transaction table (bad rows quarantined), stored
    partitioned by posting month.
-2. Run the eight rules over it and append new alerts to the alert history.
-3. Rebuild customer features and risk scores.
+2. Run the eight rules over every current posting, those set aside included (an account
+   without a record deserves an alert), and append new alerts to the alert history.
+3. Label scenarios in the clean table, then rebuild customer features and risk scores.
 4. Rebuild the rule marts (performance, tuning, volume, conversion, what-ifs, overlap,
    false positives, executive summary), the investigator marts and the funnel.
 
@@ -24,9 +25,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from finguard.operators import customers, investigators, kpis, reconcile, rules, transactions, tuning
-from finguard.plans.common import load, maintained_table
+from finguard.plans.common import current_transactions, load, maintained_table
+from finguard.plans.detection import RULE_INPUT_COLUMNS
 from finguard.schemas import BANK_TRANSACTIONS
-from finguard.session import scratch_path
+from finguard.session import materialize, scratch_path
 
 
 class _Run:
@@ -69,7 +71,8 @@ def monitoring_refresh(spark: SparkSession, folder: str, target: str | None = No
     # appended to on later ones, never rewritten.
     alerts_path = f"{run.base}/alerts"
     alerts = maintained_table(spark, alerts_path, load(spark, folder, "alerts"))
-    new = rules.new_rule_alerts(txn, load(spark, folder, "merchants"), alerts)
+    postings = materialize(current_transactions(spark, folder).select(*RULE_INPUT_COLUMNS))
+    new = rules.new_rule_alerts(postings, load(spark, folder, "merchants"), alerts)
     new.write.mode("append").parquet(alerts_path)
     alerts = spark.read.schema(alerts.schema).parquet(alerts_path)
     with run._lock:
@@ -83,13 +86,13 @@ def monitoring_refresh(spark: SparkSession, folder: str, target: str | None = No
 
     first = run.store_all({
         "customer_risk_scores": lambda: customers.customer_risk_scores(
-            run.store("customer_features", customers.customer_features(txn))),
+            run.store("customer_features", customers.customer_features(rules.label_scenarios(txn)))),
         "rule_performance": lambda: tuning.rule_performance(alerts, inv, links, sars),
         "false_positive_analysis": lambda: tuning.false_positive_analysis(alerts, inv, links, sars),
         "rule_overlap": lambda: tuning.rule_overlap(alerts, links, sars),
         "alert_volume": lambda: tuning.alert_volume(alerts),
         "score_threshold_impact": lambda: tuning.score_threshold_impact(alerts, links, sars),
-        "amount_threshold_impact": lambda: tuning.amount_threshold_impact(alerts, txn, links, sars),
+        "amount_threshold_impact": lambda: tuning.amount_threshold_impact(alerts, postings, links, sars),
         "investigator_workload": lambda: investigators.investigator_workload(inv, cases, sars),
         "investigator_workload_summary": lambda: investigators.investigator_workload_summary(employees, inv),
         "investigation_sla": lambda: investigators.investigation_sla(inv),

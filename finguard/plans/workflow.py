@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from finguard.operators import reconcile, workflow
-from finguard.plans.common import load, maintained_table, write_and_read
+from finguard.plans.common import extended_table, load, maintained_table, write_and_read
+from finguard.schemas import CASE_NOTES, INVESTIGATOR_ACTIONS
 from finguard.session import scratch_path
 
 
@@ -31,15 +32,17 @@ def _append(stored_path: str, new: DataFrame) -> DataFrame:
     return new
 
 
-def open_investigations(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
-    """Open an investigation for every alert without one and append them.
+def open_investigations(
+    spark: SparkSession, folder: str, target: str | None = None, reviews: DataFrame | None = None
+) -> DataFrame:
+    """Open an investigation for every alert without one, append them and return them.
 
-    Review outcomes come from ``review_placeholders`` until a review feed is supplied.
-    Returns the new rows.
+    ``reviews`` (alert_id, investigation_start, investigation_end, disposition) holds
+    reviews already made; other investigations have neither dates nor an outcome yet.
     """
     alerts = load(spark, folder, "alerts")
     path, stored = _copy(load(spark, folder, "investigations"), "investigations", target)
-    new = workflow.open_investigations(alerts, stored, workflow.review_placeholders(alerts))
+    new = workflow.open_investigations(alerts, stored, reviews)
     return _append(path, new)
 
 
@@ -50,8 +53,7 @@ def capacity_targets(spark: SparkSession, folder: str) -> DataFrame:
 def assign_investigations(spark: SparkSession, folder: str, seed: int = 42, target: str | None = None) -> DataFrame:
     """Assign every investigation and write the updated snapshot, then check it.
 
-    Raises when capacity is insufficient or any investigation is left unassigned. The
-    snapshot keeps every column; the result shows who now holds each investigation.
+    Raises when capacity is insufficient or any investigation is left unassigned.
     """
     inv = load(spark, folder, "investigations")
     targets = workflow.capacity_targets(load(spark, folder, "employees"), inv)
@@ -63,7 +65,7 @@ def assign_investigations(spark: SparkSession, folder: str, seed: int = 42, targ
         raise RuntimeError(f"{check['unassigned']} investigations were left unassigned")
     if check["rows"] != inv.count():
         raise RuntimeError("the assigned snapshot does not hold every investigation exactly once")
-    return assigned.select("investigation_id", "alert_id", "investigator_id", "disposition")
+    return assigned
 
 
 def case_candidates(spark: SparkSession, folder: str) -> DataFrame:
@@ -78,16 +80,19 @@ def case_risk_rating(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def open_cases(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
-    """Open cases for rated candidates and append them; returns the new cases.
+def open_cases(
+    spark: SparkSession, folder: str, target: str | None = None, decisions: DataFrame | None = None
+) -> DataFrame:
+    """Open cases for rated candidates, append them and return them.
 
-    Status and dates come from ``decision_placeholders`` until decisions are supplied.
+    ``decisions`` (investigation_id, case_status, case_open_date, case_close_date) holds
+    decisions already made; other cases are Open.
     """
     inv = load(spark, folder, "investigations")
     alerts = load(spark, folder, "alerts")
     path, stored = _copy(load(spark, folder, "cases"), "cases", target)
     rated = workflow.case_risk_rating(workflow.case_candidates(inv, alerts, stored))
-    new = workflow.open_cases(rated, stored, workflow.decision_placeholders(rated))
+    new = workflow.open_cases(rated, stored, decisions)
     return _append(path, new)
 
 
@@ -118,45 +123,61 @@ def sar_sample(spark: SparkSession, folder: str) -> DataFrame:
     return workflow.sar_sample(workflow.sar_propensity(_sar_candidates(spark, folder)))
 
 
-def draft_sars(spark: SparkSession, folder: str) -> DataFrame:
+def draft_sars(spark: SparkSession, folder: str, filings: DataFrame | None = None) -> DataFrame:
+    """Draft a report for each selected case; ``filings`` (case_id, filing_date, sar_status)
+    holds filings already decided, other drafts are Under Review."""
     selected = workflow.sar_sample(workflow.sar_propensity(_sar_candidates(spark, folder)))
-    return workflow.draft_sars(selected, load(spark, folder, "sar_reports"))
+    return workflow.draft_sars(selected, load(spark, folder, "sar_reports"), filings)
 
 
-def build_actions(spark: SparkSession, folder: str) -> DataFrame:
-    return workflow.action_timeline(load(spark, folder, "investigations"), load(spark, folder, "alerts"))
+def unnumbered_actions(spark: SparkSession, folder: str) -> DataFrame:
+    return workflow.playbook_actions(load(spark, folder, "investigations"), load(spark, folder, "alerts"))
 
 
 def action_timeline(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
-    """Write the investigator action table built from the playbooks."""
-    return write_and_read(build_actions(spark, folder), "investigator_actions", target)
+    """Add playbook actions for investigations without any to the action table at ``target``.
+
+    Recorded actions and their ids stay as they are.
+    """
+    inv, alerts = load(spark, folder, "investigations"), load(spark, folder, "alerts")
+    return extended_table(
+        spark, "investigator_actions", INVESTIGATOR_ACTIONS, target,
+        lambda recorded: workflow.action_timeline(inv, alerts, recorded),
+    )
 
 
 def action_coverage(spark: SparkSession, folder: str) -> DataFrame:
-    return reconcile.action_coverage(build_actions(spark, folder))
+    return reconcile.action_coverage(unnumbered_actions(spark, folder))
 
 
 def action_types(spark: SparkSession, folder: str) -> DataFrame:
-    return reconcile.action_types(build_actions(spark, folder))
+    return reconcile.action_types(unnumbered_actions(spark, folder))
 
 
-def build_notes(spark: SparkSession, folder: str) -> DataFrame:
-    return workflow.case_note_timeline(
+def unnumbered_notes(spark: SparkSession, folder: str) -> DataFrame:
+    return workflow.review_notes(
         load(spark, folder, "cases"), load(spark, folder, "investigations"), load(spark, folder, "alerts")
     )
 
 
 def case_note_timeline(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
-    """Write the case note table."""
-    return write_and_read(build_notes(spark, folder), "case_notes", target)
+    """Add the standard notes of cases without any to the note table at ``target``.
+
+    Recorded notes and their ids stay as they are.
+    """
+    cases, inv, alerts = (load(spark, folder, name) for name in ("cases", "investigations", "alerts"))
+    return extended_table(
+        spark, "case_notes", CASE_NOTES, target,
+        lambda recorded: workflow.case_note_timeline(cases, inv, alerts, recorded),
+    )
 
 
 def note_coverage(spark: SparkSession, folder: str) -> DataFrame:
-    return reconcile.note_coverage(build_notes(spark, folder))
+    return reconcile.note_coverage(unnumbered_notes(spark, folder))
 
 
 def note_types(spark: SparkSession, folder: str) -> DataFrame:
-    return reconcile.note_types(build_notes(spark, folder))
+    return reconcile.note_types(unnumbered_notes(spark, folder))
 
 
 # ---------------------------------------------------------------------------

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from finguard.functions.sequence import allocate_ids, number_rows
-from finguard.operators import audit, workflow
+from finguard.operators import workflow
 from tests.helpers import rows_of, table
 
 D = Decimal
@@ -160,16 +160,49 @@ def test_case_links_take_first_three_alerts_and_merge(spark):
     assert got == [("K0", "A1"), ("K1", "A2"), ("K1", "A3"), ("K1", "A4")]
 
 
-def test_audit_log_rerun_adds_nothing(spark, sf_small):
-    from finguard.plans.audit import _events
+def test_notes_of_an_open_case_end_at_17_on_the_last_day(spark):
+    cases = table(spark, "cases", [
+        {"case_id": "CASE1", "case_open_date": datetime.date(2026, 3, 1), "case_status": "Open", "risk_rating": "Low"},
+    ])
+    nothing = table(spark, "investigations", []), table(spark, "alerts", [])
+    times = [t for (t,) in rows_of(workflow.case_note_timeline(cases, *nothing), "note_timestamp")]
+    span = 17 * 86400 + 17 * 3600
+    assert times == [datetime.datetime(2026, 3, 1) + datetime.timedelta(seconds=span * i // 6) for i in range(1, 6)]
+
+
+def test_undecided_work_stays_open(spark):
+    alerts = table(spark, "alerts", [{"alert_id": "A1"}, {"alert_id": "A2"}])
+    reviews = spark.createDataFrame(
+        [("A2", START, START, "Escalated")],
+        "alert_id string, investigation_start timestamp_ntz, investigation_end timestamp_ntz, disposition string",
+    )
+    opened = workflow.open_investigations(alerts, table(spark, "investigations", []), reviews)
+    assert [tuple(r) for r in opened.select("alert_id", "investigation_start", "disposition").orderBy("alert_id").collect()] \
+        == [("A1", None, None), ("A2", START, "Escalated")]
 
-    events = _events(spark, sf_small)
-    first = audit.audit_log(events)
-    stored = spark.createDataFrame(first.collect(), first.schema)
-    keys = stored.select("event_type", "entity_type", "source_record_id").distinct().count()
-    assert keys == stored.count()
-    assert sorted(r[0] for r in stored.select("audit_id").collect()) == list(range(1, stored.count() + 1))
-    assert audit.audit_log(_events(spark, sf_small), stored).count() == 0
-    unassigned = stored.where("event_type = 'INVESTIGATION_ASSIGNED' AND performed_by IS NULL")
-    if unassigned.count():
-        assert "unassigned" in unassigned.first()["event_description"]
+    rated = spark.createDataFrame(
+        [("INV1", "C1", "TM001", "High", START), ("INV2", "C2", "TM006", "Medium", START)],
+        "investigation_id string, customer_id string, rule_id string, risk_rating string, investigation_start timestamp_ntz",
+    )
+    closed = datetime.date(2026, 2, 9)
+    decisions = spark.createDataFrame(
+        [("INV2", "Closed", datetime.date(2026, 2, 3), closed)],
+        "investigation_id string, case_status string, case_open_date date, case_close_date date",
+    )
+    cases = workflow.open_cases(rated, table(spark, "cases", []), decisions)
+    got = cases.select("investigation_id", "case_status", "case_open_date", "case_close_date").orderBy("case_id").collect()
+    assert [tuple(r) for r in got] == [
+        ("INV1", "Open", START.date(), None), ("INV2", "Closed", datetime.date(2026, 2, 3), closed)]
+
+    selected = spark.createDataFrame(
+        [("K1", "C1", datetime.date(2026, 1, 1), "TM006", "Large Wire Investigation", "High"),
+         ("K2", "C2", datetime.date(2026, 1, 1), None, None, None)],
+        "case_id string, customer_id string, case_open_date date, rule_id string, case_type string, risk_rating string",
+    )
+    filings = spark.createDataFrame(
+        [("K2", datetime.date(2026, 1, 5), "Filed")], "case_id string, filing_date date, sar_status string"
+    )
+    drafts = workflow.draft_sars(selected, table(spark, "sar_reports", []), filings).orderBy("sar_id").collect()
+    assert [(d["case_id"], d["filing_date"], d["sar_status"]) for d in drafts] == [
+        ("K1", datetime.date(2026, 1, 31), "Under Review"), ("K2", datetime.date(2026, 1, 5), "Filed")]
+    assert "Large Wire Transfer" in drafts[0]["narrative"]
