@@ -12,6 +12,8 @@ is repeatable, so a rerun scores an alert the same way.
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -38,6 +40,16 @@ SCORE_RANGES = {
     "TM008": (72, 92),
 }
 
+# The amount each rule turns on: the upper bound of TM001, the minimum of the others.
+RULE_AMOUNTS = {
+    "TM001": Decimal(10000),
+    "TM003": Decimal(10000),
+    "TM004": Decimal(10000),
+    "TM006": Decimal(25000),
+    "TM007": Decimal(1000),
+    "TM008": Decimal(500),
+}
+
 # Scenario labels and the rule, priority they raise.
 SCENARIO_RULES = {
     "Structuring": ("TM001", "High"),
@@ -207,14 +219,18 @@ def tm008_risky_merchant(
     return shape_alerts(hits, "TM008", priority, keep_time)
 
 
-def single_row_rule_alerts(txn: DataFrame, merchants: DataFrame, keep_time: bool = False) -> DataFrame:
+def single_row_rule_alerts(
+    txn: DataFrame, merchants: DataFrame, keep_time: bool = False, amounts: dict[str, Decimal] | None = None
+) -> DataFrame:
     """Alerts of the rules that look at one transaction at a time (all but TM003, TM005).
 
     TM001, TM002, TM004, TM006 and TM007 need no other table: each transaction carries
     an array of the rules it trips, which is then exploded, so the input is scanned once
     for all five. TM008 joins only card purchases of 500 or more to the risky merchants,
     so the rest of the feed (much of it without a merchant) is never shuffled by merchant.
+    ``amounts`` replaces entries of ``RULE_AMOUNTS``.
     """
+    limits = RULE_AMOUNTS | (amounts or {})
     base = alertable(txn)
     kind, amount = F.col("transaction_type"), F.col("amount")
     countries = HIGH_RISK_COUNTRIES
@@ -224,16 +240,16 @@ def single_row_rule_alerts(txn: DataFrame, merchants: DataFrame, keep_time: bool
 
     hits = F.array_compact(
         F.array(
-            hit((kind == "CASH_DEPOSIT") & amount.between(8500, 10000), "TM001", "High"),
+            hit((kind == "CASH_DEPOSIT") & amount.between(8500, limits["TM001"]), "TM001", "High"),
             hit(F.col("origin_country").isin(countries) | F.col("destination_country").isin(countries), "TM002", "High"),
-            hit((kind == "ONLINE_TRANSFER") & (amount >= 10000), "TM004", "Medium"),
-            hit((kind == "WIRE_TRANSFER") & (amount >= 25000), "TM006", "High"),
-            hit((amount >= 1000) & (amount % 1 == 0), "TM007", "Medium"),
+            hit((kind == "ONLINE_TRANSFER") & (amount >= limits["TM004"]), "TM004", "Medium"),
+            hit((kind == "WIRE_TRANSFER") & (amount >= limits["TM006"]), "TM006", "High"),
+            hit((amount >= limits["TM007"]) & (amount % 1 == 0), "TM007", "Medium"),
         )
     )
     keys = ["transaction_id", "customer_id", "account_id", TS]
     plain = base.select(*keys, F.explode(hits).alias("_hit"))
-    purchases = base.where((kind == "CARD_PURCHASE") & (amount >= 500) & F.col("merchant_id").isNotNull())
+    purchases = base.where((kind == "CARD_PURCHASE") & (amount >= limits["TM008"]) & F.col("merchant_id").isNotNull())
     at_risky = purchases.join(risky_merchants(merchants), "merchant_id", "inner").select(
         *keys,
         F.struct(
@@ -260,15 +276,45 @@ def single_row_rule_alerts(txn: DataFrame, merchants: DataFrame, keep_time: bool
     return exploded.select(*cols)
 
 
-def rule_hits(txn: DataFrame, merchants: DataFrame, keep_time: bool = False) -> DataFrame:
-    """Alerts of all eight rules, one row per (rule, transaction) hit."""
+def rule_hits(
+    txn: DataFrame, merchants: DataFrame, keep_time: bool = False, amounts: dict[str, Decimal] | None = None
+) -> DataFrame:
+    """Alerts of all eight rules, one row per (rule, transaction) hit.
+
+    ``amounts`` replaces entries of ``RULE_AMOUNTS``.
+    """
+    dormant = (RULE_AMOUNTS | (amounts or {}))["TM003"]
     return (
-        single_row_rule_alerts(txn, merchants, keep_time)
-        .unionByName(tm003_dormant(txn, keep_time=keep_time))
+        single_row_rule_alerts(txn, merchants, keep_time, amounts)
+        .unionByName(tm003_dormant(txn, min_amount=dormant, keep_time=keep_time))
         .unionByName(tm005_shared_device(txn, keep_time=keep_time))
     )
 
 
+def catalogue_alerts(txn: DataFrame, merchants: DataFrame, catalogue: DataFrame) -> DataFrame:
+    """Hits of the rules that ``catalogue`` holds as Active, with its amounts and severities.
+
+    A rule fires only on transactions dated from its effective to its expiry date, both
+    included (NULL: no limit). Rules that the catalogue lacks, and rules it has but this
+    module doesn't, raise nothing. Of repeated rows for a rule, one counts. At most one row
+    for each of the eight rules is broadcast and read by the driver.
+    """
+    active = catalogue.where((F.col("status") == "Active") & F.col("rule_id").isin(list(SCORE_RANGES))).select(
+        "rule_id", "threshold_value", "severity", "effective_date", "expiry_date"
+    )
+    one = active.groupBy("rule_id").agg(F.max(F.struct(*active.columns[1:])).alias("_rule"))
+    amounts = {
+        r["rule_id"]: r["_rule"]["threshold_value"] for r in one.collect() if r["_rule"]["threshold_value"] is not None
+    }
+    day = F.col("alert_date")
+    in_force = (
+        F.coalesce(day >= F.col("_rule.effective_date"), F.lit(True))
+        & F.coalesce(day <= F.col("_rule.expiry_date"), F.lit(True))
+    )
+    hits = rule_hits(txn, merchants, amounts=amounts).join(F.broadcast(one), "rule_id").where(in_force)
+    return hits.withColumn("priority", F.col("_rule.severity")).select(*ALERT_COLUMNS)
+
+
 def scenario_label(txn: DataFrame) -> Column:
     """The scenario a transaction matches, or NULL: structuring, large wire, rapid online."""
     kind = F.col("transaction_type")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from finguard.operators import rules
+from finguard.operators import networks, rules
 from finguard.plans.common import (
     DEDUPED_FEED_SQL,
     current_transactions,
@@ -93,9 +93,56 @@ def all_alerts(spark: SparkSession, folder: str, target: str | None = None) -> D
     return spark.read.schema(stored.schema).parquet(path)
 
 
+def catalogue_alerts(spark: SparkSession, folder: str) -> DataFrame:
+    """Hits of the house's own rule catalogue, whether or not alerted before."""
+    txn = materialize(current_transactions(spark, folder).select(*RULE_INPUT_COLUMNS))
+    return rules.catalogue_alerts(txn, load(spark, folder, "merchants"), load(spark, folder, "alert_rules"))
+
+
+def customer_communities(spark: SparkSession, folder: str) -> DataFrame:
+    return networks.customer_communities(current_transactions(spark, folder), load(spark, folder, "sar_reports"))
+
+
+def structuring_patterns(spark: SparkSession, folder: str) -> DataFrame:
+    return networks.structuring_patterns(current_transactions(spark, folder))
+
+
 # ---------------------------------------------------------------------------
 # DuckDB statements stating what the rule jobs return.
 
+STRUCTURING_PATTERNS_SQL = f"""
+WITH d AS (
+  SELECT * FROM ({DEDUPED_FEED_SQL}) WHERE transaction_type = 'CASH_DEPOSIT' AND amount > 0 AND amount <= 10000
+    AND customer_id IS NOT NULL AND transaction_timestamp IS NOT NULL
+)
+SELECT transaction_id, customer_id, transaction_timestamp, min(transaction_timestamp) OVER w AS window_start,
+       count(*) OVER w AS deposit_count, count(DISTINCT account_id) OVER w AS account_count,
+       sum(amount) OVER w AS window_amount
+FROM d
+WINDOW w AS (PARTITION BY customer_id ORDER BY transaction_timestamp
+             RANGE BETWEEN INTERVAL 168 HOUR PRECEDING AND CURRENT ROW)
+QUALIFY sum(amount) OVER w > 10000
+"""
+
+CUSTOMER_COMMUNITIES_SQL = f"""
+WITH RECURSIVE p AS (
+  SELECT DISTINCT customer_id, device_id FROM ({DEDUPED_FEED_SQL}) WHERE customer_id IS NOT NULL
+),
+e AS (SELECT DISTINCT a.customer_id AS a, b.customer_id AS b FROM p a JOIN p b ON a.device_id = b.device_id),
+reach AS (
+  SELECT DISTINCT customer_id AS a, customer_id AS b FROM p
+  UNION SELECT reach.a, e.b FROM reach JOIN e ON reach.b = e.a
+),
+c AS (SELECT a AS customer_id, min(b) AS community_id FROM reach GROUP BY 1),
+g AS (
+  SELECT community_id, count(DISTINCT c.customer_id) AS customer_count, count(DISTINCT device_id) AS device_count,
+         count(DISTINCT CASE WHEN c.customer_id IN (SELECT customer_id FROM sar_reports WHERE customer_id IS NOT NULL)
+                             THEN c.customer_id END) AS reported_customers
+  FROM c JOIN p ON c.customer_id = p.customer_id GROUP BY 1
+)
+SELECT c.customer_id, community_id, customer_count, device_count, reported_customers FROM c JOIN g USING (community_id)
+"""
+
 _ALERTABLE = (
     "customer_id IS NOT NULL AND account_id IS NOT NULL AND transaction_timestamp IS NOT NULL"
 )

@@ -10,10 +10,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from finguard.operators import decisions as rulings
 from finguard.operators import reconcile, workflow
 from finguard.plans.common import extended_table, load, maintained_table, write_and_read
 from finguard.schemas import CASE_NOTES, INVESTIGATOR_ACTIONS
-from finguard.session import scratch_path
+from finguard.session import materialize, scratch_path
 
 
 def _copy(df: DataFrame, name: str, target: str | None) -> tuple[str, DataFrame]:
@@ -130,6 +131,28 @@ def draft_sars(spark: SparkSession, folder: str, filings: DataFrame | None = Non
     return workflow.draft_sars(selected, load(spark, folder, "sar_reports"), filings)
 
 
+def apply_decisions(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Record staff decisions: write the updated investigations, cases and reports.
+
+    The folder ``target`` then also holds ``decisions_set_aside``, the decisions that can't be
+    used, each with its reason. Returns every record's outcome and the decision behind it.
+    """
+    base = target or scratch_path(spark, "decided")
+    inv, cases, sars = (load(spark, folder, name) for name in ("investigations", "cases", "sar_reports"))
+    checked = materialize(rulings.check_decisions(load(spark, folder, "decisions"), inv, cases, sars))
+    write_and_read(
+        checked.where("reason IS NOT NULL").drop("record_type"), "decisions_set_aside",
+        f"{base}/decisions_set_aside.parquet",
+    )
+    standing = rulings.latest_decisions(checked)
+    updated = {
+        "investigations": rulings.decided_investigations(inv, standing),
+        "cases": rulings.decided_cases(cases, standing),
+        "sar_reports": rulings.decided_reports(sars, standing),
+    }
+    return rulings.outcomes(*[write_and_read(df, name, f"{base}/{name}.parquet") for name, df in updated.items()])
+
+
 def unnumbered_actions(spark: SparkSession, folder: str) -> DataFrame:
     return workflow.playbook_actions(load(spark, folder, "investigations"), load(spark, folder, "alerts"))
 
@@ -183,6 +206,31 @@ def note_types(spark: SparkSession, folder: str) -> DataFrame:
 # ---------------------------------------------------------------------------
 # DuckDB statements stating what the jobs return.
 
+APPLY_DECISIONS_SQL = """
+WITH r AS (
+  SELECT 'Investigation' AS record_type, investigation_id AS record_id, disposition AS outcome,
+         CAST(investigation_end AS DATE) AS day FROM investigations
+  UNION ALL SELECT 'Case', case_id, case_status, case_close_date FROM cases
+  UNION ALL SELECT 'Report', sar_id, sar_status, filing_date FROM sar_reports
+),
+o(record_type, decision) AS (VALUES
+  ('Investigation', 'False Positive'), ('Investigation', 'Escalated'), ('Investigation', 'Monitoring Required'),
+  ('Investigation', 'Closed - No Issue'), ('Case', 'Open'), ('Case', 'Closed'), ('Report', 'Filed'),
+  ('Report', 'Under Review')),
+w AS (
+  SELECT k.record_type, d.* FROM decisions d
+  JOIN (SELECT DISTINCT record_type, record_id FROM r) k USING (record_id)
+  JOIN o ON o.record_type = k.record_type AND o.decision = d.decision
+  WHERE d.decided_at IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY k.record_type, d.record_id
+                             ORDER BY d.decided_at DESC, d.decision_id DESC NULLS LAST) = 1
+)
+SELECT r.record_type, r.record_id, w.decision_id, coalesce(w.decision, r.outcome) AS outcome,
+       CASE WHEN w.record_id IS NULL OR w.decision = 'Under Review' THEN r.day
+            WHEN w.decision = 'Open' THEN NULL ELSE CAST(w.decided_at AS DATE) END AS outcome_date
+FROM r LEFT JOIN w ON r.record_type = w.record_type AND r.record_id = w.record_id
+"""
+
 CAPACITY_TARGETS_SQL = """
 WITH r AS (
   SELECT employee_id, coalesce(workload_capacity, 0) AS workload_capacity FROM employees

@@ -62,6 +62,15 @@ IP_ADDRESSES = _struct(
     ("ip_id", L), ("ip_address", S), ("ip_country", S), ("ip_city", S), ("risk_rating", S),
 )
 
+ALERT_RULES = _struct(
+    ("rule_id", S), ("rule_name", S), ("rule_description", S), ("rule_version", S), ("threshold_value", MONEY),
+    ("severity", S), ("effective_date", D), ("expiry_date", D), ("status", S), ("owner_team", S),
+)
+
+DECISIONS = _struct(
+    ("decision_id", S), ("record_id", S), ("decision", S), ("decided_by", S), ("decided_at", TS), ("remark", S),
+)
+
 ALERTS = _struct(
     ("alert_id", S), ("transaction_id", S), ("customer_id", S), ("account_id", S),
     ("rule_id", S), ("alert_date", D), ("alert_score", SCORE), ("priority", S),
@@ -116,6 +125,8 @@ TABLES: dict[str, T.StructType] = {
     "employees": EMPLOYEES,
     "loans": LOANS,
     "ip_addresses": IP_ADDRESSES,
+    "alert_rules": ALERT_RULES,
+    "decisions": DECISIONS,
     "alerts": ALERTS,
     "investigations": INVESTIGATIONS,
     "cases": CASES,
