@@ -22,6 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from finguard.functions.components import connected_components
 from finguard.llm.shingles import groups, mix, shingle_hashes
 from finguard.session import materialize
 
@@ -200,7 +201,8 @@ def near_duplicates(documents: DataFrame, tile_chars: int = TILE_CHARS) -> DataF
     linked = materialize(
         tiles.join(one_text, "doc_id").groupBy("band", "key", "low", "high")
         .applyInPandas(_compare, "doc_id long, links long, joined long"))
-    groups_ = connected(linked.where("doc_id != joined").select(F.col("doc_id").alias("a"), F.col("joined").alias("b")).distinct())
+    joins = linked.where("doc_id != joined").select(F.col("doc_id").alias("a"), F.col("joined").alias("b"))
+    groups_ = connected_components(joins).withColumnRenamed("node", "doc_id")
     links = linked.groupBy("doc_id").agg(F.sum("links").alias("links"))
     known = classes.select("copy_key", "doc_id", "copies").join(links, "doc_id", "left").join(groups_, "doc_id", "left").select(
         "copy_key", F.col("doc_id").alias("copy_of"), F.coalesce("root", "doc_id").alias("class_id"),
@@ -208,26 +210,3 @@ def near_duplicates(documents: DataFrame, tile_chars: int = TILE_CHARS) -> DataF
     return described.select("doc_id", "copy_key").join(known, "copy_key", "left").select(
         "doc_id", F.coalesce("class_id", "doc_id").alias("class_id"), F.coalesce("copy_of", "doc_id").alias("copy_of"),
         F.coalesce("n_links", F.lit(0)).alias("n_links"))
-
-
-def connected(edges: DataFrame) -> DataFrame:
-    """doc_id and root, the smallest id of its component, for every id in ``edges`` (a, b).
-
-    Star contraction: every id's larger neighbours, then its smaller ones, are joined to the
-    smallest it knows, until nothing changes; the number of rounds grows with the logarithm
-    of the longest chain. Every round is stored, so a lost executor repeats one round only.
-    """
-    stars = materialize(edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a != b").distinct())
-    before = None
-    while True:
-        both = stars.unionByName(stars.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        least = both.groupBy("a").agg(F.least(F.min("b"), F.first("a")).alias("m"))
-        larger = both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
-        smaller = larger.where("a > b").groupBy("a").agg(F.min("b").alias("m"))
-        stars = materialize(
-            larger.where("a > b").join(smaller, "a").select(F.when(F.col("b") == F.col("m"), F.col("a")).otherwise(F.col("b")).alias("a"), F.col("m").alias("b"))
-            .where("a != b").distinct())
-        now = stars.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(20,0)"))).first()
-        if now == before:
-            return stars.select(F.col("a").alias("doc_id"), F.col("b").alias("root"))
-        before = now

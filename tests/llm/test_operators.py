@@ -103,13 +103,6 @@ def test_near_duplicates_match_all_pairs(spark, texts):
     assert [found[i].n_links for i in range(len(texts))] == links
 
 
-def test_components_of_long_chains(spark):
-    edges = [(i, i + 1) for i in range(30)] + [(50, 60), (60, 55)]
-    found = near_duplicates.connected(spark.createDataFrame(edges, "a long, b long")).collect()
-    roots = {r.doc_id: r.root for r in found}
-    assert roots == {**dict.fromkeys(range(1, 31), 0), 60: 50, 55: 50}
-
-
 def test_top_k_matches_all_products(spark):
     rng = np.random.default_rng(3)
     vectors = [(i, [float(x) for x in rng.integers(-3, 4, 6) / 8]) for i in range(200)]
