@@ -34,8 +34,9 @@ def test_open_investigations_one_per_alert_without_one(spark):
 
 def test_open_cases_number_in_investigation_order_and_type_by_rule(spark):
     rated = spark.createDataFrame(
-        [("I2", "C2", "TM002", "High"), ("I1", "C1", "TM999", "Critical"), ("I3", "C3", None, "Medium")],
-        "investigation_id string, customer_id string, rule_id string, risk_rating string",
+        [("I2", "C2", "TM002", "High", None), ("I1", "C1", "TM999", "Critical", None), ("I3", "C3", None, "Medium", None)],
+        "investigation_id string, customer_id string, rule_id string, risk_rating string, "
+        "investigation_start timestamp_ntz",
     )
     decisions = spark.createDataFrame(
         [("I1", "Closed", DAY(2026, 1, 2), DAY(2026, 1, 20)),
@@ -75,18 +76,19 @@ def test_draft_sars_filing_dates_narratives_and_ids(spark):
         "risk_rating string, rule_id string",
     )
     filings = spark.createDataFrame(
-        [("CASE00000001", 30, 5, "Filed"), ("CASE00000002", 10, 2, "Under Review")],
-        "case_id string, review_days int, filing_lag_days int, sar_status string",
+        [("CASE00000001", DAY(2026, 3, 15), "Filed"), ("CASE00000002", None, "Under Review")],
+        "case_id string, filing_date date, sar_status string",
     )
     existing = table(spark, "sar_reports", [{"sar_id": "SAR00000009"}])
     got = {r["case_id"]: r for r in workflow.draft_sars(selected, existing, filings).collect()}
     assert [got[c]["sar_id"] for c in sorted(got)] == ["SAR00000010", "SAR00000011", "SAR00000012"]
-    assert got["CASE00000001"]["filing_date"] == DAY(2026, 3, 15)    # close date + lag
-    assert got["CASE00000002"]["filing_date"] == DAY(2026, 1, 13)    # open + review days + lag
-    assert got["CASE00000003"]["filing_date"] is None                 # no filing plan, no date
+    assert got["CASE00000001"]["filing_date"] == DAY(2026, 3, 15)    # as decided
+    assert got["CASE00000002"]["filing_date"] == DAY(2026, 1, 31)    # deadline: open + 30 days
+    assert got["CASE00000003"]["filing_date"] == DAY(2026, 3, 3)     # nothing decided: deadline
+    assert [got[c]["sar_status"] for c in sorted(got)] == ["Filed", "Under Review", "Under Review"]
     one = got["CASE00000001"]["narrative"]
-    assert "CASE00000001" in one and "C1" in one and "reporting threshold" in one and "critical" in one
-    assert "unusual account activity" in got["CASE00000002"]["narrative"]
+    assert "CASE00000001" in one and "C1" in one and "is Structuring" in one and "critical" in one
+    assert "not recorded" in got["CASE00000002"]["narrative"]
     assert "unknown" in got["CASE00000003"]["narrative"] and "null" not in got["CASE00000003"]["narrative"]
 
 
