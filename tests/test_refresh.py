@@ -1,6 +1,6 @@
 """The nightly refresh writes every table it lists, and its marts agree with the jobs run alone."""
 
-from finguard.plans import investigators, quality, refresh
+from finguard.plans import detection, investigators, quality, refresh
 
 
 def _rows(df):
@@ -25,6 +25,8 @@ def test_refresh_tables_match_their_counts_and_standalone_jobs(spark, sf_small,
     # The funnel counts the refreshed alert table.
     funnel = spark.read.parquet(f"{target}/kpi_funnel").first()
     assert funnel["alerts"] == summary["alerts"]["row_count"]
+    # Detection covers every current posting, also those the clean table leaves out.
+    assert summary["alerts"]["row_count"] == detection.all_alerts(spark, sf_small).count()
 
 
 def test_second_refresh_into_the_same_target_adds_no_alerts(spark, sf_small, scratch):
