@@ -5,7 +5,8 @@ They seed a graph: the words before an identifier are a pattern, and every strin
 like an identifier (it holds a digit or an @) is an instance. A pattern is as good as the
 share of its instances that are known identifiers, and an instance as good as its patterns.
 Spark scores both in turn over the whole corpus. Instances of unknown format that end above
-the acceptance score are reported as ``other``.
+the acceptance score are reported as ``other``, and count as known when the search starts
+again: so they lead to new patterns, and these to further instances, until none is new.
 """
 
 from __future__ import annotations
@@ -21,8 +22,8 @@ from finguard.session import materialize
 KINDS = ("email", "ip", "card", "phone")
 OTHER = "other"
 ROUNDS = 3
-#: A pattern must have been seen with this many different known identifiers, and an instance
-#: is accepted from this score on.
+#: A pattern must have been seen with this many different known or accepted identifiers, and
+#: an instance is accepted from this score on.
 SUPPORT = 5
 ACCEPT = 0.8
 
@@ -107,21 +108,29 @@ def _mentions_of(text: str | Column) -> Column:
 def discoveries(found: DataFrame, rounds: int = ROUNDS, support: int = SUPPORT, accept: float = ACCEPT) -> DataFrame:
     """pattern and instance of the mentions of unknown format that good patterns vouch for.
 
-    ``found`` has kind, pattern and instance, one row a mention. Both sides are aggregated
-    before they meet, so a frequent pattern or a much copied identifier is one row a task.
+    ``found`` has kind, pattern and instance, one row a mention. Accepted instances count as
+    known from then on and may lend their other patterns support, until no new one is accepted.
+    Both sides are aggregated before they meet, so a frequent pattern or a much copied
+    identifier is one row a task.
     """
-    edges = found.where("pattern != ''").groupBy("pattern", "instance").agg(F.max(F.col("kind").isNotNull()).alias("known"))
-    edges = materialize(edges)
-    # Only patterns that known identifiers support can vouch for anything.
-    supported = edges.groupBy("pattern").agg(F.count_if("known").alias("n_known"), F.count(F.lit(1)).alias("n")).where(F.col("n_known") >= support)
-    patterns = supported.select("pattern", (F.col("n_known") / F.col("n")).alias("trust"))
-    for _ in range(rounds - 1):
-        instances = _vouched(edges, patterns)
-        patterns = materialize(
-            edges.join(supported.select("pattern"), "pattern").join(instances, "instance", "left")
-            .groupBy("pattern").agg(F.avg(F.when(F.col("known"), 1.0).otherwise(F.coalesce("score", F.lit(0.0)))).alias("trust")))
-    accepted = _vouched(edges, patterns).where(F.col("score") >= accept)
-    return edges.where(~F.col("known")).join(accepted, "instance").select("pattern", "instance", "score")
+    edges = materialize(
+        found.where("pattern != ''").groupBy("pattern", "instance").agg(F.max(F.col("kind").isNotNull()).alias("known"))
+        .withColumn("accepted", F.lit(False)))
+    while True:
+        # Only patterns that known identifiers support can vouch for anything.
+        supported = edges.groupBy("pattern").agg(F.count_if("known").alias("n_known"), F.count(F.lit(1)).alias("n")).where(F.col("n_known") >= support)
+        patterns = supported.select("pattern", (F.col("n_known") / F.col("n")).alias("trust"))
+        for _ in range(rounds - 1):
+            instances = _vouched(edges, patterns)
+            patterns = materialize(
+                edges.join(supported.select("pattern"), "pattern").join(instances, "instance", "left")
+                .groupBy("pattern").agg(F.avg(F.when(F.col("known"), 1.0).otherwise(F.coalesce("score", F.lit(0.0)))).alias("trust")))
+        new = materialize(_vouched(edges, patterns).where(F.col("score") >= accept).select("instance", F.lit(True).alias("new")))
+        if new.isEmpty():
+            return edges.where("accepted").select("pattern", "instance")
+        is_new = F.coalesce("new", F.lit(False))
+        edges = materialize(edges.join(new, "instance", "left").select(
+            "pattern", "instance", (F.col("known") | is_new).alias("known"), (F.col("accepted") | is_new).alias("accepted")))
 
 
 def _vouched(edges: DataFrame, patterns: DataFrame) -> DataFrame:
@@ -139,7 +148,7 @@ def find_private(documents: DataFrame, keep: list[str] | None = None) -> DataFra
     """
     read = materialize(documents.select(
         F.struct(*(keep or ["doc_id"])).alias("row"), F.monotonically_increasing_id().alias("n"), _mentions_of("text").alias("m")))
-    new = discoveries(read.select(F.explode("m").alias("m")).select("m.*")).select("pattern", "instance").distinct()
+    new = discoveries(read.select(F.explode("m").alias("m")).select("m.*"))
     unknown = read.select("n", F.explode(F.filter("m", lambda m: m["kind"].isNull())).alias("m"))
     more = (
         unknown.select("n", "m.start", "m.end", "m.pattern", "m.instance").join(new, ["pattern", "instance"], "left_semi")

@@ -63,6 +63,24 @@ def test_patterns_discover_unknown_identifiers(spark):
     assert private_data._redact("a b@c.de", [{"kind": "email", "start": 2, "end": 8}]) == "a [EMAIL]"
 
 
+def _others(spark, texts):
+    """The parts of each text that are reported as identifiers of unknown format."""
+    found = private_data.find_private(_documents(spark, texts)).collect()
+    return {texts[r.row.doc_id]: [texts[r.row.doc_id][s.start : s.end] for s in r.spans if s.kind == "other"] for r in found}
+
+
+#: Made-up addresses that make "write to" a pattern of identifiers.
+ADDRESSES = [f"please write to user{i}@mail.example for help" for i in range(12)]
+
+
+def test_discovered_identifiers_lead_to_new_patterns(spark):
+    # Made-up passport numbers: six are also written to, the last is only ever a passport number.
+    shared = [text for i in range(6) for text in (f"please write to X10000{i} for help", f"her passport number X10000{i} expired")]
+    found = _others(spark, [*ADDRESSES, *shared, "his passport number Y777777 expired", "the serial code Z888888 expired"])
+    assert found["his passport number Y777777 expired"] == ["Y777777"]
+    assert found["the serial code Z888888 expired"] == []
+
+
 def test_fingerprints_follow_the_next_document(spark, texts):
     rows = merkle.fingerprint(_documents(spark, texts), rows_per_task=7).orderBy("doc_id").collect()
     plain = [t or "" for t in texts]
