@@ -14,7 +14,7 @@ from __future__ import annotations
 import re
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from finguard.session import materialize
@@ -26,6 +26,8 @@ ROUNDS = 3
 #: an instance is accepted from this score on.
 SUPPORT = 5
 ACCEPT = 0.8
+#: Shorter strings than this, such as ``5``, also occur where they identify nobody.
+DISTINCTIVE = 6
 
 _LOCAL = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-"
 _DOMAIN = re.compile(r"@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)+")
@@ -34,7 +36,11 @@ _IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 _CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 _TELLING = re.compile(r"[0-9@]")
-_LOOKALIKE = re.compile(r"[^\s,;:!?\"'()<>=]*[0-9@][^\s,;:!?\"'()<>=]*")
+_DIGIT = re.compile(r"[0-9]")
+_WORD = re.compile(r"\w")
+# One group of an identifier, and what may stand between two groups of the same one.
+_LOOKALIKE = re.compile(r"(?<![^\s,;:!?\"'()<>=])[^\s,;:!?\"'()<>=0-9@]*+[0-9@][^\s,;:!?\"'()<>=]*+")
+_BETWEEN = re.compile(r"(?:\x20?[()-])*+\x20?")
 _WORDS_BEFORE = re.compile(r"(\w+)\W+(\w+)\W*$")
 
 Span = tuple[str, int, int]
@@ -75,26 +81,49 @@ def by_format(text: str | None) -> list[Span]:
 def mentions(text: str | None) -> list[tuple[str | None, int, int, str, str]]:
     """(kind or None, start, end, pattern, instance) of everything that looks like an identifier.
 
-    The pattern is the two words before it, in lower case; without them it is empty.
+    The pattern is the two words before it, in lower case; without them it is empty. Groups
+    that hold digits and follow each other across single spaces, brackets and hyphens are one
+    mention. Each of them is also a mention by itself, without a pattern, because the groups
+    may be identifiers of their own.
     """
     known = by_format(text)
     found: list[tuple[str | None, int, int]] = list(known)
+    parts: list[tuple[int, int]] = []
     if text and _TELLING.search(text):
-        covered = sorted((s, e) for _, s, e in known)
-        i = 0
-        for m in _LOOKALIKE.finditer(text):
-            start, end = m.start(), m.start() + len(m[0].rstrip(".-"))
-            while i < len(covered) and covered[i][1] <= start:
-                i += 1
-            if end - start >= 6 and not (i < len(covered) and covered[i][0] < end):
-                found.append((None, start, end))
+        for groups in _grouped(text, sorted((s, e) for _, s, e in known)):
+            found.append((None, *_with_brackets(text, groups[0][0], groups[-1][1])))
+            parts += groups if len(groups) > 1 else []
     out = []
     for kind, start, end in found:
         words = _WORDS_BEFORE.search(text, max(0, start - 60), start)
         out.append((kind, start, end, " ".join(words.groups()).lower() if words else "", text[start:end]))
+    return out + [(None, start, end, "", text[start:end]) for start, end in parts]
+
+
+def _grouped(text: str, covered: list[tuple[int, int]]) -> list[list[tuple[int, int]]]:
+    """The groups (start, end) of each identifier outside the spans ``covered``."""
+    out: list[list[tuple[int, int]]] = []
+    i, digits = 0, None
+    for m in _LOOKALIKE.finditer(text):
+        start, end = m.start(), m.start() + len(m[0].rstrip(".-"))
+        while i < len(covered) and covered[i][1] <= start:
+            i += 1
+        if i < len(covered) and covered[i][0] < end or not _WORD.search(text, start, end):
+            continue
+        if digits and _BETWEEN.fullmatch(text, out[-1][-1][1], start) and _DIGIT.search(text, start, end):
+            out[-1].append((start, end))
+        else:
+            out.append([(start, end)])
+            digits = _DIGIT.search(text, start, end)
     return out
 
 
+def _with_brackets(text: str, start: int, end: int) -> tuple[int, int]:
+    """The span with the bracket just outside it whose other half is inside."""
+    more = text.count("(", start, end) - text.count(")", start, end)
+    return start - (more < 0 and text[start - 1 : start] == "("), end + (more > 0 and text[end : end + 1] == ")")
+
+
 def _mentions_of(text: str | Column) -> Column:
     kind = "array<struct<kind: string, start: int, end: int, pattern: string, instance: string>>"
 
@@ -106,8 +135,10 @@ def _mentions_of(text: str | Column) -> Column:
 
 
 def discoveries(found: DataFrame, rounds: int = ROUNDS, support: int = SUPPORT, accept: float = ACCEPT) -> DataFrame:
-    """pattern and instance of the mentions of unknown format that good patterns vouch for.
+    """instance and pattern of the mentions of unknown format that good patterns vouch for.
 
+    With an empty pattern the instance counts wherever it stands. Short instances that mostly
+    follow other patterns count only after those that vouch for them.
     ``found`` has kind, pattern and instance, one row a mention. Accepted instances count as
     known from then on and may lend their other patterns support, until no new one is accepted.
     Both sides are aggregated before they meet, so a frequent pattern or a much copied
@@ -127,10 +158,14 @@ def discoveries(found: DataFrame, rounds: int = ROUNDS, support: int = SUPPORT,
                 .groupBy("pattern").agg(F.avg(F.when(F.col("known"), 1.0).otherwise(F.coalesce("score", F.lit(0.0)))).alias("trust")))
         new = materialize(_vouched(edges, patterns).where(F.col("score") >= accept).select("instance", F.lit(True).alias("new")))
         if new.isEmpty():
-            return edges.where("accepted").select("pattern", "instance")
+            break
         is_new = F.coalesce("new", F.lit(False))
         edges = materialize(edges.join(new, "instance", "left").select(
             "pattern", "instance", (F.col("known") | is_new).alias("known"), (F.col("accepted") | is_new).alias("accepted")))
+    seen = edges.where("accepted").join(supported.select("pattern", F.lit(True).alias("good")), "pattern", "left")
+    distinctive = F.length("instance") >= DISTINCTIVE
+    anywhere = seen.groupBy("instance").agg((2 * F.count_if("good") >= F.count(F.lit(1))).alias("mostly")).where(distinctive | F.col("mostly"))
+    return anywhere.select("instance", F.lit("").alias("pattern")).union(seen.where(F.col("good") & ~distinctive).select("instance", "pattern"))
 
 
 def _vouched(edges: DataFrame, patterns: DataFrame) -> DataFrame:
@@ -150,8 +185,12 @@ def find_private(documents: DataFrame, keep: list[str] | None = None) -> DataFra
         F.struct(*(keep or ["doc_id"])).alias("row"), F.monotonically_increasing_id().alias("n"), _mentions_of("text").alias("m")))
     new = discoveries(read.select(F.explode("m").alias("m")).select("m.*"))
     unknown = read.select("n", F.explode(F.filter("m", lambda m: m["kind"].isNull())).alias("m"))
+    places = F.explode(F.array(F.lit(""), F.col("m.pattern"))).alias("pattern")
+    earlier = Window.partitionBy("n").orderBy("start", F.desc("end")).rowsBetween(Window.unboundedPreceding, -1)
     more = (
-        unknown.select("n", "m.start", "m.end", "m.pattern", "m.instance").join(new, ["pattern", "instance"], "left_semi")
+        unknown.where("m.pattern != ''").select("n", "m.start", "m.end", "m.instance", places).join(new, ["instance", "pattern"], "left_semi")
+        # Neither a mention that was found twice nor a group inside a longer mention counts again.
+        .withColumn("covered", F.max("end").over(earlier)).where("covered IS NULL OR covered < end")
         .groupBy("n").agg(F.sort_array(F.collect_list(F.struct(F.lit(OTHER).alias("kind"), "start", "end"))).alias("more"))
     )
     known = F.transform(F.filter("m", lambda m: m["kind"].isNotNull()),

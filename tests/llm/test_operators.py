@@ -81,6 +81,15 @@ def test_discovered_identifiers_lead_to_new_patterns(spark):
     assert found["the serial code Z888888 expired"] == []
 
 
+def test_identifiers_in_groups_and_short_ones_are_found(spark):
+    # Made-up account, phone and badge numbers.
+    wanted = ["DE89 3704 0044 0532 0130 00", "(408) 555-7800", "555 123 4567", "A1234"]
+    numbers = ["please write to 5 people", *(f"there were {w} 5 people" for w in ("only", "about", "nearly"))]
+    found = _others(spark, [*ADDRESSES, *(f"please write to {w} for help" for w in wanted), *numbers])
+    assert [found[f"please write to {w} for help"] for w in wanted] == [[w] for w in wanted]
+    assert not any(found[t] for t in numbers[1:])
+
+
 def test_fingerprints_follow_the_next_document(spark, texts):
     rows = merkle.fingerprint(_documents(spark, texts), rows_per_task=7).orderBy("doc_id").collect()
     plain = [t or "" for t in texts]
