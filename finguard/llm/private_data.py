@@ -165,7 +165,10 @@ def discoveries(found: DataFrame, rounds: int = ROUNDS, support: int = SUPPORT,
     seen = edges.where("accepted").join(supported.select("pattern", F.lit(True).alias("good")), "pattern", "left")
     distinctive = F.length("instance") >= DISTINCTIVE
     anywhere = seen.groupBy("instance").agg((2 * F.count_if("good") >= F.count(F.lit(1))).alias("mostly")).where(distinctive | F.col("mostly"))
-    return anywhere.select("instance", F.lit("").alias("pattern")).union(seen.where(F.col("good") & ~distinctive).select("instance", "pattern"))
+    # The first group is what follows the pattern, so it identifies without the others as well.
+    first = F.split("instance", r"[\s()]+")[0]
+    names = F.array("instance", F.when(F.length(first) >= DISTINCTIVE, first).otherwise(F.col("instance")))
+    return anywhere.select(F.explode(names).alias("instance"), F.lit("").alias("pattern")).union(seen.where(F.col("good") & ~distinctive).select("instance", "pattern"))
 
 
 def _vouched(edges: DataFrame, patterns: DataFrame) -> DataFrame:
@@ -188,7 +191,7 @@ def find_private(documents: DataFrame, keep: list[str] | None = None) -> DataFra
     places = F.explode(F.array(F.lit(""), F.col("m.pattern"))).alias("pattern")
     earlier = Window.partitionBy("n").orderBy("start", F.desc("end")).rowsBetween(Window.unboundedPreceding, -1)
     more = (
-        unknown.where("m.pattern != ''").select("n", "m.start", "m.end", "m.instance", places).join(new, ["instance", "pattern"], "left_semi")
+        unknown.select("n", "m.start", "m.end", "m.instance", places).join(new, ["instance", "pattern"], "left_semi")
         # Neither a mention that was found twice nor a group inside a longer mention counts again.
         .withColumn("covered", F.max("end").over(earlier)).where("covered IS NULL OR covered < end")
         .groupBy("n").agg(F.sort_array(F.collect_list(F.struct(F.lit(OTHER).alias("kind"), "start", "end"))).alias("more"))

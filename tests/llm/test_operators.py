@@ -90,6 +90,14 @@ def test_identifiers_in_groups_and_short_ones_are_found(spark):
     assert not any(found[t] for t in numbers[1:])
 
 
+def test_identifiers_are_found_wherever_they_stand(spark):
+    # Made-up identifiers, accepted after "write to" and mentioned again without two words before.
+    told = [f"please write to {w} for help" for w in ("user_at_99", "X123456", "K777777 2")]
+    found = _others(spark, [*ADDRESSES, *told, "user_at_99 wrote", "ID: X123456", "ID: X123456 5", "K777777", "ID: Z888888"])
+    assert (found["user_at_99 wrote"], found["ID: X123456"], found["ID: X123456 5"]) == (["user_at_99"], ["X123456"], ["X123456"])
+    assert (found["K777777"], found["ID: Z888888"], found[told[2]]) == (["K777777"], [], ["K777777 2"])
+
+
 def test_fingerprints_follow_the_next_document(spark, texts):
     rows = merkle.fingerprint(_documents(spark, texts), rows_per_task=7).orderBy("doc_id").collect()
     plain = [t or "" for t in texts]
