@@ -15,8 +15,14 @@ from finguard.session import materialize
 
 
 def keep_known_languages(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
-    """Drop documents in which no language can be told: null texts and texts without a letter."""
-    label = language_id.language_of(language_id.train(documents))
+    """Drop documents in which no language can be told: null texts and texts without a letter.
+
+    Without labelled documents to learn from no language is known, and only those are dropped.
+    """
+    network = language_id.train(documents)
+    if not network.languages:
+        return documents.where(F.col("text").rlike(r"\p{L}"))
+    label = language_id.language_of(network)
     told = documents.select(F.struct(*documents.columns).alias("row"), label("text").alias("told"))
     return told.where(F.col("told.lang") != language_id.UNDETERMINED).select("row.*")
 

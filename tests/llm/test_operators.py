@@ -190,3 +190,11 @@ def test_pipeline_on_odd_and_empty_tables(spark, texts, tmp_path):
         spark.createDataFrame(rows, columns).write.parquet(f"{tmp_path}/{name}/documents.parquet")
         packed = corpus_pipeline.run(spark, f"{tmp_path}/{name}").collect()
         assert bool(packed) == bool(rows)
+
+
+def test_pipeline_keeps_texts_when_no_language_is_labelled(spark):
+    import corpus_pipeline
+
+    rows = [(1, "some words", None), (2, "12 34 !", None), (3, None, None), (4, "Öl", None)]
+    kept = corpus_pipeline.keep_known_languages(spark, spark.createDataFrame(rows, "doc_id long, text string, lang string"), "")
+    assert sorted(r.doc_id for r in kept.collect()) == [1, 4]
