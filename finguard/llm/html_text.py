@@ -25,7 +25,9 @@ BLOCKS = frozenset(
     "table tbody td textarea tfoot th thead tr ul caption ins".split()
 )
 #: Elements whose text is never shown as text.
-SILENT = frozenset("script style template noscript head title svg math iframe object canvas audio video datalist".split())
+SILENT = frozenset("script style template noscript noframes head title svg annotation annotation-xml iframe object canvas audio video datalist".split())
+#: What can stand in a head, whose end tag may be left out: anything else ends it.
+_IN_HEAD = frozenset("base basefont bgsound head html link meta noframes noscript script style template title".split())
 _EMPTY = frozenset("hr".split())
 #: An opening element also closes these, if they are open and nothing of the second list is between.
 _LIST = ("ul", "ol", "menu", "dl", "table", "select")
@@ -62,7 +64,12 @@ class Page(HTMLParser):
         del self._open[depth:], self._names[depth:]
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        if self._silent and tag != "body":
+        if self._silent == ["head"]:
+            if tag not in _IN_HEAD:
+                self._silent.clear()
+            elif tag not in SILENT or tag == "head":
+                return
+        elif self._silent and tag != "body":
             return
         if tag == "body":
             self._silent.clear()
@@ -107,6 +114,8 @@ class Page(HTMLParser):
             self._pop_to(len(self._names) - 1 - self._names[::-1].index(tag))
 
     def handle_data(self, data: str) -> None:
+        if self._silent == ["head"] and not data.isspace():
+            self._silent.clear()
         if not self._silent:
             self._text.append(data)
             n = 0 if data.isspace() else data.count(" ") + 1

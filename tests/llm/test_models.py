@@ -80,6 +80,16 @@ def test_main_text_of_pages():
     assert [html_text.main_text(t, model) for t in (None, "", "<nav>x</nav>", "plain")] == ["", "", "", "plain"]
 
 
+def test_formulas_and_pages_without_optional_tags_keep_their_text():
+    model = html_text.train()
+    formula = "<math><semantics><mi>x</mi><mo>=</mo><mn>2</mn><annotation>x=2</annotation></semantics></math>"
+    assert html_text.main_text(f"<article><p>So {formula} holds.</p></article>", model) == "So x=2 holds."
+    head = "<html><head><meta charset=utf-8><title>T</title><style>p {}</style><noscript><link href=a></noscript><script>f()</script>\n"
+    assert html_text.main_text(f"{head}<article><p>The article.</p></article>", model) == "The article."
+    assert html_text.main_text(f"{head}Plain words.", model) == "Plain words."
+    assert html_text.main_text(f"{head}</head><body><p>The article.</p></body></html>", model) == "The article."
+
+
 def test_marginals_match_enumeration():
     model = html_text.Model()
     model.weights, model.ties = {"a": 0.7, "b": -1.1}, [[0.5, -0.2], [0.1, 0.9]]
