@@ -42,6 +42,8 @@ GROUPS = 32
 #: Ends every document.
 END_OF_DOCUMENT = 0
 RANKS = "byte_bpe_50k.tiktoken"
+#: The vocabulary's added token, whose id follows those of the ranks.
+SPECIAL = "<|endoftext|>"
 _SPLIT = (
     r"'(?:s|t|re|ve|m|ll|d)| ?(?:\p{L}+|\p{N}+|[^\s\p{L}\p{N}]+)|\s+(?!\S)|\s+",
     # The same for texts without successive white space, where no look-ahead is needed.
@@ -203,16 +205,18 @@ def _encoders(folder: str) -> list:
     with open(os.path.join(folder, RANKS), "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in (line.split() for line in lines if line.strip())}
     return [
-        tiktoken.Encoding(f"{RANKS}-{i}", pat_str=pattern, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+        tiktoken.Encoding(f"{RANKS}-{i}", pat_str=pattern, mergeable_ranks=ranks, special_tokens={SPECIAL: len(ranks)})
         for i, pattern in enumerate(_SPLIT)
     ]
 
 
 def encode(text: str | None, folder: str) -> array:
-    """Token ids of a whole text, special tokens' strings read as ordinary text."""
+    """Token ids of a whole text; the added token's string gives its one id."""
     careful, simple = _encoders(folder)
     text = text or ""
-    return array("I", (careful if _DOUBLE_SPACE.search(text) else simple)(text))
+    if SPECIAL in text:
+        return array("I", careful.encode(text, allowed_special={SPECIAL}))
+    return array("I", (careful if _DOUBLE_SPACE.search(text) else simple).encode_ordinary(text))
 
 
 def cut(text: str | None, folder: str, capacity: int = CAPACITY) -> list[tuple[int, int, int, int]]:

@@ -174,8 +174,7 @@ def test_pieces_hold_all_tokens(texts):
 
     folder = os.environ["TOKENIZER_DIR"]
     tokenizer = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
-    tokenizer.encode_special_tokens = True
-    for text in [*texts, "two  spaces \n\n and\ttabs ", "it's <|endoftext|> 12½"]:
+    for text in [*texts, "two  spaces \n\n and\ttabs ", "it's <|endoftext|> 12½", "a  <|endoftext|><|endoftext|>\n b <|endoftext|"]:
         ids = np.array([*tokenizer.encode(text or "", add_special_tokens=False).ids, 0], "<u4")
         pieces = packing.cut(text, folder, 50)
         assert sum(p[2] for p in pieces) == len(ids) and all(p[2] == 50 for p in pieces[1:])
