@@ -5,9 +5,9 @@ paragraph's hash says so, and long paragraphs are cut into pieces of a few words
 way, so an insertion moves no later border. A node's hash covers its children's hashes:
 equal roots mean equal texts, and where roots differ only differing branches are searched.
 
-A fingerprint is text: the root's hash, then each piece's hash followed by a mark that says
-what ends with it (``.`` nothing, ``/`` a paragraph, ``;`` a section). The hashes of inner
-nodes follow from it.
+A fingerprint is text: the root's hash, then the first part of each piece's hash followed by
+a mark that says what ends with it (``.`` nothing, ``/`` a paragraph, ``;`` a section). The root
+covers the whole hashes; the shortened ones only tell how alike two texts are, and where.
 """
 
 from __future__ import annotations
@@ -32,6 +32,7 @@ FIRST_WORDS = 16
 LONGEST_PIECE = 64
 ROWS_PER_TASK = 8192
 _WIDTH = 7
+_WHOLE_WIDTH = 12
 _ROOT = 16
 _DIGITS = np.frombuffer(b"ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789-_", np.uint8)
 _FIRST = -(2**63)
@@ -54,13 +55,15 @@ def _fingerprints(texts: list[str | None]) -> list[str]:
     ends_line = ends_text | (data.raw[last - 1] == 10)
     blank = ends_line & (last - first == 1)
     ends_section = ends_text | blank | (ends_line & (hashes % np.uint64(8 * SECTION_PARAGRAPHS) < 8))
-    shown = np.empty((len(first), _WIDTH), np.uint8)
-    shifts = np.arange(28, 64, 6, dtype=np.uint64)
-    shown[:, :-1] = _DIGITS[((hashes[:, None] >> shifts) & np.uint64(63)).astype(np.intp)]
-    shown[:, -1] = np.where(ends_section, ord(";"), np.where(ends_line, ord("/"), ord(".")))
-    body = shown.tobytes().decode("ascii")
-    at = np.searchsorted(first, begin) * _WIDTH
-    return [_root(*_sections(body[a:b])) for a, b in zip(at[:-1], at[1:], strict=True)]
+    whole = np.empty((len(first), _WHOLE_WIDTH), np.uint8)
+    shifts = np.array([0, *range(4, 64, 6)], dtype=np.uint64)
+    whole[:, :-1] = _DIGITS[((hashes[:, None] >> shifts) & np.uint64(63)).astype(np.intp)]
+    whole[:, -1] = np.where(ends_section, ord(";"), np.where(ends_line, ord("/"), ord(".")))
+    covered = whole.tobytes().decode("ascii")
+    body = whole[:, -_WIDTH:].tobytes().decode("ascii")
+    at = np.searchsorted(first, begin).tolist()
+    return [_root(_sections(covered[_WHOLE_WIDTH * a : _WHOLE_WIDTH * b])) + body[_WIDTH * a : _WIDTH * b]
+            for a, b in zip(at[:-1], at[1:], strict=True)]
 
 
 def _borders(data: ByteHashes, begin: np.ndarray) -> np.ndarray:
@@ -80,16 +83,16 @@ def _borders(data: ByteHashes, begin: np.ndarray) -> np.ndarray:
     return np.unique(np.concatenate([begin, np.flatnonzero(data.raw == 10) + 1, starts[border]]))
 
 
-def _sections(body: str) -> tuple[list[str], str]:
-    return [s for s in body.split(";") if s], body
+def _sections(body: str) -> list[str]:
+    return [s for s in body.split(";") if s]
 
 
 def _node(children: list[str]) -> str:
     return hashlib.blake2b("|".join(children).encode("ascii"), digest_size=_ROOT // 2).hexdigest()
 
 
-def _root(sections: list[str], body: str) -> str:
-    return _node([_node([_node([p]) for p in s.split("/")]) for s in sections]) + body
+def _root(sections: list[str]) -> str:
+    return _node([_node([_node([p]) for p in s.split("/")]) for s in sections])
 
 
 def likeness(a: str, b: str) -> float:
@@ -111,12 +114,12 @@ def differences(a: str, b: str) -> list[tuple[int, int]]:
     """(section, paragraph) of ``a`` that ``b`` lacks, both from 0, found from the root down."""
     if a[:_ROOT] == b[:_ROOT]:
         return []
-    other_sections = _sections(b[_ROOT:])[0]
+    other_sections = _sections(b[_ROOT:])
     known = set(other_sections)
     paragraphs = {p.rstrip(".") for s in other_sections for p in s.split("/")}
     return [
         (i, j)
-        for i, section in enumerate(_sections(a[_ROOT:])[0]) if section not in known
+        for i, section in enumerate(_sections(a[_ROOT:])) if section not in known
         for j, paragraph in enumerate(section.split("/")) if paragraph not in paragraphs
     ]
 

@@ -108,6 +108,11 @@ def test_fingerprints_follow_the_next_document(spark, texts):
     assert merkle.fingerprint(_documents(spark, [])).count() == 0
 
 
+def test_roots_differ_where_shortened_hashes_agree():
+    a, b = merkle.fingerprints(["n34421", "n403930"])
+    assert a[16:] == b[16:] and a[:16] != b[:16]
+
+
 def test_differing_branches_locate_edits():
     lines = [" ".join(_prose(i, 12)) for i in range(20)]
     a, b = merkle.fingerprints(["\n".join(lines), "\n".join([*lines[:9], "new words here", *lines[10:]])])
