@@ -30,12 +30,13 @@ def keep_known_languages(spark: SparkSession, documents: DataFrame, folder: str)
 def keep_one_of_each_group(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near duplicates, once.
 
-    Rows without an id can't be told apart by it and stay.
+    Rows are told apart by a key of their own: ids may repeat or be missing.
     """
-    groups = near_duplicates.near_duplicates(documents)
-    others = groups.where("doc_id != class_id").select("doc_id").distinct()
-    kept = documents.join(others, "doc_id", "left_anti").select(*documents.columns)
-    return kept.where("doc_id IS NOT NULL").dropDuplicates(["doc_id"]).unionByName(kept.where("doc_id IS NULL"))
+    rows = materialize(documents.select(F.struct(*documents.columns).alias("row"), F.monotonically_increasing_id().alias("n")))
+    groups = near_duplicates.near_duplicates(rows.select(F.col("n").alias("doc_id"), "row.text"))
+    members = groups.select(F.col("doc_id").alias("n"), "class_id").join(rows.select("n", "row.doc_id"), "n")
+    first = members.groupBy("class_id").agg(F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "n")).alias("first"))
+    return rows.join(first.select("first.n"), "n", "left_semi").select("row.*")
 
 
 def redact_private_data(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:

@@ -202,3 +202,12 @@ def test_pipeline_keeps_texts_when_no_language_is_labelled(spark):
     rows = [(1, "some words", None), (2, "12 34 !", None), (3, None, None), (4, "Öl", None)]
     kept = corpus_pipeline.keep_known_languages(spark, spark.createDataFrame(rows, "doc_id long, text string, lang string"), "")
     assert sorted(r.doc_id for r in kept.collect()) == [1, 4]
+
+
+def test_pipeline_tells_documents_with_equal_ids_apart(spark):
+    import corpus_pipeline
+
+    a, b, c = (" ".join(_prose(seed, 60)) for seed in (1, 2, 3))
+    rows = [(5, a), (1, a), (5, b), (5, c), (None, c), (None, "no id"), (None, "no id")]
+    kept = corpus_pipeline.keep_one_of_each_group(spark, spark.createDataFrame(rows, "doc_id long, text string"), "")
+    assert sorted(map(tuple, kept.collect()), key=str) == sorted([(1, a), (5, b), (5, c), (None, "no id")], key=str)
