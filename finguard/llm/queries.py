@@ -18,10 +18,14 @@ from finguard.llm import (
     packing,
     private_data,
     quality,
+    spelling,
     topk,
     toxicity,
+    warc,
+    whitening,
 )
 from finguard.llm.common import read
+from finguard.session import scratch_path
 
 
 def _listed(spans: Column) -> Column:
@@ -84,3 +88,28 @@ def identify_languages(spark: SparkSession, folder: str) -> DataFrame:
 def extract_page_text(spark: SparkSession, folder: str) -> DataFrame:
     """The main text of every web page."""
     return html_text.extract(read(spark, folder, "pages"))
+
+
+def whiten_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Every vector's place along the leading components; ``deviation`` is null beyond 64 bits."""
+    return whitening.whiten(read(spark, folder, "embeddings")).withColumn("deviation", F.expr("try_cast(deviation AS bigint)"))
+
+
+def group_spellings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every word of the documents with the frequent word that it is a variant of."""
+    return spelling.variants(read(spark, folder, "documents"))
+
+
+def convert_archives(archives: DataFrame) -> DataFrame:
+    """Every capture of page archives (path, content) after conversion to WARC files.
+
+    The archives' HTTP headers name each page's number in ``X-Page-Id``. Of pages with equal
+    payloads the one with the largest number keeps it, and the others refer to that page.
+    """
+    number = F.regexp_extract(F.col("http_header").cast("string"), r"X-Page-Id: ([0-9]+)", 1).try_cast("long")
+    written = warc.convert(archives, scratch_path(archives.sparkSession, "warc"), latest=number)
+    found = written.where("type != 'warcinfo'").select(
+        number.alias("page_id"), "payload_bytes", "payload_digest", F.col("type").alias("record_type"), "record_id", "refers_to")
+    kept = found.select(F.col("record_id").alias("refers_to"), F.col("page_id").alias("kept"))
+    return found.join(kept, "refers_to", "left").select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", F.col("kept").alias("refers_to"))
