@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import math
 import re
+from bisect import bisect
 from functools import lru_cache
 from html.parser import HTMLParser
 
@@ -46,6 +47,7 @@ class Page(HTMLParser):
         self.parents, self.openings, self.words, self.linked = [-1], ["body"], [0], [0]
         self.blocks: list[tuple[int, str]] = []
         self._open, self._names, self._text = [0], ["body"], []
+        self._depths: dict[str, list[int]] = {}  # where in _names each name stands, rising
         self._silent: list[str] = []
         self._links = 0
         self.feed(html)
@@ -61,8 +63,37 @@ class Page(HTMLParser):
 
     def _pop_to(self, depth: int) -> None:
         self._end_block()
+        for name in self._names[depth:]:
+            self._depths[name].pop()
         del self._open[depth:], self._names[depth:]
 
+    def _last(self, name: str) -> int:
+        """The depth of the innermost open element of that name, 0 without one."""
+        return (self._depths.get(name) or (0,))[-1]
+
+    # What is still open at the end of the page is dropped with all that follows it, and any
+    # section that isn't HTML is a comment: as in browsers, and in time linear in the page.
+    def parse_starttag(self, i: int) -> int:
+        end = super().parse_starttag(i)
+        return end if end >= 0 else self._behind(i)
+
+    def parse_endtag(self, i: int) -> int:
+        end = super().parse_endtag(i)
+        return end if end >= 0 else self._behind(i)
+
+    def parse_comment(self, i: int, report: int = 1) -> int:
+        end = super().parse_comment(i, report)
+        return end if end >= 0 else len(self.rawdata)
+
+    def parse_html_declaration(self, i: int) -> int:
+        return self.parse_comment(i) if self.rawdata.startswith("<!--", i) else self._behind(i)
+
+    def parse_pi(self, i: int) -> int:
+        return self._behind(i)
+
+    def _behind(self, i: int) -> int:
+        return self.rawdata.find(">", i) + 1 or len(self.rawdata)
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if self._silent == ["head"]:
             if tag not in _IN_HEAD:
@@ -82,21 +113,22 @@ class Page(HTMLParser):
         elif tag in BLOCKS and tag not in ("html", "body"):
             names = self._names
             if tag not in _INSIDE_P and "p" in names[-3:]:
-                self._pop_to(len(names) - 1 - names[::-1].index("p"))
-            for depth in range(len(names) - 1, 0, -1):
-                if names[depth] in _LIST:
-                    break
-                if names[depth] in _CLOSES.get(tag, ()):
-                    self._pop_to(depth)
+                self._pop_to(self._last("p"))
+            if tag in _CLOSES:
+                inside_list = max(map(self._last, _LIST))
+                closed = [d[bisect(d, inside_list)] for d in map(self._depths.get, _CLOSES[tag]) if d and d[-1] > inside_list]
+                if closed:
+                    self._pop_to(min(closed))
             self._end_block()
             told = " ".join(v or "" for k, v in attrs if k in ("class", "id", "role"))
-            inside = " in article" if tag == "header" and ("article" in names or "main" in names) else ""
+            inside = " in article" if tag == "header" and (self._last("article") or self._last("main")) else ""
             self.parents.append(self._open[-1])
             self.openings.append(f"{tag}{inside} {told}")
             self.words.append(0)
             self.linked.append(0)
             if tag not in _EMPTY:
                 self._open.append(len(self.parents) - 1)
+                self._depths.setdefault(tag, []).append(len(names))
                 names.append(tag)
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -110,8 +142,8 @@ class Page(HTMLParser):
                 del self._silent[self._silent.index(tag):]
         elif tag == "a":
             self._links = max(0, self._links - 1)
-        elif tag in BLOCKS and tag not in ("html", "body") and tag in self._names:
-            self._pop_to(len(self._names) - 1 - self._names[::-1].index(tag))
+        elif tag in BLOCKS and self._last(tag):
+            self._pop_to(self._last(tag))
 
     def handle_data(self, data: str) -> None:
         if self._silent == ["head"] and not data.isspace():
