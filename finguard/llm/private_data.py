@@ -1,7 +1,7 @@
 """Personal data: formats as seeds, and bootstrapped contextual extraction for the rest.
 
 E-mail addresses, IP addresses, card numbers and phone numbers are found by their formats.
-They seed a graph: the words before an identifier are a pattern, and every string that looks
+So are access tokens, as long random-looking strings. They seed a graph: the words before an identifier are a pattern, and every string that looks
 like an identifier (it holds a digit or an @) is an instance. A pattern is as good as the
 share of its instances that are known identifiers, and an instance as good as its patterns.
 Spark scores both in turn over the whole corpus. Instances of unknown format that end above
@@ -40,6 +40,8 @@ _DIGIT = re.compile(r"[0-9]")
 _WORD = re.compile(r"\w")
 # One group of an identifier, and what may stand between two groups of the same one.
 _LOOKALIKE = re.compile(r"(?<![^\s,;:!?\"'()<>=])[^\s,;:!?\"'()<>=0-9@]*+[0-9@][^\s,;:!?\"'()<>=]*+")
+# An access token: long, and digits all through, as hexadecimal or in letters of both cases.
+_TOKEN = re.compile(r"(?=.*[0-9])(?=.*[A-Fa-f])(?:[0-9a-f]{32,}|[0-9A-F]{32,})|(?=.*[a-z])(?=.*[A-Z])(?:[A-Za-z_-]{0,12}[0-9]){3}[0-9A-Za-z_-]{12,}")
 _BETWEEN = re.compile(r"(?:\x20?[()-])*+\x20?")
 _WORDS_BEFORE = re.compile(r"(\w+)\W+(\w+)\W*$")
 
@@ -51,6 +53,12 @@ def _luhn(digits: str) -> bool:
     return (sum(map(int, digits[-1::-2])) + sum(d - 9 if d > 9 else d for d in doubled)) % 10 == 0
 
 
+def _is_byte(digits: str) -> bool:
+    """Whether a number of any length, leading zeros included, is at most 255."""
+    digits = digits.lstrip("0")
+    return len(digits) <= 3 and int(digits or 0) <= 255
+
+
 def by_format(text: str | None) -> list[Span]:
     """(kind, start, end) of each identifier of a known format, by kind, then start.
 
@@ -68,7 +76,7 @@ def by_format(text: str | None) -> list[Span]:
             spans.append(("email", at - name, domain.end()))
             done = domain.end()
         at = text.find("@", max(at + 1, done))
-    spans += [("ip", m.start(), m.end()) for m in _IP.finditer(text) if all(len(p.lstrip("0")) <= 3 and int(p) <= 255 for p in m[0].split("."))]
+    spans += [("ip", m.start(), m.end()) for m in _IP.finditer(text) if all(_is_byte(p) for p in m[0].split("."))]
     for m in _CARD.finditer(text):
         if 16 <= m.end() - m.start() <= 37:
             digits = re.sub(r"[^0-9]", "", m[0])
@@ -81,6 +89,7 @@ def by_format(text: str | None) -> list[Span]:
 def mentions(text: str | None) -> list[tuple[str | None, int, int, str, str]]:
     """(kind or None, start, end, pattern, instance) of everything that looks like an identifier.
 
+    Access tokens are of the kind ``other``.
     The pattern is the two words before it, in lower case; without them it is empty. Groups
     that hold digits and follow each other across single spaces, brackets and hyphens are one
     mention. Each of them is also a mention by itself, without a pattern, because the groups
@@ -91,7 +100,8 @@ def mentions(text: str | None) -> list[tuple[str | None, int, int, str, str]]:
     parts: list[tuple[int, int]] = []
     if text and _TELLING.search(text):
         for groups in _grouped(text, sorted((s, e) for _, s, e in known)):
-            found.append((None, *_with_brackets(text, groups[0][0], groups[-1][1])))
+            kind = OTHER if _TOKEN.fullmatch(text, *groups[0]) else None
+            found.append((kind, *_with_brackets(text, groups[0][0], groups[-1][1])))
             parts += groups if len(groups) > 1 else []
     out = []
     for kind, start, end in found:
@@ -110,11 +120,12 @@ def _grouped(text: str, covered: list[tuple[int, int]]) -> list[list[tuple[int,
             i += 1
         if i < len(covered) and covered[i][0] < end or not _WORD.search(text, start, end):
             continue
-        if digits and _BETWEEN.fullmatch(text, out[-1][-1][1], start) and _DIGIT.search(text, start, end):
+        token = _TOKEN.fullmatch(text, start, end)
+        if digits and not token and _BETWEEN.fullmatch(text, out[-1][-1][1], start) and _DIGIT.search(text, start, end):
             out[-1].append((start, end))
         else:
             out.append([(start, end)])
-            digits = _DIGIT.search(text, start, end)
+            digits = not token and _DIGIT.search(text, start, end)
     return out
 
 
@@ -198,7 +209,9 @@ def find_private(documents: DataFrame, keep: list[str] | None = None) -> DataFra
     )
     known = F.transform(F.filter("m", lambda m: m["kind"].isNotNull()),
                         lambda m: F.struct(m["kind"].alias("kind"), m["start"].alias("start"), m["end"].alias("end")))
-    spans = F.when(F.col("more").isNull(), known).otherwise(F.concat(known, "more"))
+    # Tokens and discovered identifiers are one kind, in one order.
+    others = F.sort_array(F.concat(F.filter(known, lambda m: m["kind"] == OTHER), "more"))
+    spans = F.when(F.col("more").isNull(), known).otherwise(F.concat(F.filter(known, lambda m: m["kind"] != OTHER), others))
     return read.join(more, "n", "left").select("row", spans.alias("spans"))
 
 
