@@ -9,7 +9,6 @@ backpropagation through time, on a bounded sample of labelled documents.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Callable
 
 import numpy as np
@@ -27,7 +26,6 @@ BATCH = 4096
 #: Labelled documents of each language, at most about this many, that a model learns from.
 SAMPLE_PER_LANGUAGE = 1000
 UNDETERMINED = "und"
-_LETTER = re.compile(r"[^\W\d_]")
 _PAD = 256  # an input that stands for "past the end of the text"
 
 
@@ -188,14 +186,14 @@ def train(documents: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE) -> Netw
 def predict(net: Network, texts: list[str | None]) -> list[tuple[str, float]]:
     """(language, probability) of each whole text; ``und`` (score 0) for null or letterless texts."""
     out = []
-    for part in groups(texts, 2_000_000):
+    for part in groups(texts):
         if not net.languages:
             out += [(UNDETERMINED, 0.0)] * (part.stop - part.start)
             continue
         p = net.document_probabilities(texts[part])
         best = p.argmax(axis=1)
         for text, k, row in zip(texts[part], best, p, strict=True):
-            known = text is not None and _LETTER.search(text)
+            known = text is not None and any(map(str.isalpha, text))
             out.append((net.languages[k], min(1.0, float(row[k]))) if known else (UNDETERMINED, 0.0))
     return out
 
