@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import math
 from collections.abc import Iterator
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -92,7 +93,17 @@ def range_borders(rows: DataFrame, key: Column, parts: int) -> tuple[int | None,
 
 
 def range_part(key: Column, borders: list[int]) -> Column:
-    """How many of ``borders`` are at or below ``key``: its range's number, from 0."""
+    """How many of ``borders`` are at or below ``key``: its range's number, from 0.
+
+    Borders are looked up in blocks, so a row meets about twice the square root of their number.
+    """
     if not borders:
         return F.lit(0)
-    return F.size(F.filter(F.array(*[F.lit(b).cast("long") for b in borders]), lambda b: b <= key))
+
+    def numbers(values: list[int]) -> Column:
+        return F.array(*[F.lit(v).cast("long") for v in values])
+
+    size = math.isqrt(len(borders) - 1) + 1
+    blocks = F.array(*[numbers(borders[i : i + size]) for i in range(0, len(borders), size)])
+    block = F.size(F.filter(numbers(borders[::size]), lambda b: b <= key)) - 1
+    return F.when(block < 0, 0).otherwise(block * size + F.size(F.filter(F.get(blocks, block), lambda b: b <= key)))
