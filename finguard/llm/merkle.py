@@ -5,9 +5,9 @@ paragraph's hash says so, and long paragraphs are cut into pieces of a few words
 way, so an insertion moves no later border. A node's hash covers its children's hashes:
 equal roots mean equal texts, and where roots differ only differing branches are searched.
 
-A fingerprint is text: the root's hash, then the first part of each piece's hash followed by
-a mark that says what ends with it (``.`` nothing, ``/`` a paragraph, ``;`` a section). The root
-covers the whole hashes; the shortened ones only tell how alike two texts are, and where.
+A fingerprint is text: the root's hash, then a short hash of each piece followed by a mark that
+says what ends with it (``.`` nothing, ``/`` a paragraph, ``;`` a section). The root is built from
+cryptographic hashes of the paragraphs; the short ones only tell how alike two texts are, and where.
 """
 
 from __future__ import annotations
@@ -32,8 +32,8 @@ FIRST_WORDS = 16
 LONGEST_PIECE = 64
 ROWS_PER_TASK = 8192
 _WIDTH = 7
-_WHOLE_WIDTH = 12
-_ROOT = 16
+#: Hexadecimal digits of a root.
+_ROOT = 32
 _DIGITS = np.frombuffer(b"ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789-_", np.uint8)
 _FIRST = -(2**63)
 
@@ -55,15 +55,33 @@ def _fingerprints(texts: list[str | None]) -> list[str]:
     ends_line = ends_text | (data.raw[last - 1] == 10)
     blank = ends_line & (last - first == 1)
     ends_section = ends_text | blank | (ends_line & (hashes % np.uint64(8 * SECTION_PARAGRAPHS) < 8))
-    whole = np.empty((len(first), _WHOLE_WIDTH), np.uint8)
-    shifts = np.array([0, *range(4, 64, 6)], dtype=np.uint64)
-    whole[:, :-1] = _DIGITS[((hashes[:, None] >> shifts) & np.uint64(63)).astype(np.intp)]
-    whole[:, -1] = np.where(ends_section, ord(";"), np.where(ends_line, ord("/"), ord(".")))
-    covered = whole.tobytes().decode("ascii")
-    body = whole[:, -_WIDTH:].tobytes().decode("ascii")
+    marked = np.empty((len(first), _WIDTH), np.uint8)
+    shifts = np.arange(64 - 6 * (_WIDTH - 1), 64, 6, dtype=np.uint64)
+    marked[:, :-1] = _DIGITS[((hashes[:, None] >> shifts) & np.uint64(63)).astype(np.intp)]
+    marked[:, -1] = np.where(ends_section, ord(";"), np.where(ends_line, ord("/"), ord(".")))
+    body = marked.tobytes().decode("ascii")
+    roots = _roots(data.raw.tobytes(), last[ends_line].tolist(), ends_section[ends_line].tolist(), ends_text[ends_line].tolist())
     at = np.searchsorted(first, begin).tolist()
-    return [_root(_sections(covered[_WHOLE_WIDTH * a : _WHOLE_WIDTH * b])) + body[_WIDTH * a : _WIDTH * b]
-            for a, b in zip(at[:-1], at[1:], strict=True)]
+    return [root + body[_WIDTH * a : _WIDTH * b] for root, a, b in zip(roots, at[:-1], at[1:], strict=True)]
+
+
+def _roots(data: bytes, ends: list[int], end_section: list[bool], end_text: list[bool]) -> list[str]:
+    """Each text's root, from where its paragraphs end and which of them end a section or the text."""
+    roots, sections, paragraphs, start = [], [], [], 0
+    for end, section, text in zip(ends, end_section, end_text, strict=True):
+        paragraphs.append(_node(data[start:end], b"paragraph"))
+        start = end
+        if section:
+            sections.append(_node(b"".join(paragraphs), b"section"))
+            paragraphs = []
+        if text:
+            roots.append(_node(b"".join(sections), b"text").hex())
+            sections = []
+    return roots
+
+
+def _node(content: bytes, kind: bytes) -> bytes:
+    return hashlib.blake2b(content, digest_size=_ROOT // 2, person=kind).digest()
 
 
 def _borders(data: ByteHashes, begin: np.ndarray) -> np.ndarray:
@@ -87,14 +105,6 @@ def _sections(body: str) -> list[str]:
     return [s for s in body.split(";") if s]
 
 
-def _node(children: list[str]) -> str:
-    return hashlib.blake2b("|".join(children).encode("ascii"), digest_size=_ROOT // 2).hexdigest()
-
-
-def _root(sections: list[str]) -> str:
-    return _node([_node([_node([p]) for p in s.split("/")]) for s in sections])
-
-
 def likeness(a: str, b: str) -> float:
     """Share of two texts' pieces that are equal: 1 for equal roots, 0 when none is."""
     if a[:_ROOT] == b[:_ROOT]:
