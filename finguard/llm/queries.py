@@ -25,7 +25,7 @@ from finguard.llm import (
     whitening,
 )
 from finguard.llm.common import read
-from finguard.session import scratch_path
+from finguard.session import materialize, scratch_path
 
 
 def _listed(spans: Column) -> Column:
@@ -108,8 +108,8 @@ def convert_archives(archives: DataFrame) -> DataFrame:
     """
     number = F.regexp_extract(F.col("http_header").cast("string"), r"X-Page-Id: ([0-9]+)", 1).try_cast("long")
     written = warc.convert(archives, scratch_path(archives.sparkSession, "warc"), latest=number)
-    found = written.where("type != 'warcinfo'").select(
-        number.alias("page_id"), "payload_bytes", "payload_digest", F.col("type").alias("record_type"), "record_id", "refers_to")
+    found = materialize(written.where("type != 'warcinfo'").select(
+        number.alias("page_id"), "payload_bytes", "payload_digest", F.col("type").alias("record_type"), "record_id", "refers_to"))
     kept = found.select(F.col("record_id").alias("refers_to"), F.col("page_id").alias("kept"))
     return found.join(kept, "refers_to", "left").select(
         "page_id", "payload_bytes", "payload_digest", "record_type", F.col("kept").alias("refers_to"))

@@ -24,10 +24,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from finguard.session import materialize
+
 #: Equal payloads of at least this many bytes are stored once.
 REVISIT_BYTES = 1000
 RECORDS_PER_FILE = 5000
 _MEMBER = 1 << 23
+_PIECE = 1 << 13
 _HEAD_END = re.compile(rb"\r?\n\r?\n")
 _PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 #: Header fields of ARC versions 1 and 2, where a version block names none.
@@ -47,12 +50,16 @@ RECORDS = (
 
 def _inflated(content: bytes) -> bytes:
     """The content of a file that may consist of gzip members."""
-    out = []
-    while content[:2] == b"\x1f\x8b":
-        member = zlib.decompressobj(31)
-        out.append(member.decompress(content))
-        content = member.unused_data
-    return b"".join(out) if out else content
+    if content[:2] != b"\x1f\x8b":
+        return content
+    out, at, member = [], 0, zlib.decompressobj(31)
+    while at < len(content):
+        # In pieces, because what lies behind a member's end is copied.
+        out.append(member.decompress(content[at : at + _PIECE]))
+        at += min(_PIECE, len(content) - at) - len(member.unused_data)
+        if member.eof:
+            member = zlib.decompressobj(31)
+    return b"".join(out)
 
 
 def iso_date(stamp: str) -> str | None:
@@ -111,15 +118,19 @@ def _capture(path: str, offset: int, fields: dict[str, str], block: bytes, opene
 
 def _batches(rows: Iterator[tuple], schema: pa.Schema, payload: int, most: int = 1 << 23) -> Iterator[pa.RecordBatch]:
     """Rows as record batches that hold about ``most`` bytes of payload."""
+
+    def batch() -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*held, strict=True), schema.types, strict=True)], schema=schema)
+
     held, size = [], 0
     for row in rows:
         held.append(row)
         size += len(row[payload] or b"") + 500
         if size >= most:
-            yield pa.RecordBatch.from_pylist([dict(zip(schema.names, r, strict=True)) for r in held], schema)
+            yield batch()
             held, size = [], 0
     if held:
-        yield pa.RecordBatch.from_pylist([dict(zip(schema.names, r, strict=True)) for r in held], schema)
+        yield batch()
 
 
 def _arrow(ddl: str) -> pa.Schema:
@@ -156,15 +167,15 @@ def repeats(captures: DataFrame, latest: Column, at_least: int = REVISIT_BYTES)
     path and offset). Only headers and digests are compared and shuffled, never payloads.
     """
     same = ["payload_digest", "payload_bytes"]
-    large = captures.where((F.col("type") == "response") & (F.col("payload_bytes") >= at_least)).select(
-        *same, F.struct(latest.alias("latest"), "path", "offset", "record_id", "uri", "date").alias("capture"))
+    large = materialize(captures.where((F.col("type") == "response") & (F.col("payload_bytes") >= at_least)).select(
+        *same, F.struct(latest.alias("latest"), "path", "offset", "record_id", "uri", "date").alias("capture")))
     kept = large.groupBy(*same).agg(F.max("capture").alias("kept"), F.count(F.lit(1)).alias("n")).where("n > 1")
     return large.join(kept, same).where("capture.record_id != kept.record_id").select(
         "capture.path", "capture.offset", F.struct("kept.record_id", "kept.uri", "kept.date").alias("kept"))
 
 
 def _member(data: bytes) -> bytes:
-    squeeze = zlib.compressobj(6, zlib.DEFLATED, 31)
+    squeeze = zlib.compressobj(3, zlib.DEFLATED, 31)
     return squeeze.compress(data) + squeeze.flush()
 
 
@@ -201,9 +212,8 @@ def write_warc(captures: DataFrame, path: str, latest: Column, records_per_file:
     """
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row in batch.to_pylist():
-                yield pa.RecordBatch.from_arrays([pa.array([warc_record(row)], pa.binary())], names=["value"])
+        packed = ((warc_record(row),) for batch in batches for row in batch.to_pylist())
+        yield from _batches(packed, pa.schema([("value", pa.binary())]), 0)
 
     members = captures.join(repeats(captures, latest), ["path", "offset"], "left").mapInArrow(pack, "value binary")
     members.select(F.col("value").cast("string")).write.option("lineSep", "\0").option("maxRecordsPerFile", records_per_file).text(path)
