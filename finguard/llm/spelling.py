@@ -31,7 +31,7 @@ _RUN = re.compile(f"[a-zÀ-ÿ]{{{SHORTEST},}}")
 TIMES = 5
 #: One in this many (document, word) pairs loses a character, which plants known misspellings.
 DROP_ONE_IN = 199
-PART_WORDS = 50_000
+PART_WORDS = 20_000
 _HELD = 200_000
 
 
@@ -151,20 +151,23 @@ def one_edit_pairs(words: list[str], after: str = "", longest: int = 0) -> Itera
         open_ += [(p, before + c) for c, p in arcs.items()]
 
 
-def _near(part: pd.DataFrame) -> pd.DataFrame:
-    """Each word's number of near words in a part, and the most frequent of them."""
-    low, after = int(part["low"].iloc[0]), part["after"].iloc[0]
-    before = part["word"].iloc[0][:low]
-    counts = {w[low : len(w) - len(after)]: n for w, n in zip(part["word"], part["n"], strict=True)}
-    near: dict[str, int] = defaultdict(int)
-    best: dict[str, tuple[int, str]] = {}
-    # Pairs of two shorter words belong to the part in which these are the longest.
-    for pair in one_edit_pairs(list(counts), after, int(part["high"].iloc[0]) - low + 1):
-        for word, other in (pair, pair[::-1]):
-            near[word] += 1
-            best[word] = min(best.get(word, (0, "")), (-counts[other], other))
-    rows = [(before + w + after, n, -best[w][0], before + best[w][1] + after) for w, n in near.items()]
-    return pd.DataFrame(rows, columns=["word", "n_near", "best_n", "best"])
+def _near(rows: pd.DataFrame) -> pd.DataFrame:
+    """Each word's number of near words in each of a task's parts, and the most frequent of them."""
+    parts: dict[tuple, dict[str, int]] = defaultdict(dict)
+    for longest, low, high, word, n in zip(*(rows[c] for c in ("longest", "low", "high", "word", "n")), strict=True):
+        end = len(word) - (longest - 1 - high)
+        parts[longest, low, high, word[:low], word[end:]][word[low:end]] = n
+    out = []
+    for (_, low, high, before, after), counts in parts.items():
+        near: dict[str, int] = defaultdict(int)
+        best: dict[str, tuple[int, str]] = {}
+        # Pairs of two shorter words belong to the part in which these are the longest.
+        for pair in one_edit_pairs(list(counts), after, high - low + 1):
+            for word, other in (pair, pair[::-1]):
+                near[word] += 1
+                best[word] = min(best.get(word, (0, "")), (-counts[other], other + after))
+        out += [(before + w + after, n, -best[w][0], before + best[w][1]) for w, n in near.items()]
+    return pd.DataFrame(out, columns=["word", "n_near", "best_n", "best"])
 
 
 def near_words(words: DataFrame, part_words: int = PART_WORDS) -> DataFrame:
@@ -183,8 +186,11 @@ def near_words(words: DataFrame, part_words: int = PART_WORDS) -> DataFrame:
         sizes = materialize(keyed.groupBy(*key).agg(F.count(F.lit(1)).alias("size")).where("size > 1"))
         parts = keyed.join(sizes, key)
         fits = (F.col("size") <= part_words) | (F.col("low") == F.col("high"))
-        done.append(parts.where(fits).groupBy(*key).applyInPandas(_near, "word string, n_near long, best_n long, best string"))
-        if sizes.where(~fits).isEmpty():
+        held, over = sizes.agg(F.sum(F.when(fits, F.col("size"))), F.count_if(~fits)).first()
+        # Small parts share a task, which holds about ``part_words`` words as well.
+        task = F.pmod(F.xxhash64(*key), F.lit(-(-(held or 1) // part_words)))
+        done.append(parts.where(fits).groupBy(task.alias("task")).applyInPandas(_near, "word string, n_near long, best_n long, best string"))
+        if not over:
             break
         middle = F.floor((F.col("low") + F.col("high")) / 2).cast("int")
         halves = F.array(F.struct(F.col("low"), middle.alias("high")), F.struct((middle + 1).alias("low"), F.col("high")))

@@ -61,6 +61,15 @@ def test_variants_match_plain_edits(spark, documents, part_words):
             known[r.word], len(_one_edit(r.word, set(known))), forms[r.word], known.get(forms[r.word]), root)
 
 
+def test_ties_go_to_the_smallest_word_however_parts_are_cut(spark):
+    words = ["aabbbb", "aabbb", "aabbba", "babbbb", "aaabbb", "abbbb", "aabbbbb", "aabbab"]
+    rows = spark.createDataFrame([(w, 5) for w in words], "word string, n long")
+    for part_words in (1, 3, 100):
+        found = {r.word: (r.n_near, r.best) for r in spelling.near_words(rows, part_words).collect()}
+        near = {w: _one_edit(w, set(words)) for w in words}
+        assert found == {w: (len(x), min(x)) for w, x in near.items() if x}
+
+
 def test_chains_of_forms_end_at_their_root(spark):
     chain = [(f"w{i}", f"w{i + 1}") for i in range(9)]
     found = spelling.roots(spark.createDataFrame([*chain, ("v", "w8")], "word string, form string")).collect()
