@@ -15,7 +15,7 @@ _BASE = 0x9E3779B97F4A7C15 | 1
 _BASE_INVERSE = pow(_BASE, -1, 2**64)
 _STEP = np.uint64(0xD6E8FEB86659FD93)
 #: Texts are hashed in groups of about this many bytes, which bounds the working memory.
-GROUP_BYTES = 4_000_000
+GROUP_BYTES = 500_000
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -94,12 +94,17 @@ def shingle_hashes(texts: list[str | None], width: int = 5) -> tuple[np.ndarray,
 
 def groups(texts: list[str | None], most: int = GROUP_BYTES) -> list[slice]:
     """Successive slices of ``texts`` of about ``most`` characters each (one text at least)."""
-    out, begin, size = [], 0, 0
-    for i, text in enumerate(texts):
-        size += len(text or "") + 1
-        if size >= most:
+    return groups_by_size([len(text or "") for text in texts], most)
+
+
+def groups_by_size(sizes: list[int], most: int = GROUP_BYTES) -> list[slice]:
+    """The same for texts of the given sizes."""
+    out, begin, total = [], 0, 0
+    for i, size in enumerate(sizes):
+        total += size + 1
+        if total >= most:
             out.append(slice(begin, i + 1))
-            begin, size = i + 1, 0
-    if begin < len(texts):
-        out.append(slice(begin, len(texts)))
+            begin, total = i + 1, 0
+    if begin < len(sizes):
+        out.append(slice(begin, len(sizes)))
     return out

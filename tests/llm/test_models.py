@@ -1,6 +1,7 @@
 """Fitted operators: held-out accuracy and odd texts. All texts are made up for the tests."""
 
 import random
+import time
 
 import numpy as np
 
@@ -101,3 +102,17 @@ def test_marginals_match_enumeration():
                    + sum(model.ties[x[parents[i]]][x[i]] for i in range(1, 4)))
         total, yes = total + p, yes + p * np.array(x)
     assert np.allclose(model.marginals(parents, given)[0], yes / total)
+
+
+def test_only_letters_have_a_language():
+    net = language_id.fit(["some words here", "quelques mots ici"], ["en", "fr"], steps=1)
+    assert [lang == "und" for lang, _ in language_id.predict(net, ["½ ² 12", "_", None, "", "1 a", "ª"])] == [True] * 4 + [False] * 2
+
+
+def test_malformed_and_deep_pages_are_read_in_linear_time():
+    # Made-up damage of every kind the parser knows, repeated and nested.
+    assert [t for _, t in html_text.Page("a<![foo[x]]>b<![ ]>c<p>d<!-- e").blocks] == ["abc", "d"]
+    start = time.perf_counter()
+    for page in ("<div>" * 20_000 + "x", '<a href="x ' * 20_000, "<!--" * 20_000, "<div>" * 20_000 + "<li>a</li></p>" * 20_000):
+        html_text.Page(page)
+    assert time.perf_counter() - start < 10

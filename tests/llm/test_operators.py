@@ -8,8 +8,9 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
-from finguard.llm import merkle, mixing, near_duplicates, packing, private_data, topk
+from finguard.llm import common, merkle, mixing, near_duplicates, packing, private_data, topk
 
 SCHEMA = "doc_id long, text string, source string, size string, row string"
 FORMATS = {
@@ -73,6 +74,16 @@ def _others(spark, texts):
 ADDRESSES = [f"please write to user{i}@mail.example for help" for i in range(12)]
 
 
+def test_odd_numbers_and_access_tokens(spark):
+    # Made-up tokens; the long words and numbers around them are none.
+    tokens = ["9233A8ECF7C5B09FE5949719B6B82BC439E9329B", "9c8b45435718dcc700c184a7e303cdc64c6a8f7f", "ghp_a1B2c3D4e5F6g7H8i9J0kLmNoP"]
+    others = ["1" * 40, "Donaudampfschifffahrtsgesellschaft", "decade" * 8]
+    found = _others(spark, [*(f'x token = "{t}" y' for t in tokens), *others])
+    assert found == {f'x token = "{t}" y': [t] for t in tokens} | {t: [] for t in others}
+    assert private_data.by_format("0" * 5000 + ".1.2.3") == [("ip", 0, 5006)]
+    assert private_data.by_format("1" * 5000 + ".1.2.3") == []
+
+
 def test_discovered_identifiers_lead_to_new_patterns(spark):
     # Made-up passport numbers: six are also written to, the last is only ever a passport number.
     shared = [text for i in range(6) for text in (f"please write to X10000{i} for help", f"her passport number X10000{i} expired")]
@@ -110,7 +121,15 @@ def test_fingerprints_follow_the_next_document(spark, texts):
 
 def test_roots_differ_where_shortened_hashes_agree():
     a, b = merkle.fingerprints(["n34421", "n403930"])
-    assert a[16:] == b[16:] and a[:16] != b[:16]
+    assert a[32:] == b[32:] and a[:32] != b[:32]
+
+
+def test_roots_tell_texts_apart_that_plain_polynomial_hashes_confuse():
+    # Made-up words: the Thue-Morse sequence and its complement agree in every sum of
+    # letter * base**position modulo 2**64.
+    order = [bin(i).count("1") % 2 for i in range(4096)]
+    a, b = merkle.fingerprints(["".join("ab"[bit ^ flip] for bit in order) for flip in (0, 1)])
+    assert a[:32] != b[:32]
 
 
 def test_differing_branches_locate_edits():
@@ -143,6 +162,42 @@ def test_near_duplicates_match_all_pairs(spark, texts):
     assert [found[i].n_links for i in range(len(texts))] == links
 
 
+def test_near_duplicates_count_rows_not_ids(spark):
+    a = " ".join(_prose(1, 80))
+    b = a + " end"
+    rows = [(1, a), (1, a), (2, b), (2, "other words"), (None, b), (None, None), (3, "")]
+    found = near_duplicates.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), tile_texts=1).collect()
+    assert sorted(map(tuple, found), key=str) == sorted(
+        [(1, 1, 1, 3), (1, 1, 1, 3), (2, 1, 2, 3), (2, 2, 2, 0), (None, 1, 2, 3), (None, None, None, 0), (3, 3, 3, 0)], key=str)
+
+
+def test_tiles_of_near_copies_stay_small():
+    """Working memory of the largest tile a task may get, full of texts alike."""
+    import tracemalloc
+
+    import pandas as pd
+
+    words = _prose(5, 330)
+    texts = [" ".join([*words, f"n{i}"]) for i in range(2 * near_duplicates.TILE_TEXTS)]
+    tile = pd.DataFrame({"n": range(len(texts)), "text": texts, "copies": 1, "band": 0, "low": 0, "high": 1})
+    tile["side"] = tile["n"] % 2
+    values, _ = near_duplicates.signatures(texts)
+    tile = tile[near_duplicates.bands(values)[:, 0] == near_duplicates.bands(values[:1])[0, 0]]
+    tracemalloc.start()
+    found = near_duplicates._compare(tile.reset_index(drop=True))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    left, right = (tile["side"] == 0).sum(), (tile["side"] == 1).sum()
+    assert found["links"].sum() == 2 * left * right and peak < 150e6
+
+
+def test_ranges_are_found_by_their_borders(spark):
+    keys = spark.range(-3, 40)
+    for borders in ([], [5], [0, 1], list(range(1, 30, 3)), list(range(0, 34, 2))):
+        found = keys.select("id", common.range_part(F.col("id"), borders).alias("part")).collect()
+        assert [r.part for r in found] == [sum(b <= r.id for b in borders) for r in found]
+
+
 def test_top_k_matches_all_products(spark):
     rng = np.random.default_rng(3)
     vectors = [(i, [float(x) for x in rng.integers(-3, 4, 6) / 8]) for i in range(200)]
