@@ -30,24 +30,28 @@ def keep_known_languages(spark: SparkSession, documents: DataFrame, folder: str)
 def keep_one_of_each_group(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near duplicates, once.
 
-    Rows are told apart by a key of their own: ids may repeat or be missing.
+    Rows are told apart by where they are read from: ids may repeat or be missing.
     """
-    rows = materialize(documents.select(F.struct(*documents.columns).alias("row"), F.monotonically_increasing_id().alias("n")))
-    groups = near_duplicates.near_duplicates(rows.select(F.col("n").alias("doc_id"), "row.text"))
-    members = groups.select(F.col("doc_id").alias("n"), "class_id").join(rows.select("n", "row.doc_id"), "n")
-    first = members.groupBy("class_id").agg(F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "n")).alias("first"))
-    return rows.join(first.select("first.n"), "n", "left_semi").select("row.*")
+    rows = near_duplicates.placed(documents)
+    # Texts without words are in no group, and each is one by itself.
+    groups = near_duplicates.groups_of(rows).select(
+        "group", F.when(F.col("group").isNull(), F.col("place")).alias("alone"), "doc_id", "place")
+    first = groups.groupBy("group", "alone").agg(F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "place")).alias("first"))
+    return rows.join(first.select("first.place"), "place", "left_semi").select("row.*")
+
+
+def _measured(documents: DataFrame) -> DataFrame:
+    """The documents with ``n_chars``, if they have it, as long as their changed texts are."""
+    if "n_chars" not in documents.columns:
+        return documents
+    return documents.withColumn("n_chars", F.length("text").cast(documents.schema["n_chars"].dataType))
 
 
 def redact_private_data(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
     """Replace personal data in the texts by its kind in brackets."""
     found = private_data.find_private(documents, keep=documents.columns)
     row = F.col("row").withField("text", private_data.redacted("row.text", "spans"))
-    clean = found.select(row.alias("row"))
-    if "n_chars" in documents.columns:
-        length = F.length("row.text").cast(documents.schema["n_chars"].dataType)
-        clean = clean.select(F.col("row").withField("n_chars", length).alias("row"))
-    return clean.select("row.*")
+    return _measured(found.select(row.alias("row")).select("row.*"))
 
 
 def mix_by_source(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
@@ -61,7 +65,7 @@ def mix_by_source(spark: SparkSession, documents: DataFrame, folder: str) -> Dat
     words = F.split(F.btrim("row.text", F.lit(" \t\n\x0b\f\r")), r"[\x20\x09-\x0D]+")
     due = F.when(F.col("words") < F.col("size"), F.array_join(F.slice(words, F.lit(1), F.col("words").cast("int")), " "))
     row = F.col("row").withField("text", F.coalesce(due, "row.text"))
-    return read.select(row.alias("row")).select("row.*")
+    return _measured(read.select(row.alias("row")).select("row.*"))
 
 
 def pack_into_sequences(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
