@@ -60,20 +60,14 @@ def _all_present(cols: list[str]):
 def dq_key_violations(df: DataFrame, keys: list[str] | None = None) -> DataFrame:
     """Keys held by more than one row, with how many distinct full rows they hold.
 
-    Full rows are collapsed first (exact copies become one row with a count), so the
-    second aggregation sees one row per version, not per copy. NULL keys are skipped.
+    Keys are counted first, which shuffles no other column; only the rows of repeated keys are
+    then compared whole. NULL keys are skipped.
     """
     keys = keys or ["transaction_id"]
-    versions = (
-        df.where(F.lit(True) if not keys else _all_present(keys))
-        .groupBy(*df.columns)
-        .agg(F.count(F.lit(1)).alias("_copies"))
-    )
-    return (
-        versions.groupBy(*keys)
-        .agg(F.sum("_copies").alias("row_count"), F.count(F.lit(1)).alias("distinct_versions"))
-        .where(F.col("row_count") > 1)
-    )
+    present = df.where(_all_present(keys))
+    repeated = present.groupBy(*keys).agg(F.count(F.lit(1)).alias("row_count")).where(F.col("row_count") > 1)
+    versions = present.join(repeated, keys).groupBy(*df.columns, "row_count").agg(F.lit(1))
+    return versions.groupBy(*keys).agg(F.first("row_count").alias("row_count"), F.count(F.lit(1)).alias("distinct_versions"))
 
 
 def dq_missing_required(df: DataFrame, required: list[str]) -> DataFrame:

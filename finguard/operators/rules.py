@@ -80,11 +80,25 @@ def shape_alerts(hits: DataFrame, rule_id: str, priority: Column | str, keep_tim
     return hits.select(*cols)
 
 
+def is_structuring(low: float = 8500, high: float = 10000) -> Column:
+    return (F.col("transaction_type") == "CASH_DEPOSIT") & F.col("amount").between(low, high)
+
+
+def is_rapid_movement(min_amount: float = 10000) -> Column:
+    return (F.col("transaction_type") == "ONLINE_TRANSFER") & (F.col("amount") >= min_amount)
+
+
+def is_large_wire(min_amount: float = 25000) -> Column:
+    return (F.col("transaction_type") == "WIRE_TRANSFER") & (F.col("amount") >= min_amount)
+
+
+def is_large_purchase(min_amount: float = 500) -> Column:
+    return (F.col("transaction_type") == "CARD_PURCHASE") & (F.col("amount") >= min_amount)
+
+
 def tm001_structuring(txn: DataFrame, low: float = 8500, high: float = 10000, keep_time: bool = False) -> DataFrame:
     """Cash deposits just under the reporting threshold: low <= amount <= high."""
-    hits = alertable(txn).where(
-        (F.col("transaction_type") == "CASH_DEPOSIT") & F.col("amount").between(low, high)
-    )
+    hits = alertable(txn).where(is_structuring(low, high))
     return shape_alerts(hits, "TM001", "High", keep_time)
 
 
@@ -168,9 +182,7 @@ def shared_devices(txn: DataFrame, min_customers: int = 3) -> DataFrame:
 
 def tm004_rapid_movement(txn: DataFrame, min_amount: float = 10000, keep_time: bool = False) -> DataFrame:
     """Large online transfers: possible rapid movement of funds."""
-    hits = alertable(txn).where(
-        (F.col("transaction_type") == "ONLINE_TRANSFER") & (F.col("amount") >= min_amount)
-    )
+    hits = alertable(txn).where(is_rapid_movement(min_amount))
     return shape_alerts(hits, "TM004", "Medium", keep_time)
 
 
@@ -183,9 +195,7 @@ def tm005_shared_device(txn: DataFrame, min_customers: int = 3, keep_time: bool
 
 def tm006_large_wire(txn: DataFrame, min_amount: float = 25000, keep_time: bool = False) -> DataFrame:
     """Wire transfers of ``min_amount`` or more."""
-    hits = alertable(txn).where(
-        (F.col("transaction_type") == "WIRE_TRANSFER") & (F.col("amount") >= min_amount)
-    )
+    hits = alertable(txn).where(is_large_wire(min_amount))
     return shape_alerts(hits, "TM006", "High", keep_time)
 
 
@@ -211,9 +221,7 @@ def tm008_risky_merchant(
     Priority is High when the merchant is rated High, else Medium. Unknown merchants
     never qualify.
     """
-    purchases = alertable(txn).where(
-        (F.col("transaction_type") == "CARD_PURCHASE") & (F.col("amount") >= min_amount)
-    )
+    purchases = alertable(txn).where(is_large_purchase(min_amount))
     hits = purchases.join(risky_merchants(merchants), "merchant_id", "inner")
     priority = F.when(F.col("merchant_risk_rating") == "High", "High").otherwise("Medium")
     return shape_alerts(hits, "TM008", priority, keep_time)
@@ -407,16 +415,23 @@ def claimed_pairs(existing: DataFrame) -> DataFrame:
     )
 
 
-def new_rule_alerts(txn: DataFrame, merchants: DataFrame, existing: DataFrame) -> DataFrame:
+def new_rule_alerts(
+    txn: DataFrame, merchants: DataFrame, existing: DataFrame, whole_accounts: DataFrame | None = None
+) -> DataFrame:
     """Hits of the eight rules whose (rule, transaction) pair has no alert yet.
 
     TM001, TM004 and TM006 get AL ids continuing the existing numbering (in order of
     time, transaction and rule); the others get ``<rule>_<transaction>``, unless that id is
     already taken, in which case they are numbered as AL ids too. New ids therefore never
     repeat an existing one. Only the rows that need an AL id go through the numbering;
-    the hits are stored once so that both branches read the same rows.
+    the hits are stored once so that both branches read the same rows. If ``txn`` is only a
+    part of the feed, ``whole_accounts`` lists the accounts it holds entirely: the dormancy rule
+    speaks for no others.
     """
     hits = rule_hits(txn, merchants, keep_time=True)
+    if whole_accounts is not None:
+        whole = whole_accounts.select("account_id", F.lit(True).alias("_whole")).distinct()
+        hits = hits.join(whole, "account_id", "left").where((F.col("rule_id") != "TM003") | F.col("_whole")).drop("_whole")
     fresh = (
         hits.join(claimed_pairs(existing), ["rule_id", "transaction_id"], "left")
         .where(F.col("_present").isNull())

@@ -7,10 +7,11 @@ on one current row per ``transaction_id``: the row with the latest ``created_at`
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from finguard.schemas import BANK_TRANSACTIONS
+from finguard.session import materialize
 
 FEED_COLUMNS = [f.name for f in BANK_TRANSACTIONS.fields]
 
@@ -40,6 +41,34 @@ def latest_per_transaction(feed: DataFrame) -> DataFrame:
     )
 
 
+def latest_matching(feed: DataFrame, condition: Column) -> DataFrame:
+    """The rows of ``latest_per_transaction`` that meet ``condition``, without deduping the rest.
+
+    A first scan, to which the condition is pushed down, finds the ids of which any version
+    meets it; only their versions are compared. A later version may no longer meet it, so the
+    condition is tested again on the latest.
+    """
+    candidates = feed.where(condition).select(F.col("transaction_id").alias("_candidate"))
+    versions = feed.join(candidates, F.col("transaction_id").eqNullSafe(F.col("_candidate")), "left_semi")
+    return latest_per_transaction(versions).where(condition)
+
+
+def touched_by(feed: DataFrame, arrived: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The part of ``feed`` that rows ``arrived`` in it may change the detection of, and its accounts.
+
+    These are all versions of the transactions of every account and device that occurs with an
+    arrived transaction. The accounts returned are held entirely.
+    """
+    ids = arrived.select("transaction_id").distinct()
+    versions = materialize(feed.join(ids, "transaction_id", "left_semi").select("transaction_id", "account_id", "device_id").distinct())
+    accounts = versions.where("account_id IS NOT NULL").select("account_id").distinct()
+    devices = versions.where("device_id IS NOT NULL").select("device_id").distinct()
+    related = versions.select("transaction_id").union(
+        feed.join(accounts, "account_id", "left_semi").select("transaction_id")
+    ).union(feed.join(devices, "device_id", "left_semi").select("transaction_id")).distinct()
+    return feed.join(related, "transaction_id", "left_semi"), accounts
+
+
 def alertable(txn: DataFrame) -> DataFrame:
     """Deduped rows that can raise an alert: customer, account and time are known."""
     return txn.where(

@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from finguard.operators.transactions import latest_per_transaction
+from finguard.operators.transactions import latest_matching, latest_per_transaction
 from finguard.session import scratch_path
 from finguard.sources.tables import read_table
 
@@ -21,6 +21,11 @@ def current_transactions(spark: SparkSession, folder: str) -> DataFrame:
     return latest_per_transaction(load(spark, folder, "bank_transactions"))
 
 
+def current_matching(spark: SparkSession, folder: str, condition: Column) -> DataFrame:
+    """The current rows that meet ``condition``; the scan skips what no version of them needs."""
+    return latest_matching(load(spark, folder, "bank_transactions"), condition)
+
+
 def write_and_read(df: DataFrame, name: str, target: str | None = None, mode: str = "overwrite") -> DataFrame:
     """Write ``df`` as table ``name`` (to ``target`` or a fresh shared folder) and read it back."""
     spark = df.sparkSession

@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from finguard.operators import networks, rules
+from finguard.operators.transactions import latest_per_transaction, touched_by
 from finguard.plans.common import (
     DEDUPED_FEED_SQL,
+    current_matching,
     current_transactions,
     load,
     maintained_table,
@@ -14,6 +17,7 @@ from finguard.plans.common import (
     write_and_read,
 )
 from finguard.session import materialize, scratch_path
+from finguard.sources.tables import table_files
 
 
 # Feed columns the eight rules read.
@@ -24,7 +28,7 @@ RULE_INPUT_COLUMNS = [
 
 
 def tm001_structuring(spark: SparkSession, folder: str) -> DataFrame:
-    return rules.tm001_structuring(current_transactions(spark, folder))
+    return rules.tm001_structuring(current_matching(spark, folder, rules.is_structuring()))
 
 
 def tm002_geography(spark: SparkSession, folder: str) -> DataFrame:
@@ -44,7 +48,7 @@ def tm003_dormant(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def tm004_rapid_movement(spark: SparkSession, folder: str) -> DataFrame:
-    return rules.tm004_rapid_movement(current_transactions(spark, folder))
+    return rules.tm004_rapid_movement(current_matching(spark, folder, rules.is_rapid_movement()))
 
 
 def tm005_shared_device(spark: SparkSession, folder: str) -> DataFrame:
@@ -52,7 +56,7 @@ def tm005_shared_device(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def tm006_large_wire(spark: SparkSession, folder: str) -> DataFrame:
-    return rules.tm006_large_wire(current_transactions(spark, folder))
+    return rules.tm006_large_wire(current_matching(spark, folder, rules.is_large_wire()))
 
 
 def tm007_round_amount(spark: SparkSession, folder: str) -> DataFrame:
@@ -60,7 +64,8 @@ def tm007_round_amount(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def tm008_risky_merchant(spark: SparkSession, folder: str) -> DataFrame:
-    return rules.tm008_risky_merchant(current_transactions(spark, folder), load(spark, folder, "merchants"))
+    purchases = current_matching(spark, folder, rules.is_large_purchase())
+    return rules.tm008_risky_merchant(purchases, load(spark, folder, "merchants"))
 
 
 def label_scenarios(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
@@ -82,17 +87,58 @@ def all_alerts(spark: SparkSession, folder: str, target: str | None = None) -> D
     On the first run ``target`` is seeded with the folder's alert history; later runs read
     the table in place and append only new alerts, so the history is never rewritten and
     a rerun appends nothing.
+
+    Beside it, ``<target>-inputs`` records which feed files have been processed. While these are
+    unchanged, a run reads new files and the accounts and devices they touch, and raises the same
+    alerts as a run over the whole feed. A changed or removed file, or a change of the risky
+    merchants, makes the next run read everything again.
     """
-    path = target or scratch_path(spark, "alerts")
+    path = (target or scratch_path(spark, "alerts")).rstrip("/")
     stored = maintained_table(spark, path, load(spark, folder, "alerts"))
+    merchants = load(spark, folder, "merchants")
+    record = maintained_table(spark, f"{path}-inputs", spark.createDataFrame([], "run long, input string, version string"))
+    run, inputs, arrived = unprocessed_inputs(record, _detection_inputs(spark, folder, merchants))
+    feed = load(spark, folder, "bank_transactions").select(*RULE_INPUT_COLUMNS, "created_at")
+    accounts = None
+    if arrived is not None:
+        if not arrived:
+            return spark.read.schema(stored.schema).parquet(path)
+        feed, accounts = touched_by(feed, spark.read.schema(feed.schema).parquet(*arrived))
     # Three rule families read the deduped feed; dedupe it once and share it.
-    txn = materialize(current_transactions(spark, folder).select(*RULE_INPUT_COLUMNS))
-    new = rules.new_rule_alerts(txn, load(spark, folder, "merchants"), stored)
+    txn = materialize(latest_per_transaction(feed).select(*RULE_INPUT_COLUMNS))
+    new = rules.new_rule_alerts(txn, merchants, stored, accounts)
     # The numbering checkpoints the new rows, so appending does not disturb their plan.
     new.write.mode("append").parquet(path)
+    # Recorded last: after an interruption the files are processed again, which adds nothing.
+    inputs.select(F.lit(run).alias("run"), "input", "version").write.mode("append").parquet(f"{path}-inputs")
     return spark.read.schema(stored.schema).parquet(path)
 
 
+def _detection_inputs(spark: SparkSession, folder: str, merchants: DataFrame) -> DataFrame:
+    """What alerts depend on: the feed's files, and the risky merchants as one more input."""
+    risky = rules.risky_merchants(merchants).agg(
+        F.lit("merchants").alias("input"),
+        F.concat_ws(" ", F.count(F.lit(1)), F.sum(F.xxhash64("merchant_id", "merchant_risk_rating").cast("decimal(20,0)"))).alias("version"))
+    return table_files(spark, folder, "bank_transactions").unionByName(risky)
+
+
+def unprocessed_inputs(record: DataFrame, inputs: DataFrame) -> tuple[int, DataFrame, list[str] | None]:
+    """The number to record a run under, the inputs to record, and the new files among them.
+
+    The files are None if everything must be read: on the first run, or when an input that the
+    record's latest number lists has changed or gone. Only paths of new files reach the driver.
+    """
+    last = record.agg(F.max("run")).first()[0]
+    inputs = materialize(inputs)
+    if last is None:
+        return 1, inputs, None
+    known = record.where(F.col("run") == last).select("input", "version")
+    if not known.join(inputs, ["input", "version"], "left_anti").isEmpty():
+        return last + 1, inputs, None
+    new = materialize(inputs.join(known, ["input", "version"], "left_anti"))
+    return last, new, [r["input"] for r in new.collect()]
+
+
 def catalogue_alerts(spark: SparkSession, folder: str) -> DataFrame:
     """Hits of the house's own rule catalogue, whether or not alerted before."""
     txn = materialize(current_transactions(spark, folder).select(*RULE_INPUT_COLUMNS))

@@ -36,6 +36,13 @@ def read_table(spark: SparkSession, location: str, name: str) -> DataFrame:
     return spark.read.schema(schema).parquet(table_path(location, name))
 
 
+def table_files(spark: SparkSession, location: str, name: str) -> DataFrame:
+    """``input`` (path) and ``version`` (size and time) of every file of a table; none is opened."""
+    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.parquet").option("recursiveFileLookup", True)
+    return files.load(table_path(location, name)).select(
+        F.col("path").alias("input"), F.concat_ws(" ", "length", F.unix_micros("modificationTime")).alias("version"))
+
+
 def add_missing_columns(df: DataFrame, schema: T.StructType, defaults: dict | None = None) -> DataFrame:
     """Add the columns of ``schema`` that ``df`` lacks, as typed literals.
 

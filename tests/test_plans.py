@@ -41,9 +41,21 @@ def test_scan_reads_only_needed_columns(spark, sf_small):
     assert cols == {"transaction_id", "transaction_type", "amount", "created_at"}
 
 
-def test_rule_filters_reach_the_scan(spark, sf_small):
-    plan = _plan(detection.tm006_large_wire(spark, sf_small))
-    assert "PushedFilters" in plan
+@pytest.mark.parametrize(
+    "job", [detection.tm001_structuring, detection.tm004_rapid_movement, detection.tm006_large_wire, detection.tm008_risky_merchant])
+def test_amounts_are_filtered_by_the_scan(spark, sf_small, job):
+    df = job(spark, sf_small)
+    plan = spark._jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "formatted")
+    pushed = re.findall(r"PushedFilters: (.*)", plan)
+    assert any("GreaterThanOrEqual(amount," in filters for filters in pushed), pushed
+
+
+def test_full_rows_are_shuffled_for_repeated_ids_only(spark, sf_small):
+    from finguard.plans import quality
+
+    lines = _logical(quality.dq_key_violations(spark, sf_small)).split("\n")
+    join = next(i for i, line in enumerate(lines) if "Join" in line)
+    assert all("Aggregate [transaction_id" in line for line in lines[join:] if "Aggregate" in line)
 
 
 def test_no_single_partition_exchange_over_transactions(spark, sf_small):
