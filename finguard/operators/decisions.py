@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from finguard.sources.tables import update_from
+
 # What may be decided about each kind of record.
 OUTCOMES = {
     "Investigation": ["False Positive", "Escalated", "Monitoring Required", "Closed - No Issue"],
@@ -43,14 +45,8 @@ def latest_decisions(checked: DataFrame) -> DataFrame:
 def _decided(records: DataFrame, standing: DataFrame, kind: str, key: str, changes: dict[str, Column]) -> DataFrame:
     """``records`` with ``changes`` made where a decision stands, and that decision's id."""
     made = standing.where(F.col("record_type") == kind).select(
-        F.col("record_id").alias("_record"), "decision_id", "decision", "decided_at"
-    )
-    joined = records.join(made, F.col(key) == F.col("_record"), "left")
-    changed = [
-        F.when(F.col("_record").isNotNull(), changes[c]).otherwise(F.col(c)).alias(c) if c in changes else F.col(c)
-        for c in records.columns
-    ]
-    return joined.select(*changed, "decision_id")
+        F.col("record_id").alias(key), "decision_id", *[value.alias(name) for name, value in changes.items()])
+    return update_from(records.withColumn("decision_id", F.lit(None).cast("string")), made, [key], ["decision_id", *changes])
 
 
 def decided_investigations(inv: DataFrame, standing: DataFrame) -> DataFrame:
@@ -66,8 +62,10 @@ def decided_cases(cases: DataFrame, standing: DataFrame) -> DataFrame:
 
 def decided_reports(sars: DataFrame, standing: DataFrame) -> DataFrame:
     """A report under review keeps its filing date."""
-    filed = F.when(F.col("decision") == "Filed", F.to_date("decided_at")).otherwise(F.col("filing_date"))
-    return _decided(sars, standing, "Report", "sar_id", {"sar_status": F.col("decision"), "filing_date": filed})
+    decided = _decided(sars, standing, "Report", "sar_id", {"sar_status": F.col("decision")})
+    filed = standing.where("record_type = 'Report' AND decision = 'Filed'").select(
+        F.col("record_id").alias("sar_id"), F.to_date("decided_at").alias("filing_date"))
+    return update_from(decided, filed, ["sar_id"], ["filing_date"])
 
 
 def outcomes(inv: DataFrame, cases: DataFrame, sars: DataFrame) -> DataFrame:

@@ -70,12 +70,6 @@ def dq_key_violations(df: DataFrame, keys: list[str] | None = None) -> DataFrame
     return versions.groupBy(*keys).agg(F.first("row_count").alias("row_count"), F.count(F.lit(1)).alias("distinct_versions"))
 
 
-def dq_missing_required(df: DataFrame, required: list[str]) -> DataFrame:
-    """Rows where any ``required`` column is NULL, with the list of missing columns."""
-    missing = F.array_compact(F.array(*[F.when(F.col(c).isNull(), F.lit(c)) for c in required]))
-    return df.withColumn("missing_columns", missing).where(F.size("missing_columns") > 0)
-
-
 def dq_orphans(child: DataFrame, parent: DataFrame, key: str, parent_key: str | None = None) -> DataFrame:
     """Child rows whose non-NULL ``key`` has no parent row; NULL keys pass.
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from finguard.schemas import BANK_TRANSACTIONS
 from finguard.session import materialize
+from finguard.sources.tables import upsert
 
 FEED_COLUMNS = [f.name for f in BANK_TRANSACTIONS.fields]
 
@@ -144,11 +145,4 @@ def corrections_merge(existing: DataFrame, changes: DataFrame, key: str = "trans
     """
     current = latest_per_transaction(existing) if key == "transaction_id" else existing
     newest = latest_per_transaction(changes) if key == "transaction_id" else changes
-    marked = newest.withColumn("_changed", F.lit(True))
-    joined = current.alias("o").join(marked.alias("n"), key, "full_outer")
-    cols = [
-        F.col(key) if c == key
-        else F.when(F.col("n._changed"), F.col(f"n.{c}")).otherwise(F.col(f"o.{c}")).alias(c)
-        for c in existing.columns
-    ]
-    return joined.select(*cols)
+    return upsert(current, newest, [key], keep=())

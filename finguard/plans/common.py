@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 
 from finguard.operators.transactions import latest_matching, latest_per_transaction
 from finguard.session import scratch_path
-from finguard.sources.tables import read_table
+from finguard.sources.tables import append_rows, read_table, replace_table
 
 
 def load(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -26,11 +26,11 @@ def current_matching(spark: SparkSession, folder: str, condition: Column) -> Dat
     return latest_matching(load(spark, folder, "bank_transactions"), condition)
 
 
-def write_and_read(df: DataFrame, name: str, target: str | None = None, mode: str = "overwrite") -> DataFrame:
+def write_and_read(df: DataFrame, name: str, target: str | None = None) -> DataFrame:
     """Write ``df`` as table ``name`` (to ``target`` or a fresh shared folder) and read it back."""
     spark = df.sparkSession
     path = target or scratch_path(spark, name)
-    df.write.mode(mode).parquet(path)
+    replace_table(df, path)
     return spark.read.schema(df.schema).parquet(path)
 
 
@@ -51,7 +51,7 @@ def maintained_table(spark: SparkSession, path: str, seed: DataFrame) -> DataFra
     if "_SUCCESS" not in names:
         if any(name[0] not in "_." for name in names):
             raise RuntimeError(f"{path} holds data files of an unfinished write; check them before running again")
-        seed.write.mode("append").parquet(path)
+        append_rows(seed, path)
     return spark.read.schema(seed.schema).parquet(path)
 
 
@@ -64,7 +64,7 @@ def extended_table(
     """
     path = target or scratch_path(spark, name)
     recorded = maintained_table(spark, path, spark.createDataFrame([], schema))
-    build(recorded).write.mode("append").parquet(path)
+    append_rows(build(recorded), path)
     return spark.read.schema(schema).parquet(path)
 
 

@@ -17,7 +17,7 @@ from finguard.plans.common import (
     write_and_read,
 )
 from finguard.session import materialize, scratch_path
-from finguard.sources.tables import table_files
+from finguard.sources.tables import append_rows, table_files
 
 
 # Feed columns the eight rules read.
@@ -108,9 +108,9 @@ def all_alerts(spark: SparkSession, folder: str, target: str | None = None) -> D
     txn = materialize(latest_per_transaction(feed).select(*RULE_INPUT_COLUMNS))
     new = rules.new_rule_alerts(txn, merchants, stored, accounts)
     # The numbering checkpoints the new rows, so appending does not disturb their plan.
-    new.write.mode("append").parquet(path)
+    append_rows(new, path)
     # Recorded last: after an interruption the files are processed again, which adds nothing.
-    inputs.select(F.lit(run).alias("run"), "input", "version").write.mode("append").parquet(f"{path}-inputs")
+    append_rows(inputs.select(F.lit(run).alias("run"), "input", "version"), f"{path}-inputs")
     return spark.read.schema(stored.schema).parquet(path)
 
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from finguard.operators import quality, transactions
 from finguard.plans.common import DEDUPED_FEED_SQL, load, sql_mean, write_and_read
 from finguard.session import scratch_path
+from finguard.sources.tables import replace_table
 
 
 def ingest_transactions(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
@@ -23,7 +24,7 @@ def ingest_transactions(spark: SparkSession, folder: str, target: str | None = N
     feed = load(spark, folder, "bank_transactions")
     clean, quarantine = transactions.ingest_transactions(feed, load(spark, folder, "accounts"))
     path = target or scratch_path(spark, "transactions")
-    quarantine.write.mode("overwrite").parquet(f"{path}_quarantine")
+    replace_table(quarantine, f"{path}_quarantine")
     month = F.trunc(F.to_date("transaction_timestamp"), "MM")
     # Rebalance on the month so each month is written by a few right-sized tasks (a hot
     # month is split by adaptive execution) instead of every task writing every month.

@@ -29,6 +29,7 @@ from finguard.plans.common import current_transactions, load, maintained_table
 from finguard.plans.detection import RULE_INPUT_COLUMNS
 from finguard.schemas import BANK_TRANSACTIONS
 from finguard.session import materialize, scratch_path
+from finguard.sources.tables import append_rows
 
 
 class _Run:
@@ -73,7 +74,7 @@ def monitoring_refresh(spark: SparkSession, folder: str, target: str | None = No
     alerts = maintained_table(spark, alerts_path, load(spark, folder, "alerts"))
     postings = materialize(current_transactions(spark, folder).select(*RULE_INPUT_COLUMNS))
     new = rules.new_rule_alerts(postings, load(spark, folder, "merchants"), alerts)
-    new.write.mode("append").parquet(alerts_path)
+    append_rows(new, alerts_path)
     alerts = spark.read.schema(alerts.schema).parquet(alerts_path)
     with run._lock:
         run.written.append(("alerts", alerts_path))

@@ -15,6 +15,7 @@ from finguard.operators import reconcile, workflow
 from finguard.plans.common import extended_table, load, maintained_table, write_and_read
 from finguard.schemas import CASE_NOTES, INVESTIGATOR_ACTIONS
 from finguard.session import materialize, scratch_path
+from finguard.sources.tables import append_rows
 
 
 def _copy(df: DataFrame, name: str, target: str | None) -> tuple[str, DataFrame]:
@@ -29,7 +30,7 @@ def _append(stored_path: str, new: DataFrame) -> DataFrame:
     The id numbering has already stored the new rows, so their plan reads those files,
     not the table being appended to.
     """
-    new.write.mode("append").parquet(stored_path)
+    append_rows(new, stored_path)
     return new
 
 

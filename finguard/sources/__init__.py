@@ -9,7 +9,6 @@ from finguard.sources.tables import (
     table_path,
     update_from,
     upsert,
-    write_snapshot,
 )
 
 __all__ = [
@@ -21,5 +20,4 @@ __all__ = [
     "table_path",
     "update_from",
     "upsert",
-    "write_snapshot",
 ]

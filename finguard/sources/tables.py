@@ -67,18 +67,11 @@ def append_rows(df: DataFrame, target: str) -> None:
 def replace_table(df: DataFrame, target: str) -> None:
     """Drop and rebuild the derived table at ``target``.
 
-    ``df`` must not be read from ``target`` itself; build into a new location instead
-    (``write_snapshot``) when it is.
+    ``df`` must not be read from ``target`` itself; build into a new location when it is.
     """
     df.write.mode("overwrite").parquet(target)
 
 
-def write_snapshot(df: DataFrame, target: str) -> DataFrame:
-    """Write ``df`` to ``target`` (a new location) and return a DataFrame reading it."""
-    df.write.mode("errorifexists").parquet(target)
-    return df.sparkSession.read.schema(df.schema).parquet(target)
-
-
 def insert_if_absent(existing: DataFrame, new: DataFrame, keys: list[str]) -> DataFrame:
     """Rows of ``existing`` plus the rows of ``new`` whose key is not yet present.
 
