@@ -52,7 +52,11 @@ def tm004_rapid_movement(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def tm005_shared_device(spark: SparkSession, folder: str) -> DataFrame:
-    return rules.tm005_shared_device(current_transactions(spark, folder))
+    """Alerts on shared devices. The rule reads its input twice, so it is deduped once and stored."""
+    postings = current_transactions(spark, folder).where("device_id IS NOT NULL AND customer_id IS NOT NULL").select(
+        "transaction_id", "account_id", "customer_id", "device_id", "transaction_timestamp"
+    )
+    return rules.tm005_shared_device(materialize(postings))
 
 
 def tm006_large_wire(spark: SparkSession, folder: str) -> DataFrame:
