@@ -17,6 +17,7 @@ from finguard.schemas import AUDIT_EVENT_COLUMNS
 
 AUDIT_KEY = ["event_type", "entity_type", "source_record_id"]
 UNSTARTED_ASSIGNMENT_TIME = datetime.datetime(2026, 1, 1)
+_LOGGED = "_logged"
 
 
 def _null() -> Column:
@@ -28,10 +29,27 @@ def _at(day: Column, hour: int) -> Column:
 
 
 def _event(df: DataFrame, **cols: Column) -> DataFrame:
-    """Shape rows as audit events; columns not given are NULL."""
+    """Shape rows as audit events; columns not given are NULL. Events that ``mark_logged`` found are left out."""
+    if _LOGGED in df.columns:
+        df = df.where(~F.array_contains(_LOGGED, cols["event_type"]))
     return df.select(*[cols.get(c, _null()).alias(c) for c in AUDIT_EVENT_COLUMNS])
 
 
+def mark_logged(records: DataFrame, id_col: str, entity_type: str, log: DataFrame) -> DataFrame:
+    """``records`` with the types of their events that ``log`` holds already.
+
+    The event builders then make only the missing events. Spark applies that filter before it
+    joins the records to other tables, so unchanged records go no further.
+    """
+    logged = (
+        log.where(F.col("entity_type") == entity_type)
+        .groupBy(F.col("source_record_id").alias("_record"))
+        .agg(F.collect_set("event_type").alias(_LOGGED))
+    )
+    marked = records.join(logged, F.col(id_col).cast("string").eqNullSafe(F.col("_record")), "left").drop("_record")
+    return marked.withColumn(_LOGGED, F.coalesce(_LOGGED, F.array().cast("array<string>")))
+
+
 def audit_alert_events(alerts: DataFrame) -> DataFrame:
     """ALERT_CREATED at 08:00 on the alert date, new value the status, no actor."""
     return _event(
@@ -97,7 +115,6 @@ def audit_sar_events(sars: DataFrame, cases: DataFrame, inv: DataFrame) -> DataF
     """SAR_FILED at 14:00 on the filing date, new value the status (Under Review too)."""
     rows = (
         sars.where(F.col("filing_date").isNotNull())
-        .select("sar_id", "case_id", "customer_id", "filing_date", "sar_status")
         .join(cases.select("case_id", "investigation_id"), "case_id", "inner")
         .join(
             inv.select("investigation_id", F.col("alert_id").alias("_alert"), F.col("investigator_id").alias("_by")),
@@ -169,19 +186,9 @@ def merge_events(records: list[DataFrame], actions: DataFrame) -> DataFrame:
     return merged.dropDuplicates(AUDIT_KEY).unionByName(actions)
 
 
-def audit_log(events: DataFrame, existing: DataFrame | None = None) -> DataFrame:
-    """New log rows: the events (one per key) that are absent from ``existing``.
-
-    ``audit_id`` continues the largest existing id in the order of the key. Missing record
-    ids compare as equal, so a rerun doesn't add them again.
-    """
-    start = 1
-    if existing is not None:
-        known = existing.select(*[F.col(c).alias(f"_{c}") for c in AUDIT_KEY])
-        same = [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in AUDIT_KEY]
-        events = events.join(known, same, "left_anti")
-        start = int(existing.agg(F.coalesce(F.max("audit_id"), F.lit(0)).alias("m")).first()["m"]) + 1
-    numbered = number_rows(events, AUDIT_KEY, out_col="audit_id", start=start)
+def audit_log(events: DataFrame, last_id: int = 0) -> DataFrame:
+    """Log rows for new events; ``audit_id`` continues ``last_id`` in the order of the key."""
+    numbered = number_rows(events, AUDIT_KEY, out_col="audit_id", start=last_id + 1)
     return numbered.select(
         "audit_id", *AUDIT_EVENT_COLUMNS, event_description(F.col("event_type")).alias("event_description")
     )

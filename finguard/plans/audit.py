@@ -29,22 +29,26 @@ def audit_sar_events(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def _action_events(spark: SparkSession, folder: str, actions: DataFrame) -> DataFrame:
-    return audit.audit_action_events(actions, load(spark, folder, "alerts"), load(spark, folder, "cases"))
+def audit_action_events(spark: SparkSession, folder: str) -> DataFrame:
+    return audit.audit_action_events(
+        action_timeline(spark, folder), load(spark, folder, "alerts"), load(spark, folder, "cases")
+    )
 
 
-def audit_action_events(spark: SparkSession, folder: str) -> DataFrame:
-    return _action_events(spark, folder, action_timeline(spark, folder))
+def _events(spark: SparkSession, folder: str, actions: DataFrame, log: DataFrame | None = None) -> DataFrame:
+    """All events of the folder's records and of ``actions``, without those that ``log`` holds."""
+    alerts, inv, cases, sars = (load(spark, folder, n) for n in ("alerts", "investigations", "cases", "sar_reports"))
 
+    def marked(records: DataFrame, id_col: str, entity_type: str) -> DataFrame:
+        return records if log is None else audit.mark_logged(records, id_col, entity_type, log)
 
-def _events(spark: SparkSession, folder: str, actions: DataFrame) -> DataFrame:
     records = [
-        audit_alert_events(spark, folder),
-        audit_investigation_events(spark, folder),
-        audit_case_events(spark, folder),
-        audit_sar_events(spark, folder),
+        audit.audit_alert_events(marked(alerts, "alert_id", "ALERT")),
+        audit.audit_investigation_events(marked(inv, "investigation_id", "INVESTIGATION"), alerts),
+        audit.audit_case_events(marked(cases, "case_id", "CASE"), inv),
+        audit.audit_sar_events(marked(sars, "sar_id", "SAR"), cases, inv),
     ]
-    return audit.merge_events(records, _action_events(spark, folder, actions))
+    return audit.merge_events(records, audit.audit_action_events(marked(actions, "action_id", "ACTION"), alerts, cases))
 
 
 def audit_log(
@@ -52,13 +56,19 @@ def audit_log(
 ) -> DataFrame:
     """Add the events missing from the audit log at ``target`` and return the whole log.
 
-    Action events are known by their action's id, so they come from a maintained action
-    table: the one at ``actions_target``, by default ``<target>_actions``.
+    Events are built only for records of which the log lacks some event. Action events are known
+    by their action's id, so they come from a maintained action table: the one at
+    ``actions_target``, by default ``<target>_actions``.
     """
     if target and not actions_target:
         actions_target = f"{target.rstrip('/')}_actions"
-    events = _events(spark, folder, action_timeline(spark, folder, actions_target))
-    return extended_table(spark, "audit_logs", AUDIT_LOGS, target, lambda log: audit.audit_log(events, log))
+    actions = action_timeline(spark, folder, actions_target)
+
+    def missing(log: DataFrame) -> DataFrame:
+        last_id = log.agg(F.max("audit_id")).first()[0]
+        return audit.audit_log(_events(spark, folder, actions, log if last_id else None), last_id or 0)
+
+    return extended_table(spark, "audit_logs", AUDIT_LOGS, target, missing)
 
 
 def _unnumbered_events(spark: SparkSession, folder: str) -> DataFrame:

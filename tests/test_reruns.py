@@ -73,3 +73,17 @@ def test_counts_of_actions_and_events(spark, write_folder):
     assert tuple(audit.audit_coverage(spark, folder).first()) == (14, 2, 2, 1)
     events = audit.audit_action_events(spark, folder).where("related_case_id = 'K1'")
     assert [r[0] for r in rows_of(events, "source_record_id")] == ["6", "7", "8", "9"]
+
+
+def test_a_changed_case_alone_gets_events(spark, scratch, write_folder):
+    folder, log = write_folder(True), f"{scratch}/log"
+    recorded = audit.audit_log(spark, folder, log).count()
+    closed = table(spark, "cases", [
+        {"case_id": "K1", "investigation_id": "INV2", "customer_id": "C2", "case_status": "Closed",
+         "case_open_date": START.date(), "case_close_date": START.date()}])
+    closed.write.mode("overwrite").parquet(f"{folder}/cases.parquet")
+    events = audit._events(spark, folder, workflow.action_timeline(spark, folder, f"{log}_actions"), spark.read.parquet(log))
+    assert rows_of(events, "event_type", "source_record_id") == [("CASE_CLOSED", "K1")]
+    again = audit.audit_log(spark, folder, log)
+    assert rows_of(again.where(f"audit_id > {recorded}"), "audit_id", "event_type") == [(recorded + 1, "CASE_CLOSED")]
+    assert again.count() == recorded + 1
