@@ -5,10 +5,8 @@
   hits (possibly none) to a verdict log keyed by batch id. ``current_rule_alerts``
   resolves the log: a transaction's alerts are those of its newest version, so a later
   correction replaces what an earlier version raised. No state is kept in the stream.
-* ``rule_alert_stream``: the same rules as a plain append stream over first-seen
-  versions, for feeds whose corrections never change the rule inputs.
 * ``DormancyBatchWriter``: the dormant-account rule through ``foreachBatch``, with each
-  account's latest activity per batch kept in a batch-keyed activity table (the state).
+  account's latest activity kept in a table (the state) that is compacted regularly.
   Gaps inside a batch use the batch rule's per-(account, day) windows, so a hot account
   never lands in one task.
 * ``SharedDeviceBatchWriter``: shared-device alerts through ``foreachBatch``. A
@@ -19,6 +17,10 @@
   Every write is keyed by batch id, so a replayed batch overwrites its own output and
   the result stays exactly-once.
 
+No stream remembers transaction ids. Each batch is deduped by itself; a posting that a later
+batch delivers again is no newer than its account's activity, and shared-device alerts are
+checked against those already raised.
+
 All take the stream as read with the feed's schema and run with a checkpoint, so a
 restart resumes without duplicate or lost alerts.
 """
@@ -51,20 +53,6 @@ def read_feed_stream(spark: SparkSession, location: str, max_files_per_trigger:
     return reader.parquet(path)
 
 
-def deduplicate(stream: DataFrame) -> DataFrame:
-    """One row per transaction id, however late its versions arrive.
-
-    Versions of an id differ only in status and load time, so the first version seen
-    raises the same alerts as the latest.
-    """
-    return stream.dropDuplicates(["transaction_id"])
-
-
-def rule_alert_stream(stream: DataFrame, merchants: DataFrame) -> DataFrame:
-    """Alerts of TM001, TM002, TM004, TM006, TM007 and TM008 as postings arrive."""
-    return single_row_rule_alerts(deduplicate(stream), merchants)
-
-
 class RuleVerdictWriter:
     """``foreachBatch`` handler writing the single-row rules' verdicts per batch.
 
@@ -126,7 +114,8 @@ class DormancyBatchWriter:
     """``foreachBatch`` handler raising TM003 alerts as postings arrive.
 
     The state is ``activity``: per batch, each account's latest posting (time and id) in
-    that batch. Within a batch the gap to the previous posting is measured with the
+    that batch. Every ``compact_every``-th batch writes the latest posting of all accounts so
+    far instead, and later batches read no further back than that. Within a batch the gap to the previous posting is measured with the
     batch rule's per-(account, day) windows, so a hot account is spread over many tasks.
     A posting is compared with the later of its previous posting in the batch and the
     latest activity of earlier batches; a posting older than activity already seen never
@@ -136,7 +125,10 @@ class DormancyBatchWriter:
     partition overwrite, so a replayed batch replaces its own output.
     """
 
-    def __init__(self, activity: str, alerts: str, days: int = 180, min_amount: float = 10000):
+    def __init__(
+        self, activity: str, alerts: str, days: int = 180, min_amount: float = 10000, compact_every: int = 20
+    ):
+        self.compact_every = compact_every
         self.activity = activity
         self.alerts = alerts
         self.days = days
@@ -145,24 +137,32 @@ class DormancyBatchWriter:
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-        rows = batch.where(F.col("account_id").isNotNull() & F.col(TS).isNotNull()).select(
+        rows = latest_per_transaction(batch).where(F.col("account_id").isNotNull() & F.col(TS).isNotNull()).select(
             "transaction_id", "customer_id", "account_id", TS, "amount"
         )
         rows.persist()
         tag = F.lit(batch_id).cast("long").alias("batch_id")
-        last = F.max(F.struct(F.col(TS).alias("t"), F.col("transaction_id").alias("id")))
-        latest = rows.groupBy("account_id").agg(last.alias("_last")).select(
-            "account_id", F.col("_last.t").alias("last_time"), F.col("_last.id").alias("last_id"), tag
+        latest = rows.groupBy("account_id").agg(
+            F.max(F.struct(F.col(TS).alias("last_time"), F.col("transaction_id").alias("last_id"))).alias("_last")
+        ).select("account_id", "_last.*", tag)
+        # Appending nothing makes the folder before its first batch.
+        latest.limit(0).write.mode("append").partitionBy("batch_id").parquet(self.activity)
+        compacted = (batch_id - 1) // self.compact_every * self.compact_every
+        before = spark.read.schema(latest.schema).parquet(self.activity).where(
+            F.col("batch_id").between(compacted, batch_id - 1)
         )
-        latest.write.mode("overwrite").partitionBy("batch_id").parquet(self.activity)
+        state = latest
+        if batch_id % self.compact_every == 0:
+            state = before.unionByName(latest).groupBy("account_id").agg(
+                F.max(F.struct("last_time", "last_id")).alias("_last")
+            ).select("account_id", "_last.*", tag)
+        state.write.mode("overwrite").partitionBy("batch_id").parquet(self.activity)
 
         candidates = previous_event_time(
             rows, "account_id", TS, "transaction_id", keep=F.col("amount") >= self.min_amount
         )
         earlier = (
-            spark.read.schema(latest.schema).parquet(self.activity)
-            .where(F.col("batch_id") < batch_id)
-            .join(candidates.select("account_id").distinct(), "account_id", "left_semi")
+            before.join(candidates.select("account_id").distinct(), "account_id", "left_semi")
             .groupBy("account_id")
             .agg(F.max(F.struct(F.col("last_time").alias("t"), F.col("last_id").alias("id"))).alias("_seen"))
         )
@@ -196,10 +196,10 @@ def run_dormancy(
     stream: DataFrame, activity: str, alerts: str, checkpoint: str,
     days: int = 180, min_amount: float = 10000,
 ) -> None:
-    """Drive the dormancy handler over a deduplicated stream until it is caught up."""
+    """Drive the dormancy handler until the stream has caught up."""
     handler = DormancyBatchWriter(activity, alerts, days, min_amount)
     query = (
-        deduplicate(stream).writeStream.foreachBatch(handler)
+        stream.writeStream.foreachBatch(handler)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
@@ -231,7 +231,7 @@ class SharedDeviceBatchWriter:
         spark = batch.sparkSession
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
         tag = F.lit(batch_id).cast("long").alias("batch_id")
-        rows = batch.where(F.col("device_id").isNotNull()).select(
+        rows = latest_per_transaction(batch).where(F.col("device_id").isNotNull()).select(
             "transaction_id", "customer_id", "account_id", "device_id", TS, tag
         )
         rows.write.mode("overwrite").partitionBy("batch_id").parquet(self.history)
@@ -258,7 +258,8 @@ class SharedDeviceBatchWriter:
         hits = rows.join(already.select("device_id"), "device_id", "left_semi")
         if not newly.isEmpty():
             older = stored.where(F.col("batch_id") <= batch_id)
-            hits = hits.unionByName(older.join(newly.select("device_id"), "device_id", "left_semi"))
+            older = older.join(newly.select("device_id"), "device_id", "left_semi")
+            hits = hits.unionByName(older.dropDuplicates(["transaction_id"]))
         hits = hits.where(
             F.col("customer_id").isNotNull() & F.col("account_id").isNotNull() & F.col(TS).isNotNull()
         )
@@ -273,6 +274,11 @@ class SharedDeviceBatchWriter:
             F.lit("Open").alias("alert_status"),
             tag,
         )
+        alerts.limit(0).write.mode("append").partitionBy("batch_id").parquet(self.alerts)
+        raised = spark.read.schema(alerts.schema).parquet(self.alerts).where(F.col("batch_id") < batch_id)
+        # Few of the earlier alerts are of this batch's transactions, so only these are compared.
+        again = raised.select("alert_id").join(alerts.select("alert_id"), "alert_id", "left_semi")
+        alerts = alerts.join(again, "alert_id", "left_anti").select(*alerts.columns)
         alerts.write.mode("overwrite").partitionBy("batch_id").parquet(self.alerts)
         added.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("overwrite").partitionBy(
             "batch_id"
@@ -280,24 +286,13 @@ class SharedDeviceBatchWriter:
         counts.unpersist()
 
 
-def run_to_table(stream: DataFrame, target: str, checkpoint: str, trigger_available_now: bool = True) -> None:
-    """Append a stream to a Parquet table with a checkpoint and wait for it.
-
-    The file sink's log and the checkpoint make the output exactly-once across
-    restarts. ``trigger_available_now`` processes what is there and stops.
-    """
-    writer = stream.writeStream.format("parquet").option("checkpointLocation", checkpoint).outputMode("append")
-    writer = writer.trigger(availableNow=True) if trigger_available_now else writer
-    writer.start(target).awaitTermination()
-
-
 def run_shared_devices(
     stream: DataFrame, history: str, alerts: str, checkpoint: str, min_customers: int = 3,
 ) -> None:
-    """Drive the shared-device handler over a deduplicated stream until it is caught up."""
+    """Drive the shared-device handler until the stream has caught up."""
     handler = SharedDeviceBatchWriter(history, alerts, min_customers)
     query = (
-        deduplicate(stream).writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint)
+        stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint)
         .trigger(availableNow=True).start()
     )
     query.awaitTermination()

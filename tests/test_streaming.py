@@ -44,15 +44,11 @@ def test_rule_verdicts_follow_the_latest_version_across_batches(spark, scratch):
 
 def test_rule_stream_restart_adds_nothing(spark, sf_small, scratch):
     merchants = load(spark, sf_small, "merchants")
-    out, ckpt = os.path.join(scratch, "alerts"), os.path.join(scratch, "ckpt")
-    stream = streaming.rule_alert_stream(streaming.read_feed_stream(spark, sf_small), merchants)
-    streaming.run_to_table(stream, out, ckpt)
-    once = streaming.read_alerts(spark, out).count()
-    stream = streaming.rule_alert_stream(streaming.read_feed_stream(spark, sf_small), merchants)
-    streaming.run_to_table(stream, out, ckpt)
-    assert streaming.read_alerts(spark, out).count() == once
-    batch = rules.single_row_rule_alerts(current_transactions(spark, sf_small), merchants)
-    assert once == batch.count()
+    verdicts, ckpt = os.path.join(scratch, "verdicts"), os.path.join(scratch, "ckpt")
+    batch = _ids(rules.single_row_rule_alerts(current_transactions(spark, sf_small), merchants))
+    for _ in range(2):
+        streaming.run_rule_verdicts(streaming.read_feed_stream(spark, sf_small), merchants, verdicts, ckpt)
+        assert _ids(streaming.current_rule_alerts(spark, verdicts)) == batch
 
 
 def test_dormancy_stream_matches_batch_in_one_pass(spark, sf_small, scratch):
@@ -123,3 +119,26 @@ def test_shared_device_stream_backfills_older_transactions(spark, scratch):
     run()
     assert [t for _, t in _ids(streaming.read_alerts(spark, alerts))] == ["T1", "T2", "T3", "T4"]
     shutil.rmtree(scratch, ignore_errors=True)
+
+
+def test_postings_delivered_again_raise_nothing_new(spark, scratch):
+    """The rows are made up: every batch sends all earlier postings again, and a later version of each."""
+    day0 = datetime.datetime(2023, 1, 1, 9, 0, 0)
+    steps = [(0, "CA"), (200, "CB"), (400, "CC"), (500, "CD"), (700, "CA")]
+    postings = [
+        txn(f"T{i}", account_id="A", device_id="D1", customer_id=customer, amount=Decimal("20000.00"),
+            transaction_timestamp=day0 + datetime.timedelta(days=days))
+        for i, (days, customer) in enumerate(steps)
+    ]
+    dormant = streaming.DormancyBatchWriter(f"{scratch}/activity", f"{scratch}/dormant", compact_every=2)
+    shared = streaming.SharedDeviceBatchWriter(f"{scratch}/history", f"{scratch}/shared")
+    for number in range(len(postings)):
+        later = [{**p, "created_at": datetime.datetime(2026, 1, 1 + number)} for p in postings[: number + 1]]
+        batch = table(spark, "bank_transactions", postings[: number + 1] + later)
+        for _ in range(2 if number == 2 else 1):  # the third batch is replayed
+            dormant(batch, number)
+            shared(batch, number)
+    assert [t for _, t in _ids(streaming.read_alerts(spark, f"{scratch}/dormant"))] == ["T1", "T2", "T4"]
+    assert [t for _, t in _ids(streaming.read_alerts(spark, f"{scratch}/shared"))] == ["T0", "T1", "T2", "T3", "T4"]
+    activity = spark.read.parquet(f"{scratch}/activity")
+    assert activity.where("batch_id = 4").count() == 1
