@@ -20,6 +20,14 @@ RISK_WEIGHTS = {
 # Risk bands by raw score, first match wins: (lower bound, band).
 RISK_BANDS = [(80, "Critical"), (60, "High"), (35, "Medium")]
 RISK_BAND_DEFAULT = "Low"
+# How reviewers read the score's parts.
+RISK_DRIVERS = {
+    "suspicious_transaction_count": "Suspicious Transactions",
+    "wire_transfer_count": "Wire Transfers",
+    "cash_deposit_count": "Cash Deposits",
+    "unique_devices": "Devices",
+    "countries_transacted": "Countries",
+}
 
 
 def customer_features(txn: DataFrame) -> DataFrame:
@@ -82,6 +90,46 @@ def customer_risk_scores(features: DataFrame) -> DataFrame:
     )
 
 
+def customer_risk_history(txn: DataFrame) -> DataFrame:
+    """Each customer's risk score at the end of every month with activity, and its largest parts.
+
+    A device or country counts from the month in which the customer first used it, so running
+    totals over monthly counts give the distinct numbers without looking back at older rows.
+    ``txn`` is read three times; store it first if it is costly.
+    """
+    month = F.last_day("transaction_timestamp").alias("score_date")
+    rows = txn.where(F.col("customer_id").isNotNull() & F.col("transaction_timestamp").isNotNull()).select(
+        "customer_id", month, "transaction_type", "suspicious_flag", "device_id", "destination_country"
+    )
+    monthly = rows.groupBy("customer_id", "score_date").agg(
+        F.count_if("suspicious_flag").alias("suspicious_transaction_count"),
+        F.count_if(F.col("transaction_type") == "WIRE_TRANSFER").alias("wire_transfer_count"),
+        F.count_if(F.col("transaction_type") == "CASH_DEPOSIT").alias("cash_deposit_count"),
+    )
+    for value, name in (("device_id", "unique_devices"), ("destination_country", "countries_transacted")):
+        first_seen = rows.where(F.col(value).isNotNull()).groupBy("customer_id", value).agg(
+            F.min("score_date").alias("score_date")
+        )
+        added = first_seen.groupBy("customer_id", "score_date").agg(F.count(F.lit(1)).alias(name))
+        monthly = monthly.join(added, ["customer_id", "score_date"], "left")
+    to_date = Window.partitionBy("customer_id").orderBy("score_date").rowsBetween(Window.unboundedPreceding, 0)
+    totals = monthly.select(
+        "customer_id", "score_date", *[F.coalesce(F.sum(c).over(to_date), F.lit(0)).alias(c) for c in RISK_WEIGHTS]
+    )
+    # Sorting by (-part, place in the list) puts the largest part first and keeps ties in order.
+    parts = F.array(*[
+        F.struct((-F.col(c) * F.lit(weight)).cast("decimal(38,2)").alias("part"), F.lit(i).alias("place"),
+                 F.lit(RISK_DRIVERS[c]).alias("driver"))
+        for i, (c, weight) in enumerate(RISK_WEIGHTS.items())
+    ])
+    raw = raw_risk_score(totals)
+    return totals.withColumn("_parts", F.array_sort(F.filter(parts, lambda p: p["part"] < 0))).select(
+        "customer_id", "score_date", F.least(F.lit(Decimal(100)), raw).cast("decimal(8,2)").alias("risk_score"),
+        risk_band(raw).alias("risk_band"),
+        *[F.get("_parts", F.lit(i))["driver"].alias(f"top_risk_driver_{i + 1}") for i in range(3)],
+    )
+
+
 def customer_outcomes(alerts: DataFrame, links: DataFrame, sars: DataFrame) -> DataFrame:
     """Per customer with alerts: distinct alerts, linked cases and their reports.
 

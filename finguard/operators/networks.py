@@ -1,4 +1,5 @@
-"""Patterns across transactions: customers linked by devices, and deposits split over days."""
+"""Patterns across transactions: customers linked by devices, deposits split over days, and funds
+that leave soon after they came in."""
 
 from __future__ import annotations
 
@@ -95,3 +96,52 @@ def structuring_patterns(txn: DataFrame, limit: int = 10_000, days: int = 7) ->
         .alias("window_amount"),
     )
     return totals.where(F.col("wanted") & (F.col("window_amount") > limit)).drop("wanted")
+
+
+def rapid_movement_patterns(txn: DataFrame, min_deposit: int = 5_000, days: int = 7) -> DataFrame:
+    """Cash deposits whose customer transferred at least as much out again within ``days`` days.
+
+    The window runs from the deposit to exactly ``days`` x 24 hours later, both ends included.
+    Transfers are summed up once per customer and period of ``days`` days. A deposit's window
+    total is the difference between two running totals, and the funds have left at the first
+    transfer whose running total covers the deposit; no deposit is paired with its transfers.
+    A period also holds the next one's transfers, which its deposits' windows reach into.
+    """
+    length = days * DAY_MICROS
+    kind, amount = F.col("transaction_type"), F.col("amount")
+    dated = txn.where("customer_id IS NOT NULL AND transaction_timestamp IS NOT NULL").withColumn(
+        "at", F.timestamp_diff("MICROSECOND", F.lit(EPOCH).cast("timestamp_ntz"), F.col("transaction_timestamp"))
+    ).withColumn("period", F.floor(F.col("at") / length))
+    # At one instant a window opens (0) before transfers count (1), and closes (2) after them.
+    transfers = dated.where(kind.isin("ACH_TRANSFER", "WIRE_TRANSFER", "ONLINE_TRANSFER") & (amount > 0)).select(
+        "customer_id", F.explode(F.array(F.col("period") - 1, F.col("period"))).alias("period"), "at", F.lit(1).alias("step"),
+        amount.alias("moved"), F.col("transaction_timestamp").alias("moved_at"), F.lit(None).cast("string").alias("transaction_id"),
+        F.lit(None).cast("timestamp_ntz").alias("transaction_timestamp"), F.lit(None).cast("decimal(18,2)").alias("amount"),
+    )
+    deposits = dated.where((kind == "CASH_DEPOSIT") & (amount >= min_deposit)).select(
+        "customer_id", "period", F.explode(F.array(F.lit(0), F.lit(2))).alias("step"), "at", "transaction_id",
+        "transaction_timestamp", "amount",
+    ).withColumn("at", F.col("at") + F.when(F.col("step") == 2, length).otherwise(0))
+    so_far = Window.partitionBy("customer_id", "period").orderBy("at", "step").rowsBetween(Window.unboundedPreceding, 0)
+    events = materialize(transfers.unionByName(deposits, allowMissingColumns=True).withColumns({
+        "total": F.coalesce(F.sum("moved").over(so_far), F.lit(0)).cast("decimal(28,2)"),
+        "transfers": F.count("moved").over(so_far),
+    }))
+    covered = (
+        events.where("step != 1").groupBy("customer_id", "period", "transaction_id", "transaction_timestamp", "amount")
+        .agg(F.min("total").alias("before"), (F.max("total") - F.min("total")).cast("decimal(28,2)").alias("transferred_amount"),
+             (F.max("transfers") - F.min("transfers")).alias("transfer_count"))
+        .where(F.col("transferred_amount") >= F.col("amount"))
+        .withColumn("total", (F.col("before") + F.col("amount")).cast("decimal(28,2)")).drop("before")
+    )
+    # From the largest running total down, the last transfer met before a deposit is the one that covers it.
+    reached = events.where("step = 1").select("customer_id", "period", "total", "moved_at")
+    downwards = Window.partitionBy("customer_id", "period").orderBy(
+        F.col("total").desc(), F.col("moved_at").isNull()).rowsBetween(Window.unboundedPreceding, 0)
+    return (
+        covered.unionByName(reached, allowMissingColumns=True)
+        .withColumn("moved_out_at", F.min("moved_at").over(downwards))
+        .where("moved_at IS NULL")
+        .select("transaction_id", "customer_id", "transaction_timestamp", "amount", "transfer_count", "transferred_amount",
+                "moved_out_at")
+    )

@@ -157,9 +157,28 @@ def structuring_patterns(spark: SparkSession, folder: str) -> DataFrame:
     return networks.structuring_patterns(current_transactions(spark, folder))
 
 
+def rapid_movement_patterns(spark: SparkSession, folder: str) -> DataFrame:
+    return networks.rapid_movement_patterns(current_transactions(spark, folder))
+
+
 # ---------------------------------------------------------------------------
 # DuckDB statements stating what the rule jobs return.
 
+RAPID_MOVEMENT_PATTERNS_SQL = f"""
+WITH f AS (SELECT * FROM ({DEDUPED_FEED_SQL}) WHERE customer_id IS NOT NULL AND transaction_timestamp IS NOT NULL),
+p AS (
+  SELECT d.transaction_id, d.customer_id, d.transaction_timestamp, d.amount, t.amount AS moved, t.transaction_timestamp AS moved_at,
+         sum(t.amount) OVER (PARTITION BY d.transaction_id ORDER BY t.transaction_timestamp) AS total
+  FROM f d JOIN f t ON d.customer_id = t.customer_id
+   AND t.transaction_timestamp BETWEEN d.transaction_timestamp AND d.transaction_timestamp + INTERVAL 168 HOUR
+  WHERE d.transaction_type = 'CASH_DEPOSIT' AND d.amount >= 5000
+    AND t.transaction_type IN ('ACH_TRANSFER', 'WIRE_TRANSFER', 'ONLINE_TRANSFER') AND t.amount > 0
+)
+SELECT transaction_id, customer_id, transaction_timestamp, amount, count(*) AS transfer_count,
+       CAST(sum(moved) AS DECIMAL(28,2)) AS transferred_amount, min(moved_at) FILTER (total >= amount) AS moved_out_at
+FROM p GROUP BY ALL HAVING sum(moved) >= amount
+"""
+
 STRUCTURING_PATTERNS_SQL = f"""
 WITH d AS (
   SELECT * FROM ({DEDUPED_FEED_SQL}) WHERE transaction_type = 'CASH_DEPOSIT' AND amount > 0 AND amount <= 10000

@@ -15,6 +15,7 @@ from finguard.plans.common import (
     sql_ratio2,
     write_and_read,
 )
+from finguard.session import materialize
 
 
 def kpi_transaction_summary(spark: SparkSession, folder: str) -> DataFrame:
@@ -69,6 +70,14 @@ def customer_risk_scores(spark: SparkSession, folder: str, target: str | None =
     return write_and_read(scores, "customer_risk_scores", target)
 
 
+def customer_risk_history(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Write the dated score table: every customer's risk at the end of each active month."""
+    txn = current_transactions(spark, folder).select(
+        "customer_id", "transaction_timestamp", "transaction_type", "suspicious_flag", "device_id", "destination_country"
+    )
+    return write_and_read(customers.customer_risk_history(materialize(txn)), "customer_risk_history", target)
+
+
 def customer_risk_distribution(spark: SparkSession, folder: str) -> DataFrame:
     scores = customers.customer_risk_scores(customers.customer_features(current_transactions(spark, folder)))
     return customers.customer_risk_distribution(
@@ -192,3 +201,27 @@ SELECT risk_band, customer_count,
        {sql_pct('total_sars', 'total_alerts')} AS alert_to_sar_conversion_rate
 FROM b
 """
+
+CUSTOMER_RISK_HISTORY_SQL = f"""
+WITH t AS (
+  SELECT *, last_day(transaction_timestamp) AS score_date FROM ({DEDUPED_FEED_SQL})
+  WHERE customer_id IS NOT NULL AND transaction_timestamp IS NOT NULL
+), p AS (
+  SELECT m.customer_id, m.score_date,
+         [10.0 * count(*) FILTER (suspicious_flag), 1.5 * count(*) FILTER (transaction_type = 'WIRE_TRANSFER'),
+          1.2 * count(*) FILTER (transaction_type = 'CASH_DEPOSIT'), 2.0 * count(DISTINCT device_id),
+          5.0 * count(DISTINCT destination_country)] AS parts
+  FROM (SELECT DISTINCT customer_id, score_date FROM t) m
+  JOIN t ON t.customer_id = m.customer_id AND t.score_date <= m.score_date
+  GROUP BY ALL
+), d AS (
+  SELECT *, round(list_sum(parts), 1) AS raw, list_transform(list_sort(list_filter(
+           [{{'part': -parts[i], 'place': i}} for i in range(1, 6)], lambda x: x.part < 0)),
+           lambda x: ['Suspicious Transactions', 'Wire Transfers', 'Cash Deposits', 'Devices', 'Countries'][x.place]) AS drivers
+  FROM p
+)
+SELECT customer_id, score_date, CAST(least(raw, 100) AS DECIMAL(8,2)) AS risk_score,
+       CASE WHEN raw >= 80 THEN 'Critical' WHEN raw >= 60 THEN 'High' WHEN raw >= 35 THEN 'Medium' ELSE 'Low' END AS risk_band,
+       drivers[1] AS top_risk_driver_1, drivers[2] AS top_risk_driver_2, drivers[3] AS top_risk_driver_3
+FROM d
+"""

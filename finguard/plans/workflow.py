@@ -11,11 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from finguard.operators import decisions as rulings
-from finguard.operators import reconcile, workflow
-from finguard.plans.common import extended_table, load, maintained_table, write_and_read
+from finguard.operators import dossiers, reconcile, workflow
+from finguard.plans.common import DEDUPED_FEED_SQL, extended_table, load, maintained_table, write_and_read
 from finguard.schemas import CASE_NOTES, INVESTIGATOR_ACTIONS
 from finguard.session import materialize, scratch_path
-from finguard.sources.tables import append_rows
+from finguard.sources.tables import append_rows, update_from
 
 
 def _copy(df: DataFrame, name: str, target: str | None) -> tuple[str, DataFrame]:
@@ -158,6 +158,20 @@ def unnumbered_actions(spark: SparkSession, folder: str) -> DataFrame:
     return workflow.playbook_actions(load(spark, folder, "investigations"), load(spark, folder, "alerts"))
 
 
+def investigation_handover(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Hand open investigations without a working holder over, write the updated table to
+    ``target``, and return what changed hands."""
+    inv = load(spark, folder, "investigations")
+    handed = workflow.hand_over(inv, load(spark, folder, "employees"))
+    write_and_read(update_from(inv, handed, ["investigation_id"], ["investigator_id"]), "investigations", target)
+    return handed
+
+
+def case_dossiers(spark: SparkSession, folder: str) -> DataFrame:
+    names = ("cases", "investigations", "case_alerts", "alerts", "bank_transactions", "sar_reports")
+    return dossiers.case_dossiers(*(load(spark, folder, name) for name in names))
+
+
 def action_timeline(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Add playbook actions for investigations without any to the action table at ``target``.
 
@@ -350,3 +364,20 @@ SELECT count(*) AS total_notes, count(DISTINCT case_id) AS cases_with_notes,
          AS average_notes_per_case
 FROM t
 """
+
+CASE_DOSSIERS_SQL = f"""
+WITH f AS (SELECT c.case_id, c.customer_id, c.case_status, c.risk_rating, i.alert_id, i.disposition, i.notes
+           FROM cases c LEFT JOIN investigations i ON c.investigation_id = i.investigation_id),
+l AS (SELECT case_id, alert_id FROM case_alerts UNION SELECT case_id, alert_id FROM f WHERE alert_id IS NOT NULL),
+e AS (SELECT l.case_id, l.alert_id, a.rule_id, a.alert_date, a.transaction_id, t.transaction_timestamp, t.transaction_type, t.amount
+      FROM l LEFT JOIN alerts a ON l.alert_id = a.alert_id
+      LEFT JOIN ({DEDUPED_FEED_SQL}) t ON a.transaction_id = t.transaction_id),
+g AS (SELECT case_id, list({{'alert_id': alert_id, 'rule_id': rule_id, 'alert_date': alert_date, 'transaction_id': transaction_id,
+        'transaction_timestamp': transaction_timestamp, 'transaction_type': transaction_type, 'amount': amount}} ORDER BY alert_id) AS alerts
+      FROM e GROUP BY case_id),
+m AS (SELECT case_id, sum(amount) AS total FROM (SELECT DISTINCT case_id, transaction_id, amount FROM e) GROUP BY case_id),
+s AS (SELECT case_id, list(sar_id ORDER BY sar_id) AS sar_ids FROM sar_reports GROUP BY case_id)
+SELECT f.case_id, customer_id, case_status, risk_rating, disposition, notes, coalesce(g.alerts, []) AS alerts,
+       CAST(coalesce(m.total, 0) AS DECIMAL(28,2)) AS alerted_amount, coalesce(s.sar_ids, []) AS sar_ids
+FROM f LEFT JOIN g ON f.case_id = g.case_id LEFT JOIN m ON f.case_id = m.case_id LEFT JOIN s ON f.case_id = s.case_id
+"""
