@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from finguard.operators import customers, kpis
+from finguard.operators import customers, kpis, peers
 from finguard.operators.catalog import RULES
 from finguard.plans.common import (
     DEDUPED_FEED_SQL,
@@ -78,6 +78,10 @@ def customer_risk_history(spark: SparkSession, folder: str, target: str | None =
     return write_and_read(customers.customer_risk_history(materialize(txn)), "customer_risk_history", target)
 
 
+def peer_deviation(spark: SparkSession, folder: str) -> DataFrame:
+    return peers.peer_deviation(current_transactions(spark, folder), load(spark, folder, "customers"))
+
+
 def customer_risk_distribution(spark: SparkSession, folder: str) -> DataFrame:
     scores = customers.customer_risk_scores(customers.customer_features(current_transactions(spark, folder)))
     return customers.customer_risk_distribution(
@@ -225,3 +229,33 @@ SELECT customer_id, score_date, CAST(least(raw, 100) AS DECIMAL(8,2)) AS risk_sc
        drivers[1] AS top_risk_driver_1, drivers[2] AS top_risk_driver_2, drivers[3] AS top_risk_driver_3
 FROM d
 """
+
+PEER_DEVIATION_SQL = f"""
+WITH m AS (
+  SELECT customer_id, CAST(date_trunc('month', transaction_timestamp) AS DATE) AS txn_month, transaction_type,
+         CAST(sum(amount) AS DECIMAL(28,2)) AS monthly_amount, CAST(sum(amount) * 100 AS BIGINT) AS cents
+  FROM ({DEDUPED_FEED_SQL})
+  WHERE customer_id IS NOT NULL AND transaction_timestamp IS NOT NULL AND transaction_type IS NOT NULL AND amount IS NOT NULL
+  GROUP BY ALL
+), r AS (
+  SELECT m.*, c.customer_segment, count(*) OVER g AS n,
+         row_number() OVER (PARTITION BY txn_month, transaction_type, customer_segment ORDER BY cents) AS k
+  FROM m LEFT JOIN (SELECT customer_id, any_value(customer_segment) AS customer_segment FROM customers GROUP BY customer_id) c
+    ON m.customer_id = c.customer_id
+  WINDOW g AS (PARTITION BY txn_month, transaction_type, customer_segment)
+), o AS (
+  SELECT *, 2 * cents - sum(CASE WHEN k = (n + 1) // 2 THEN cents ELSE 0 END + CASE WHEN k = n // 2 + 1 THEN cents ELSE 0 END)
+         OVER (PARTITION BY txn_month, transaction_type, customer_segment) AS off
+  FROM r
+), d AS (
+  SELECT *, row_number() OVER (PARTITION BY txn_month, transaction_type, customer_segment ORDER BY abs(off)) AS j FROM o
+), s AS (
+  SELECT *, sum(CASE WHEN j = (n + 1) // 2 THEN abs(off) ELSE 0 END + CASE WHEN j = n // 2 + 1 THEN abs(off) ELSE 0 END)
+         OVER (PARTITION BY txn_month, transaction_type, customer_segment) AS spread
+  FROM d
+)
+SELECT customer_id, txn_month, transaction_type, monthly_amount, n AS peer_count,
+       CAST(2 * cents - off AS DOUBLE) / 200 AS peer_median,
+       CASE WHEN spread <> 0 THEN CAST(2 * off AS DOUBLE) / CAST(spread AS DOUBLE) END AS deviation_score
+FROM s
+"""
