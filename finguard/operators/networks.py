@@ -1,5 +1,5 @@
-"""Patterns across transactions: customers linked by devices, deposits split over days, and funds
-that leave soon after they came in."""
+"""Patterns across transactions: customers linked by devices, hubs of the network, deposits split
+over days, and funds that leave soon after they came in."""
 
 from __future__ import annotations
 
@@ -145,3 +145,54 @@ def rapid_movement_patterns(txn: DataFrame, min_deposit: int = 5_000, days: int
         .select("transaction_id", "customer_id", "transaction_timestamp", "amount", "transfer_count", "transferred_amount",
                 "moved_out_at")
     )
+
+
+def network_centrality(txn: DataFrame, damping: float = 0.85, tolerance: float = 1e-8) -> DataFrame:
+    """Degree and PageRank of customers, devices and merchants, linked where a transaction names both.
+
+    Links only run between customers and the other nodes, so the scores of the others follow
+    from those of the customers, and only these are solved for. Chebyshev iteration takes
+    about a third of the steps that plain PageRank rounds take, as the bounds of the problem
+    are known from the damping. It stops once no score can be off by more than ``tolerance``
+    of itself. Each step is stored, so a lost executor repeats one step only.
+    """
+    other = F.explode(F.array(
+        F.struct(F.lit("Device").alias("node_type"), F.col("device_id").alias("node_id")),
+        F.struct(F.lit("Merchant").alias("node_type"), F.col("merchant_id").alias("node_id")),
+    ))
+    links = materialize(
+        txn.where("customer_id IS NOT NULL").select("customer_id", other.alias("other"))
+        .where("other.node_id IS NOT NULL").distinct())
+    customers = links.groupBy("customer_id").agg(F.count(F.lit(1)).alias("degree"))
+    others = links.groupBy("other").agg(F.count(F.lit(1)).alias("degree"))
+    n = customers.count() + others.count()
+    base = (1 - damping) / max(n, 1)
+
+    def received(shares: DataFrame, by: str, to: str) -> DataFrame:
+        """What the nodes of column ``to`` receive when each of column ``by`` sends its share to every neighbour."""
+        return links.join(shares, by).groupBy(to).agg(F.sum("share").alias("sum"), F.count(F.lit(1)).alias("links"))
+
+    # The eigenvalues of the customers' equations lie between 1 - damping^2 and 1.
+    middle, radius = 1 - damping**2 / 2, damping**2 / 2
+    first = received(others.select("other", (base / F.col("degree")).alias("share")), "other", "customer_id")
+    error = base + damping * F.col("sum")
+    state = materialize(first.select(
+        "customer_id", F.col("links").alias("degree"), F.lit(0.0).alias("score"), error.alias("error"), (error / middle).alias("step")))
+    weight = radius / middle
+    while (state.agg(F.sum(F.abs("error"))).first()[0] or 0) > tolerance * base * (1 - damping**2):
+        sent = received(state.select("customer_id", (F.col("step") / F.col("degree")).alias("share")), "customer_id", "other")
+        back = received(sent.select("other", (F.col("sum") / F.col("links")).alias("share")), "other", "customer_id")
+        following = 1 / (2 * middle / radius - weight)
+        error = F.col("error") - F.col("step") + damping**2 * F.col("sum")
+        state = materialize(state.join(back, "customer_id").select(
+            "customer_id", "degree", (F.col("score") + F.col("step")).alias("score"), error.alias("error"),
+            (following * weight * F.col("step") + 2 * following / radius * error).alias("step")))
+        weight = following
+
+    shares = state.select("customer_id", (F.col("score") / F.col("degree")).alias("share"))
+    scored = received(shares, "customer_id", "other").select(
+        "other.node_type", "other.node_id", F.col("links").alias("degree"), (base + damping * F.col("sum")).alias("pagerank_score"))
+    return state.select(
+        F.lit("Customer").alias("node_type"), F.col("customer_id").alias("node_id"), "degree", F.col("score").alias("pagerank_score"),
+    ).unionByName(scored).select(
+        "node_type", "node_id", "degree", (F.col("degree") / F.lit(max(n - 1, 1))).alias("degree_centrality"), "pagerank_score")

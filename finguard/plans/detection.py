@@ -161,6 +161,10 @@ def rapid_movement_patterns(spark: SparkSession, folder: str) -> DataFrame:
     return networks.rapid_movement_patterns(current_transactions(spark, folder))
 
 
+def network_centrality(spark: SparkSession, folder: str) -> DataFrame:
+    return networks.network_centrality(current_transactions(spark, folder))
+
+
 # ---------------------------------------------------------------------------
 # DuckDB statements stating what the rule jobs return.
 
@@ -212,6 +216,27 @@ g AS (
 SELECT c.customer_id, community_id, customer_count, device_count, reported_customers FROM c JOIN g USING (community_id)
 """
 
+# Plain PageRank rounds, so many that what remains of the start is below 1e-10.
+NETWORK_CENTRALITY_SQL = f"""
+WITH RECURSIVE t AS (SELECT * FROM ({DEDUPED_FEED_SQL}) WHERE customer_id IS NOT NULL),
+l AS (
+  SELECT DISTINCT 'Customer' AS a_type, customer_id AS a, 'Device' AS b_type, device_id AS b FROM t WHERE device_id IS NOT NULL
+  UNION ALL
+  SELECT DISTINCT 'Customer', customer_id, 'Merchant', merchant_id FROM t WHERE merchant_id IS NOT NULL
+),
+e AS (SELECT * FROM l UNION ALL SELECT b_type, b, a_type, a FROM l),
+v AS (SELECT a_type AS node_type, a AS node_id, count(*) AS degree, count(*) OVER () AS n FROM e GROUP BY 1, 2),
+h AS (SELECT e.*, v.degree, v.n FROM e JOIN v ON e.a_type = v.node_type AND e.a = v.node_id),
+r AS (
+  SELECT 0 AS round, node_type, node_id, 1.0::DOUBLE / n AS score FROM v
+  UNION ALL
+  SELECT any_value(r.round) + 1, h.b_type, h.b, 0.15 / any_value(h.n) + 0.85 * sum(r.score / h.degree)
+  FROM r JOIN h ON r.node_type = h.a_type AND r.node_id = h.a WHERE r.round < 150 GROUP BY h.b_type, h.b
+)
+SELECT node_type, node_id, degree, degree / (n - 1) AS degree_centrality, score AS pagerank_score
+FROM v JOIN r USING (node_type, node_id) WHERE round = 150
+"""
+
 _ALERTABLE = (
     "customer_id IS NOT NULL AND account_id IS NOT NULL AND transaction_timestamp IS NOT NULL"
 )
