@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 #: Documents whose crc32 falls on this remainder (of 4) are never trained on.
 HELD_OUT = 2
 FOLDS = 4
+#: The texts of one class that a model is fitted on hold at most this many characters.
+SAMPLE_CHARS = 20_000_000
 
 
 def read(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -38,6 +40,16 @@ def bounded_sample(rows: DataFrame, per_class: int, label: str, key: str) -> Dat
     return rows.where(draw < share)
 
 
+def within_memory(sample: DataFrame, label: str, chars: int = SAMPLE_CHARS) -> DataFrame:
+    """The texts of a bounded sample that fit in ``chars`` characters for each ``label``, shortest first.
+
+    A sample's rows are few, but its texts may be of any length; the driver fits on what is left.
+    """
+    shortest = Window.partitionBy(label).orderBy(F.length("text"), F.xxhash64("text")).rowsBetween(Window.unboundedPreceding, 0)
+    return sample.withColumn("_chars", F.sum(F.length("text").cast("long")).over(shortest)).where(
+        F.coalesce("_chars", F.lit(0)) <= chars).drop("_chars")
+
+
 def sha256_hex(text: str) -> str:
     return hashlib.sha256(text.encode("utf-8", "surrogatepass")).hexdigest()
 

@@ -16,7 +16,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from finguard.llm.common import bounded_sample, held_out
+from finguard.llm.common import bounded_sample, held_out, within_memory
 from finguard.llm.shingles import groups
 
 HIDDEN = 8
@@ -179,7 +179,7 @@ def train(documents: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE) -> Netw
     known = documents.select("doc_id", "text", "lang").where(
         ~held_out("doc_id") & F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")
     )
-    rows = bounded_sample(known, per_language, "lang", "doc_id").select("text", "lang").toPandas()
+    rows = within_memory(bounded_sample(known, per_language, "lang", "doc_id").select("text", "lang"), "lang").toPandas()
     return fit(rows["text"].tolist(), rows["lang"].tolist())
 
 

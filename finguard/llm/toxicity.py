@@ -16,7 +16,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from finguard.llm.common import bounded_sample
+from finguard.llm.common import bounded_sample, within_memory
 from finguard.llm.shingles import ByteHashes, groups
 
 #: Labelled documents of each label, at most about this many, that the model is fitted on.
@@ -123,7 +123,8 @@ def fit(texts: list[str], toxic: np.ndarray, penalty: float = 2e-3, steps: int =
 def train(documents: DataFrame, labels: DataFrame, per_label: int = SAMPLE_PER_LABEL) -> Severity:
     """Fit on a bounded sample of labelled documents; rows without a 0/1 label teach nothing."""
     sample = bounded_sample(labels.select("doc_id", "toxic").where(F.col("toxic").isin(0, 1)), per_label, "toxic", "doc_id")
-    rows = documents.select("doc_id", "text").join(F.broadcast(sample), "doc_id").select("text", "toxic").toPandas()
+    texts = documents.select("doc_id", "text").join(F.broadcast(sample), "doc_id").select("text", "toxic")
+    rows = within_memory(texts, "toxic").toPandas()
     return fit(rows["text"].tolist(), rows["toxic"].to_numpy() == 1)
 
 
