@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import datetime
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -147,6 +148,14 @@ def rapid_movement_patterns(txn: DataFrame, min_deposit: int = 5_000, days: int
     )
 
 
+def dealt_by(links: DataFrame, by: str) -> DataFrame:
+    """``links`` kept on disk, dealt out and sorted by column ``by``, so that joins on it don't move them again."""
+    parts = int(links.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    held = links.repartition(parts, by).sortWithinPartitions(by).persist(StorageLevel.DISK_ONLY)
+    held.count()  # the order is known to later plans only once the rows are kept
+    return held
+
+
 def network_centrality(txn: DataFrame, damping: float = 0.85, tolerance: float = 1e-8) -> DataFrame:
     """Degree and PageRank of customers, devices and merchants, linked where a transaction names both.
 
@@ -155,44 +164,54 @@ def network_centrality(txn: DataFrame, damping: float = 0.85, tolerance: float =
     about a third of the steps that plain PageRank rounds take, as the bounds of the problem
     are known from the damping. It stops once no score can be off by more than ``tolerance``
     of itself. Each step is stored, so a lost executor repeats one step only.
+
+    The steps work on numbered nodes. The links are kept on disk in two copies, dealt out by
+    either end, so that a step moves scores and sums between tasks, but never the links.
     """
     other = F.explode(F.array(
         F.struct(F.lit("Device").alias("node_type"), F.col("device_id").alias("node_id")),
         F.struct(F.lit("Merchant").alias("node_type"), F.col("merchant_id").alias("node_id")),
     ))
-    links = materialize(
-        txn.where("customer_id IS NOT NULL").select("customer_id", other.alias("other"))
-        .where("other.node_id IS NOT NULL").distinct())
-    customers = links.groupBy("customer_id").agg(F.count(F.lit(1)).alias("degree"))
-    others = links.groupBy("other").agg(F.count(F.lit(1)).alias("degree"))
+    named = materialize(
+        txn.where("customer_id IS NOT NULL").select("customer_id", other.alias("node"))
+        .where("node.node_id IS NOT NULL").distinct())
+    number, degree = F.monotonically_increasing_id(), F.count(F.lit(1)).alias("degree")
+    customers = materialize(named.groupBy("customer_id").agg(degree).withColumn("customer", number))
+    others = materialize(named.groupBy("node").agg(degree).withColumn("other", number))
     n = customers.count() + others.count()
     base = (1 - damping) / max(n, 1)
 
+    links = materialize(named.join(customers, "customer_id").join(others, "node").select("customer", "other"))
+    dealt = {by: dealt_by(links, by) for by in links.columns}
+
     def received(shares: DataFrame, by: str, to: str) -> DataFrame:
         """What the nodes of column ``to`` receive when each of column ``by`` sends its share to every neighbour."""
-        return links.join(shares, by).groupBy(to).agg(F.sum("share").alias("sum"), F.count(F.lit(1)).alias("links"))
+        return dealt[by].join(shares, by).groupBy(to).agg(F.sum("share").alias("sum"), F.count(F.lit(1)).alias("links"))
 
     # The eigenvalues of the customers' equations lie between 1 - damping^2 and 1.
     middle, radius = 1 - damping**2 / 2, damping**2 / 2
-    first = received(others.select("other", (base / F.col("degree")).alias("share")), "other", "customer_id")
+    first = received(others.select("other", (base / F.col("degree")).alias("share")), "other", "customer")
     error = base + damping * F.col("sum")
     state = materialize(first.select(
-        "customer_id", F.col("links").alias("degree"), F.lit(0.0).alias("score"), error.alias("error"), (error / middle).alias("step")))
+        "customer", F.col("links").alias("degree"), F.lit(0.0).alias("score"), error.alias("error"), (error / middle).alias("step")))
     weight = radius / middle
     while (state.agg(F.sum(F.abs("error"))).first()[0] or 0) > tolerance * base * (1 - damping**2):
-        sent = received(state.select("customer_id", (F.col("step") / F.col("degree")).alias("share")), "customer_id", "other")
-        back = received(sent.select("other", (F.col("sum") / F.col("links")).alias("share")), "other", "customer_id")
+        sent = received(state.select("customer", (F.col("step") / F.col("degree")).alias("share")), "customer", "other")
+        back = received(sent.select("other", (F.col("sum") / F.col("links")).alias("share")), "other", "customer")
         following = 1 / (2 * middle / radius - weight)
         error = F.col("error") - F.col("step") + damping**2 * F.col("sum")
-        state = materialize(state.join(back, "customer_id").select(
-            "customer_id", "degree", (F.col("score") + F.col("step")).alias("score"), error.alias("error"),
+        state = materialize(state.join(back, "customer").select(
+            "customer", "degree", (F.col("score") + F.col("step")).alias("score"), error.alias("error"),
             (following * weight * F.col("step") + 2 * following / radius * error).alias("step")))
         weight = following
 
-    shares = state.select("customer_id", (F.col("score") / F.col("degree")).alias("share"))
-    scored = received(shares, "customer_id", "other").select(
-        "other.node_type", "other.node_id", F.col("links").alias("degree"), (base + damping * F.col("sum")).alias("pagerank_score"))
-    return state.select(
+    shares = state.select("customer", (F.col("score") / F.col("degree")).alias("share"))
+    sums = materialize(received(shares, "customer", "other"))
+    for held in dealt.values():
+        held.unpersist()
+    scored = sums.join(others.drop("degree"), "other").select(
+        "node.node_type", "node.node_id", F.col("links").alias("degree"), (base + damping * F.col("sum")).alias("pagerank_score"))
+    return state.join(customers.drop("degree"), "customer").select(
         F.lit("Customer").alias("node_type"), F.col("customer_id").alias("node_id"), "degree", F.col("score").alias("pagerank_score"),
     ).unionByName(scored).select(
         "node_type", "node_id", "degree", (F.col("degree") / F.lit(max(n - 1, 1))).alias("degree_centrality"), "pagerank_score")

@@ -8,7 +8,7 @@ import pytest
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegressionModel
 
-from finguard.operators.networks import network_centrality
+from finguard.operators.networks import dealt_by, network_centrality
 from finguard.operators.triage import alert_outcomes, alert_traits, report_probability
 from tests.helpers import rows_of, table, txn
 
@@ -88,3 +88,18 @@ def test_centrality_equals_repeated_rounds(spark):
     assert {(r[0], r[1]): (r[2], r[3], r[4]) for r in got} == {
         v: (len(near[v]), pytest.approx(len(near[v]) / (len(near) - 1)), pytest.approx(score[v], rel=1e-7)) for v in near}
     assert rows_of(network_centrality(table(spark, "bank_transactions", [txn("T1")])), "node_id") == []
+
+
+def test_links_dealt_out_once_are_not_moved_by_joins(spark):
+    links = spark.range(100).selectExpr("id % 7 AS customer", "id AS other")
+    held = dealt_by(links, "customer")
+    try:
+        shares = spark.range(7).selectExpr("id AS customer", "id * 2 AS share").hint("merge")
+        joined = held.join(shares, "customer")
+        assert joined.count() == 100
+        plan = joined._jdf.queryExecution().executedPlan().toString()
+        assert "SortMergeJoin" in plan
+        above = plan[:plan.index("InMemoryRelation")]
+        assert above.count("Exchange hashpartitioning") <= 1 and "Exchange hashpartitioning" not in above[:above.index("InMemoryTableScan")]
+    finally:
+        held.unpersist()
