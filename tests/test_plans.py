@@ -105,3 +105,14 @@ def test_orphan_counts_collapse_keys_before_the_join(spark, sf_small):
     join = next(i for i, line in enumerate(lines) if "Join" in line)
     below = "\n".join(lines[join:])
     assert below.index("Aggregate [customer_id") < below.index("Relation [alert_id")
+
+
+def test_few_unknown_accounts_do_not_move_the_feed(spark):
+    from finguard.operators import transactions
+    from tests.helpers import rows_of, table, txn
+
+    feed = table(spark, "bank_transactions", [txn("T1"), txn("T2", account_id="A9"), txn("T3", account_id=None)])
+    clean, quarantine = transactions.ingest_transactions(feed, table(spark, "accounts", [{"account_id": "A000000001"}]))
+    assert rows_of(clean, "transaction_id") == [("T1",)]
+    assert rows_of(quarantine, "transaction_id", "reject_reason") == [("T2", "unknown account_id"), ("T3", "missing account_id")]
+    assert "SortMergeJoin" not in quarantine._jdf.queryExecution().sparkPlan().toString()
