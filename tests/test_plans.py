@@ -2,6 +2,7 @@
 no window over a fact table runs in a single partition."""
 
 import re
+from decimal import Decimal
 
 import pytest
 
@@ -116,3 +117,24 @@ def test_few_unknown_accounts_do_not_move_the_feed(spark):
     assert rows_of(clean, "transaction_id") == [("T1",)]
     assert rows_of(quarantine, "transaction_id", "reject_reason") == [("T2", "unknown account_id"), ("T3", "missing account_id")]
     assert "SortMergeJoin" not in quarantine._jdf.queryExecution().sparkPlan().toString()
+
+
+def test_rule_funnel_counts_one_kind_of_id_at_a_time(spark):
+    from finguard.operators import tuning
+    from tests.helpers import table
+
+    alerts = table(spark, "alerts", [
+        {"alert_id": a, "rule_id": r, "alert_score": Decimal(s)}
+        for a, r, s in [("A1", "TM001", "10"), ("A1", "TM001", "20"), ("A2", "TM001", "70"), (None, "TM001", "5"), ("A3", "TM002", "50")]
+    ])
+    inv = table(spark, "investigations", [
+        {"investigation_id": i, "alert_id": a} for i, a in [("I1", "A1"), ("I2", "A1"), ("I1", "A2"), (None, "A2"), ("I9", None)]])
+    links = table(spark, "case_alerts", [
+        {"case_id": c, "alert_id": a} for c, a in [("C1", "A1"), ("C2", "A1"), ("C1", "A2"), (None, "A2"), ("C8", "A8")]])
+    sars = table(spark, "sar_reports", [{"sar_id": s, "case_id": c} for s, c in [("S1", "C1"), ("S2", "C1"), ("S9", None)]])
+    perf = tuning.rule_performance(alerts, inv, links, sars)
+    found = {r["rule_id"]: tuple(r)[2:7] for r in perf.collect()}
+    # A1 has 2 x 3 rows of each of its two scores, A2 has 2 x 3, the alert without an id has 1.
+    assert found["TM001"] == (2, 2, 2, 2, round((6 * 10 + 6 * 20 + 6 * 70 + 5) / 19, 2))
+    assert found["TM002"] == (1, 0, 0, 0, 50.0) and found["TM003"] == (0, 0, 0, 0, None)
+    assert "Expand" not in _logical(perf)
