@@ -138,3 +138,8 @@ def test_rule_funnel_counts_one_kind_of_id_at_a_time(spark):
     assert found["TM001"] == (2, 2, 2, 2, round((6 * 10 + 6 * 20 + 6 * 70 + 5) / 19, 2))
     assert found["TM002"] == (1, 0, 0, 0, 50.0) and found["TM003"] == (0, 0, 0, 0, None)
     assert "Expand" not in _logical(perf)
+
+
+@pytest.mark.parametrize("job", [tuning.rule_tuning])
+def test_rule_marts_do_not_multiply_rows_to_count_ids(spark, sf_small, job):
+    assert "Expand" not in _logical(job(spark, sf_small))
