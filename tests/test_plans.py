@@ -140,6 +140,6 @@ def test_rule_funnel_counts_one_kind_of_id_at_a_time(spark):
     assert "Expand" not in _logical(perf)
 
 
-@pytest.mark.parametrize("job", [tuning.rule_tuning])
+@pytest.mark.parametrize("job", [tuning.rule_tuning, tuning.sar_conversion])
 def test_rule_marts_do_not_multiply_rows_to_count_ids(spark, sf_small, job):
     assert "Expand" not in _logical(job(spark, sf_small))
