@@ -143,3 +143,13 @@ def test_rule_funnel_counts_one_kind_of_id_at_a_time(spark):
 @pytest.mark.parametrize("job", [tuning.rule_tuning, tuning.sar_conversion])
 def test_rule_marts_do_not_multiply_rows_to_count_ids(spark, sf_small, job):
     assert "Expand" not in _logical(job(spark, sf_small))
+
+
+def test_executive_summary_does_not_multiply_rows_to_count_ids(spark, sf_small):
+    from finguard.operators import tuning as marts
+    from finguard.plans.common import load
+
+    alerts, *others = (load(spark, sf_small, n) for n in ("alerts", "investigations", "case_alerts", "sar_reports"))
+    summary = marts.executive_summary(
+        marts.rule_performance(alerts, *others), marts.false_positive_analysis(alerts, *others), marts.overlapping_alerts(alerts))
+    assert "Expand" not in _logical(summary)
