@@ -29,11 +29,18 @@ def test_dormancy_window_is_salted_by_day(spark, sf_small):
     plan = _plan(detection.tm003_dormant(spark, sf_small))
     windows = re.findall(r"Window \[.*?\], \[([^\]]*)\]", plan)
     assert windows, plan
-    # The per-row window is keyed by account and day; only the per-day maxima are
-    # windowed by account alone.
+    # The per-row window is keyed by account and day; only the first and last rows of
+    # each day are windowed by account alone.
     assert any("_bucket" in w for w in windows)
 
 
+def test_dormancy_rule_reads_its_input_once(spark, sf_small):
+    from finguard.operators import rules
+    from finguard.plans.common import load
+
+    assert _logical(rules.tm003_dormant(load(spark, sf_small, "bank_transactions"))).count("Relation [") == 1
+
+
 def test_scan_reads_only_needed_columns(spark, sf_small):
     df = reports.kpi_by_type(spark, sf_small)
     plan = df._jdf.queryExecution().executedPlan().toString()

@@ -90,6 +90,30 @@ def test_dormancy_buckets_agree_with_a_plain_window(spark, sf_small):
     assert got == set(ids(plain))
 
 
+def test_previous_time_on_odd_rows(spark):
+    """Rows are made up: several a day, same times, repeated rows, and rows without account or time."""
+    hour, day = datetime.timedelta(hours=1), datetime.timedelta(days=1)
+    times = {
+        "A": [("1", T0), ("2", T0 + hour), ("3", T0 + hour), ("4", T0 + 2 * hour), ("5", T0 + 3 * day), ("5", T0 + 3 * day), ("6", T0 + 9 * day)],
+        "B": [("7", T0), (None, T0 + day)],
+        None: [("8", T0), ("9", T0 + day)],
+    }
+    rows = [(a, i, t, n) for a, own in times.items() for n, (i, t) in enumerate(own)] + [("A", "0", None, 0)]
+    df = spark.createDataFrame(rows, "account string, id string, at timestamp, n int")
+
+    def found(**more):
+        return sorted((r["account"], r["n"], r["_previous_time"]) for r in rules.previous_event_time(df, "account", "at", "id", **more).collect())
+
+    expected = [("A", n, times["A"][n - 1][1] if n else None) for n in range(7)] + [("B", 0, None), ("B", 1, T0)]
+    # Either of two equal rows may come first, so only their times are compared.
+    plain = sorted((a, times[a][n][1], p or datetime.datetime.min) for a, n, p in expected)
+    for bucket in ("hour", "day", "month"):
+        assert sorted((a, times[a][n][1], p or datetime.datetime.min) for a, n, p in found(bucket=bucket)) == plain
+    assert found(keep=F.col("n") == 3) == [("A", 3, T0 + hour)]
+    assert found(keep=F.when(F.col("n") == 6, True)) == [("A", 6, T0 + 3 * day)]
+    assert rules.previous_event_time(df.limit(0), "account", "at", "id").count() == 0
+
+
 def test_shared_device_needs_three_distinct_customers(spark):
     t = table(spark, "bank_transactions", [
         txn("T1", device_id="D1", customer_id="CA"),
