catalogue_alerts: the risky-merchant rule shares the scan of the other rules

Symptom: catalogue_alerts read the stored postings once for five of its single-row rules and once more for purchases at risky merchants.
Evidence: The plan had a second scan of all 2.5 million postings whose only use was to find the card purchases to join to the merchants.
Fix: Large card purchases are now one more hit of the shared scan, and are looked up among the risky merchants afterwards. Hits of other rules match no merchant and keep their own shuffle key if the merchants are too many to broadcast.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 950 -> 820 s, shuffle 4.86 -> 3.46 GB, spill 0.00 -> 0.00 GB, read 4.25 -> 3.17 GB, longest task 12 -> 16 s, peak JVM execution memory of a task 537 -> 537 MB; at 6 GB of input CPU 3930 -> 3246 s, shuffle 30.68 -> 21.77 GB, spill 0.00 -> 0.00 GB, read 26.72 -> 19.88 GB, longest task 20 -> 16 s, peak JVM execution memory of a task 638 -> 638 MB; with hot keys, at 1 GB of input CPU 929 -> 816 s, shuffle 4.60 -> 3.34 GB, spill 0.00 -> 0.00 GB, read 4.15 -> 3.09 GB, longest task 13 -> 14 s, peak JVM execution memory of a task 537 -> 537 MB.

@@ -234,20 +234,22 @@ def single_row_rule_alerts(
 ) -> DataFrame:
     """Alerts of the rules that look at one transaction at a time (all but TM003, TM005).
 
-    TM001, TM002, TM004, TM006 and TM007 need no other table: each transaction carries
-    an array of the rules it trips, which is then exploded, so the input is scanned once
-    for all five. TM008 joins only card purchases of 500 or more to the risky merchants,
-    so the rest of the feed (much of it without a merchant) is never shuffled by merchant.
+    Each transaction carries an array of the rules it trips, which is then exploded, so the
+    input is scanned once for all six. A card purchase of 500 or more trips TM008 for now; after
+    the explode, these hits are looked up among the risky merchants and dropped if the merchant
+    is not there. Hits of the other rules match no merchant. If the risky merchants are too many
+    to broadcast, each of these hits is shuffled by its own transaction, so they don't share one
+    key, and transactions that trip nothing are not shuffled at all.
     ``amounts`` replaces entries of ``RULE_AMOUNTS``.
     """
     limits = RULE_AMOUNTS | (amounts or {})
-    base = alertable(txn)
     kind, amount = F.col("transaction_type"), F.col("amount")
     countries = HIGH_RISK_COUNTRIES
 
     def hit(cond: Column, rule_id: str, priority: str) -> Column:
         return F.when(cond, F.struct(F.lit(rule_id).alias("rule_id"), F.lit(priority).alias("priority")))
 
+    purchase = (kind == "CARD_PURCHASE") & (amount >= limits["TM008"]) & F.col("merchant_id").isNotNull()
     hits = F.array_compact(
         F.array(
             hit((kind == "CASH_DEPOSIT") & amount.between(8500, limits["TM001"]), "TM001", "High"),
@@ -255,20 +257,17 @@ def single_row_rule_alerts(
             hit((kind == "ONLINE_TRANSFER") & (amount >= limits["TM004"]), "TM004", "Medium"),
             hit((kind == "WIRE_TRANSFER") & (amount >= limits["TM006"]), "TM006", "High"),
             hit((amount >= limits["TM007"]) & (amount % 1 == 0), "TM007", "Medium"),
+            hit(purchase, "TM008", "Medium"),
         )
     )
-    keys = ["transaction_id", "customer_id", "account_id", TS]
-    plain = base.select(*keys, F.explode(hits).alias("_hit"))
-    purchases = base.where((kind == "CARD_PURCHASE") & (amount >= limits["TM008"]) & F.col("merchant_id").isNotNull())
-    at_risky = purchases.join(risky_merchants(merchants), "merchant_id", "inner").select(
-        *keys,
-        F.struct(
-            F.lit("TM008").alias("rule_id"),
-            F.when(F.col("merchant_risk_rating") == "High", "High").otherwise("Medium").alias("priority"),
-        ).alias("_hit"),
-    )
-    exploded = plain.unionByName(at_risky)
     rule = F.col("_hit.rule_id")
+    at_merchant = rule == "TM008"
+    exploded = alertable(txn).select(
+        "transaction_id", "customer_id", "account_id", TS, F.col("merchant_id").alias("_merchant"), F.explode(hits).alias("_hit")
+    ).withColumn("_merchant", F.when(at_merchant, F.col("_merchant")).otherwise(F.col("transaction_id")))
+    found = exploded.join(
+        risky_merchants(merchants), at_merchant & (F.col("_merchant") == F.col("merchant_id")), "left"
+    ).where(~at_merchant | F.col("merchant_id").isNotNull())
     score = F.lit(None).cast("decimal(8,2)")
     for rid, (lo, hi) in SCORE_RANGES.items():
         score = F.when(rule == rid, keyed_score(lo, hi, rid, F.col("transaction_id"))).otherwise(score)
@@ -278,12 +277,12 @@ def single_row_rule_alerts(
         rule.alias("rule_id"),
         F.to_date(TS).alias("alert_date"),
         score.alias("alert_score"),
-        F.col("_hit.priority").alias("priority"),
+        F.when(F.col("merchant_risk_rating") == "High", "High").otherwise(F.col("_hit.priority")).alias("priority"),
         F.lit("Open").alias("alert_status"),
     ]
     if keep_time:
         cols.append(F.col(TS).alias("_event_time"))
-    return exploded.select(*cols)
+    return found.select(*cols)
 
 
 def rule_hits(

@@ -89,6 +89,14 @@ def test_only_card_purchases_meet_the_merchants(spark, sf_small):
     assert "CARD_PURCHASE" in below[:feed_scan]
 
 
+def test_single_row_rules_read_the_postings_once(spark, sf_small):
+    from finguard.operators import rules
+    from finguard.plans.common import load
+
+    df = rules.single_row_rule_alerts(load(spark, sf_small, "bank_transactions"), load(spark, sf_small, "merchants"))
+    assert _logical(df).count("Relation [transaction_id") == 1
+
+
 def test_feed_accounts_are_checked_as_distinct_ids(spark, sf_small):
     from finguard.operators import transactions
     from finguard.plans.common import load

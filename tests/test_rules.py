@@ -165,6 +165,29 @@ def test_risky_merchant_priority_and_unknown_merchants(spark):
     assert rows_of(single, "transaction_id", "priority") == [("T1", "High"), ("T2", "Medium")]
 
 
+def test_merchant_hits_beside_other_hits_and_odd_merchants(spark):
+    """Made-up rows: a merchant listed twice counts twice, and ids of transactions and merchants may be equal."""
+    merchants = table(spark, "merchants", [
+        {"merchant_id": i, "merchant_category": "Gaming", "merchant_risk_rating": r}
+        for i, r in [("M1", "High"), ("M2", "Low"), ("M2", "High"), ("T4", "High"), (None, "High")]
+    ])
+    buy = {"transaction_type": "CARD_PURCHASE", "amount": D("2000.00")}
+    t = table(spark, "bank_transactions", [
+        txn("T1", merchant_id="M1", **buy),
+        txn("T2", merchant_id="M2", **{**buy, "amount": D("500.50")}),
+        txn("T3", merchant_id=None, **buy),
+        txn("T4", merchant_id="M9", **buy),
+        txn("T5", merchant_id="M1", amount=D("3000.00")),
+        txn("T6", merchant_id="M1", **{**buy, "customer_id": None}),
+    ])
+    expected = [
+        ("TM007", "T1", "Medium"), ("TM007", "T3", "Medium"), ("TM007", "T4", "Medium"), ("TM007", "T5", "Medium"),
+        ("TM008", "T1", "High"), ("TM008", "T2", "High"), ("TM008", "T2", "Medium"),
+    ]
+    assert rows_of(rules.single_row_rule_alerts(t, merchants), "rule_id", "transaction_id", "priority") == expected
+    assert rules.single_row_rule_alerts(t, merchants.limit(0)).where("rule_id = 'TM008'").count() == 0
+
+
 def test_dedupe_keeps_latest_version(spark):
     t = table(spark, "bank_transactions", [
         txn("T1", created_at=datetime.datetime(2024, 1, 2), transaction_status="Posted"),
