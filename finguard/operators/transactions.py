@@ -70,15 +70,20 @@ def touched_by(feed: DataFrame, arrived: DataFrame) -> tuple[DataFrame, DataFram
     return feed.join(related, "transaction_id", "left_semi"), accounts
 
 
-def alertable(txn: DataFrame) -> DataFrame:
-    """Deduped rows that can raise an alert: customer, account and time are known."""
-    return txn.where(
+def can_alert() -> Column:
+    """Whether a row can raise an alert: customer, account and time are known."""
+    return (
         F.col("customer_id").isNotNull()
         & F.col("account_id").isNotNull()
         & F.col("transaction_timestamp").isNotNull()
     )
 
 
+def alertable(txn: DataFrame) -> DataFrame:
+    """Deduped rows that can raise an alert."""
+    return txn.where(can_alert())
+
+
 def validate_feed(feed: DataFrame, accounts: DataFrame, store: bool = False) -> DataFrame:
     """The feed with ``reject_reason``: NULL for a usable row, else the first problem.
 

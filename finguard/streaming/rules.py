@@ -66,13 +66,9 @@ class RuleVerdictWriter:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         batch.sparkSession.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-        latest = latest_per_transaction(batch)
-        hits = single_row_rule_alerts(latest, self.merchants)
-        verdicts = (
-            latest.select("transaction_id", "created_at")
-            .join(hits, "transaction_id", "left")
-            .withColumn("batch_id", F.lit(batch_id).cast("long"))
-        )
+        # Hits and transactions without any come from one pass, so the batch is read and deduped once.
+        verdicts = single_row_rule_alerts(latest_per_transaction(batch), self.merchants, verdicts=True)
+        verdicts = verdicts.withColumn("batch_id", F.lit(batch_id).cast("long"))
         verdicts.write.mode("overwrite").partitionBy("batch_id").parquet(self.verdicts)
 
 

@@ -42,6 +42,29 @@ def test_rule_verdicts_follow_the_latest_version_across_batches(spark, scratch):
     assert _ids(streaming.current_rule_alerts(spark, verdicts)) == [("TM001", "T2")]
 
 
+def test_verdicts_of_odd_rows_and_purchases_in_one_pass(spark, scratch):
+    """Made-up rows: purchases at safe merchants, rows without id or load time, and a later harmless version."""
+    buy = {"transaction_type": "CARD_PURCHASE", "amount": Decimal("2000.00")}
+    merchants = table(spark, "merchants", [
+        {"merchant_id": "M1", "merchant_risk_rating": "High"}, {"merchant_id": "M2", "merchant_risk_rating": "Low"}])
+    first = table(spark, "bank_transactions", [
+        txn("T1", merchant_id="M1", **buy), txn("T2", merchant_id="M2", **buy), txn("T3", merchant_id="M1", **buy),
+        txn("T4", customer_id=None, merchant_id="M1", **buy), txn("T5"), txn(None, merchant_id="M1", **buy),
+        txn("T6", created_at=None, merchant_id="M1", **buy),
+    ])
+    correction = table(spark, "bank_transactions", [txn("T3", created_at=datetime.datetime(2024, 3, 1))])
+    writer = streaming.RuleVerdictWriter(f"{scratch}/verdicts", merchants)
+    for _ in range(2):  # replayed
+        writer(first, 0)
+        writer(correction, 1)
+    assert _ids(streaming.current_rule_alerts(spark, f"{scratch}/verdicts")) == [("TM007", "T1"), ("TM007", "T2"), ("TM008", "T1")]
+    log = spark.read.parquet(f"{scratch}/verdicts")
+    assert {r[0] for r in log.where("batch_id = 0").select("transaction_id").collect()} == {"T1", "T2", "T3", "T4", "T5", "T6", None}
+    assert log.where("alert_id IS NULL AND (customer_id IS NOT NULL OR alert_status IS NOT NULL)").count() == 0
+    verdicts = rules.single_row_rule_alerts(first, merchants, verdicts=True)
+    assert verdicts._jdf.queryExecution().optimizedPlan().toString().count("LogicalRDD [transaction_id") == 1
+
+
 def test_rule_stream_restart_adds_nothing(spark, sf_small, scratch):
     merchants = load(spark, sf_small, "merchants")
     verdicts, ckpt = os.path.join(scratch, "verdicts"), os.path.join(scratch, "ckpt")
