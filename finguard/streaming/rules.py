@@ -77,17 +77,11 @@ def current_rule_alerts(spark: SparkSession, verdicts: str) -> DataFrame:
 
     Versions with the same load time are copies, so ties keep the latest batch.
     """
-    log = spark.read.parquet(verdicts)
     newest = Window.partitionBy("transaction_id").orderBy(F.col("created_at").desc(), F.col("batch_id").desc())
-    winners = (
-        log.select("transaction_id", "created_at", "batch_id").distinct()
-        .withColumn("_rank", F.row_number().over(newest))
-        .where(F.col("_rank") == 1)
-        .drop("_rank")
-    )
     return (
-        log.join(winners, ["transaction_id", "created_at", "batch_id"], "left_semi")
-        .where(F.col("alert_id").isNotNull())
+        spark.read.parquet(verdicts)
+        .withColumn("_rank", F.rank().over(newest))
+        .where((F.col("_rank") == 1) & F.col("alert_id").isNotNull() & F.col("created_at").isNotNull())
         .select(*ALERT_COLUMNS)
     )
 

@@ -61,6 +61,8 @@ def test_verdicts_of_odd_rows_and_purchases_in_one_pass(spark, scratch):
     log = spark.read.parquet(f"{scratch}/verdicts")
     assert {r[0] for r in log.where("batch_id = 0").select("transaction_id").collect()} == {"T1", "T2", "T3", "T4", "T5", "T6", None}
     assert log.where("alert_id IS NULL AND (customer_id IS NOT NULL OR alert_status IS NOT NULL)").count() == 0
+    current = streaming.current_rule_alerts(spark, f"{scratch}/verdicts")
+    assert current._jdf.queryExecution().optimizedPlan().toString().count("Relation [") == 1
     verdicts = rules.single_row_rule_alerts(first, merchants, verdicts=True)
     assert verdicts._jdf.queryExecution().optimizedPlan().toString().count("LogicalRDD [transaction_id") == 1
 
