catalogue_alerts: few shared devices no longer shuffle the postings

Symptom: catalogue_alerts shuffled every posting that has a device to find those on shared devices.
Evidence: The plan had a sort-merge join of 1.5 million postings (61 MB of shuffle) with 4,380 shared devices, whose number was not known when the join was planned.
Fix: When all rules run together, the shared devices are stored first, so a small set is broadcast. A set above the broadcast limit still takes the shuffle join. all_alerts uses the same code.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 950 -> 820 s, shuffle 4.86 -> 3.46 GB, spill 0.00 -> 0.00 GB, read 4.25 -> 3.17 GB, longest task 12 -> 16 s, peak JVM execution memory of a task 537 -> 537 MB; at 6 GB of input CPU 3930 -> 3246 s, shuffle 30.68 -> 21.77 GB, spill 0.00 -> 0.00 GB, read 26.72 -> 19.88 GB, longest task 20 -> 16 s, peak JVM execution memory of a task 638 -> 638 MB; with hot keys, at 1 GB of input CPU 929 -> 816 s, shuffle 4.60 -> 3.34 GB, spill 0.00 -> 0.00 GB, read 4.15 -> 3.09 GB, longest task 13 -> 14 s, peak JVM execution memory of a task 537 -> 537 MB.

@@ -188,9 +188,18 @@ def tm004_rapid_movement(txn: DataFrame, min_amount: float = 10000, keep_time: b
     return shape_alerts(hits, "TM004", "Medium", keep_time)
 
 
-def tm005_shared_device(txn: DataFrame, min_customers: int = 3, keep_time: bool = False) -> DataFrame:
-    """Every transaction, old ones too, on a device used by ``min_customers`` or more."""
+def tm005_shared_device(
+    txn: DataFrame, min_customers: int = 3, keep_time: bool = False, store: bool = False
+) -> DataFrame:
+    """Every transaction, old ones too, on a device used by ``min_customers`` or more.
+
+    With ``store`` these devices are stored, so their size is known before the join is planned:
+    a small set is broadcast and the transactions are not shuffled by device; a large one takes
+    a shuffle join.
+    """
     devices = shared_devices(txn, min_customers).select("device_id")
+    if store:
+        devices = materialize(devices)
     hits = alertable(txn).where(F.col("device_id").isNotNull()).join(devices, "device_id", "left_semi")
     return shape_alerts(hits, "TM005", "Medium", keep_time)
 
@@ -308,7 +317,7 @@ def rule_hits(
     return (
         single_row_rule_alerts(txn, merchants, keep_time, amounts)
         .unionByName(tm003_dormant(txn, min_amount=dormant, keep_time=keep_time))
-        .unionByName(tm005_shared_device(txn, keep_time=keep_time))
+        .unionByName(tm005_shared_device(txn, keep_time=keep_time, store=True))
     )
 
 

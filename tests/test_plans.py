@@ -97,6 +97,19 @@ def test_single_row_rules_read_the_postings_once(spark, sf_small):
     assert _logical(df).count("Relation [transaction_id") == 1
 
 
+def test_few_shared_devices_do_not_move_the_postings(spark):
+    from finguard.operators import rules
+    from tests.helpers import rows_of, table, txn
+
+    used = [("D1", "CA"), ("D1", "CB"), ("D1", "CC"), ("D1", None), ("D2", "CA"), (None, "CA"), (None, "CB"), (None, "CC")]
+    feed = table(spark, "bank_transactions", [txn(f"T{i}", device_id=d, customer_id=c) for i, (d, c) in enumerate(used)])
+    hits = rules.rule_hits(feed, table(spark, "merchants", [])).where("rule_id = 'TM005'")
+    assert rows_of(hits, "transaction_id") == [("T0",), ("T1",), ("T2",)]
+    alone = rules.tm005_shared_device(feed, store=True)
+    assert rows_of(alone, "transaction_id") == [("T0",), ("T1",), ("T2",)]
+    assert "Exchange hashpartitioning" not in _plan(alone)
+
+
 def test_feed_accounts_are_checked_as_distinct_ids(spark, sf_small):
     from finguard.operators import transactions
     from finguard.plans.common import load
